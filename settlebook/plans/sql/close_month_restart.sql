@@ -1,7 +1,11 @@
-WITH april_rows AS (
-    SELECT seq, doc_no, exported.order_id, written_at, points, bank_order_id, bank_order_date
-    FROM exported LEFT JOIN window_orders
-      ON window_orders.order_id = exported.order_id AND closing_month = export_month
+WITH recent_orders AS (
+    SELECT order_id, sum(points) AS points,
+           first(bank_order_id ORDER BY seq) FILTER (bank_order_id IS NOT NULL) AS bank_order_id,
+           first(bank_order_date ORDER BY seq) FILTER (bank_order_date IS NOT NULL) AS bank_order_date
+    FROM order_lines JOIN campaigns USING (campaign_id)
+    WHERE in_scope AND order_date BETWEEN DATE '2025-03-30' AND DATE '2025-06-30' GROUP BY order_id
+), april_rows AS (
+    SELECT * FROM exported LEFT JOIN recent_orders USING (order_id)
     WHERE export_month = DATE '2025-04-01' AND doc_no IS NOT NULL
 ), april_documents AS (
     SELECT * FROM april_rows QUALIFY row_number() OVER (PARTITION BY doc_no ORDER BY seq) = 1

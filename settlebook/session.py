@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark drops an intermediate checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A close compiles more than the default hundred classes, and the next close needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,11 +14,9 @@ from settlebook.schemas import INPUT_TABLES
 from settlebook.sources import filesystem
 from settlebook.sources.snapshots import Snapshot, open_snapshot
 from settlebook.sources.tables import read_table
-from settlebook.streaming.runner import read_inbox, run_until_caught_up
+from settlebook.streaming.runner import SHUFFLE_PARTITIONS, read_inbox, run_until_caught_up
 from settlebook.workspace import concurrently
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def backfill(
     spark: SparkSession,
@@ -39,7 +37,7 @@ def backfill(
     file_counts = concurrently(spark, *(partial(stage, table) for table in tables))
 
     # Every state partition is saved in every batch, so small inputs get few of them.
-    partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), max(file_counts))
+    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), max(file_counts))
     for landing in (range(deliveries - 1), [deliveries - 1]):
         for table in tables:
             filesystem.make_folder(spark, f"{inbox}/{table}")
@@ -50,7 +48,7 @@ def backfill(
             read_inbox(spark, inbox, table, math.ceil(files / deliveries))
             for table, files in zip(tables, file_counts)
         )
-        run_until_caught_up(spark, job(*streams, root=root), {_SHUFFLE_PARTITIONS: str(partitions)})
+        run_until_caught_up(spark, job(*streams, root=root), partitions)
     return open_snapshot(spark, root)
 
 

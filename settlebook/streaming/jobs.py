@@ -171,23 +171,23 @@ def posted_reports(snapshot: Snapshot) -> DataFrame:
 
 def _update_alerts(draft: Draft, batch: DataFrame) -> None:
     changed = draft.upsert(ORDERS, batch, ["order_id"])
-    before = date.fromisoformat(draft.notes.get("clock", date.min.isoformat()))
-    clock = max(before, changed.agg(F.max("latest_date")).first()[0] or before)
-    draft.notes["clock"] = clock.isoformat()
+    # The clock is kept as ISO text, which sorts as the days do.
+    before = draft.notes.get("clock", date.min.isoformat())
+    latest = changed.agg(F.max("latest_date").cast("string")).first()[0]
+    clock = draft.notes["clock"] = max(before, latest or before)
+    overdue = _is_overdue(clock)
 
-    alerts = changed.where(_is_overdue(clock))
+    alerts = changed.where(overdue)
     if ALERTS in draft.tables:
-        disproved = changed.where(~_is_overdue(clock)).join(open_alerts(draft), "order_id", "left_semi")
+        disproved = changed.where(~overdue).join(open_alerts(draft), "order_id", "left_semi")
         alerts = alerts.unionByName(disproved)
         if clock > before:
-            just_due = draft.read(ORDERS).where(_is_overdue(clock) & (F.col("deadline") >= before))
+            just_due = draft.read(ORDERS).where(overdue & (F.col("deadline") >= before))
             alerts = alerts.unionByName(just_due.join(changed, "order_id", "left_anti"))
-    draft.upsert(
-        ALERTS, alerts.select(*_ALERT_COLUMNS, (~_is_overdue(clock)).alias("withdrawn")), ["order_id"]
-    )
+    draft.upsert(ALERTS, alerts.select(*_ALERT_COLUMNS, (~overdue).alias("withdrawn")), ["order_id"])
 
 
-def _is_overdue(clock: date) -> Column:
+def _is_overdue(clock: str) -> Column:
     unpaid_in_time = F.expr("first_paid_on IS NULL OR first_paid_on > deadline")
     owed = F.expr("order_id IS NOT NULL AND deadline IS NOT NULL AND market_amount > 0")
     return owed & unpaid_in_time & (F.col("deadline") < clock)

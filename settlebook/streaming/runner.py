@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from settlebook.schemas import INPUT_TABLES, ddl
 from settlebook.sources.snapshots import Draft, open_snapshot
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int) -> DataFrame:
     """The rows of the files that land anywhere under ``<inbox>/<table>``, as a stream.
@@ -54,9 +56,13 @@ def upsert_to_store(changes: DataFrame, root: str, table: str, key: Sequence[str
 
 
 def run_until_caught_up(
-    spark: SparkSession, writers: Sequence[DataStreamWriter], settings: Mapping[str, str]
+    spark: SparkSession, writers: Sequence[DataStreamWriter], state_partitions: int | None = None
 ) -> None:
-    """Process all that has landed and stop. A later call resumes where this one ended."""
+    """Process all that has landed and stop. A later call resumes where this one ended.
+
+    ``state_partitions`` is fixed by the first call, and defaults to the shuffle partitions.
+    """
+    settings = {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
     with ExitStack() as running:
         queries = []
         # A stream copies the session's settings when it starts, and keeps them.
