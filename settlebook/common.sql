@@ -43,6 +43,8 @@ WITH exported AS (
     -- The transactions of payouts on the bank's list.
     SELECT *, CAST(date_trunc('month', paid_on) - INTERVAL 1 MONTH AS DATE) AS period
     FROM settlements JOIN bank_orders USING (bank_order_id)
+), listed_sums AS (
+    SELECT order_id, period, kind, sum(amount) AS amount FROM listed GROUP BY ALL
 ), paid_orders AS (
     SELECT whole_orders.*,
            coalesce(accrual_rows, 0) AS accrual_rows,

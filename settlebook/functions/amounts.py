@@ -28,8 +28,8 @@ def normalize_id(text: Column, integer_type: str = "bigint") -> Column:
 
 
 def round_amount(amount: Column | str, money_type: str = MONEY) -> Column:
-    """Whole currency units, half to even."""
-    return F.bround(amount).cast(money_type)
+    """Whole currency units, half to even; null if rounding up leaves the range of the type."""
+    return F.bround(amount).try_cast(money_type)
 
 
 def or_zero(amount: Column | str, money_type: str = MONEY_SUM) -> Column:

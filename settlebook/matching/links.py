@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from settlebook.operators.documents import drop_unnumbered
 from settlebook.operators.joins import lookup
 from settlebook.operators.orders import order_ids
-from settlebook.workspace import materialize
+from settlebook.workspace import concurrently, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -46,26 +46,26 @@ def document_order_clusters(erp_docs: DataFrame) -> DataFrame:
     numbers = materialize(
         rows.groupBy("doc_no").agg(
             F.min("seq").alias("first_seq"),
-            F.min("order_id").alias("component"),
+            F.min("order_id").alias("node"),
             (F.min("order_id") < F.max("order_id")).alias("has_several_orders"),
         )
     )
     bridges = lookup(rows, numbers.where("has_several_orders"), "doc_no", "inner")
-    orders = materialize(connected_components(bridges.select("component", "order_id")))
+    orders = materialize(connected_components(bridges.select("node", "order_id")))
 
-    placed = _relabel(numbers, "component", orders)
-    clusters = (
-        placed.where(F.isnotnull("component"))
-        .groupBy("component")
+    own = (
+        numbers.where(F.isnotnull("node"))
+        .groupBy("node")
         .agg(F.min("first_seq").alias("cluster_id"), F.count("*").alias("document_count"))
-        .join(orders.groupBy("component").agg(F.count("*").alias("order_count")), "component", "left")
     )
-    return lookup(placed, clusters, "component").selectExpr(
-        "doc_no",
-        "coalesce(cluster_id, first_seq) AS cluster_id",
-        "coalesce(document_count, 1) AS document_count",
-        "coalesce(order_count, if(component IS NULL, 0, 1)) AS order_count",
+    totals = (F.min("cluster_id"), F.sum("document_count"), F.count("*"))
+    tangles = orders.join(own, "node", "left").groupBy("component").agg(_cluster(*totals))
+    # An order that is tied to no other is a cluster by itself, and so is a number without orders.
+    clusters = own.join(lookup(orders, tangles, "component"), "node", "left").select(
+        "node", F.coalesce("cluster", _cluster("cluster_id", "document_count", F.lit(1))).alias("cluster")
     )
+    cluster = F.coalesce("cluster", _cluster("first_seq", F.lit(1), F.lit(0)))
+    return lookup(numbers, clusters, "node").withColumn("cluster", cluster).select("doc_no", "cluster.*")
 
 
 def discover_payouts(documents: DataFrame, lines: DataFrame, settlements: DataFrame) -> DataFrame:
@@ -75,11 +75,13 @@ def discover_payouts(documents: DataFrame, lines: DataFrame, settlements: DataFr
     through distinct orders, so an order in thousands of payouts never pairs them with each other.
     """
     pair = ["order_id", "bank_order_id"]
-    names = materialize(
-        lines.where("order_id IS NOT NULL AND bank_order_id IS NOT NULL").select(*pair).distinct()
+    refunded = lines.where("order_id IS NOT NULL AND bank_order_id IS NOT NULL")
+    reported = settlements.select(*pair).distinct()
+    names, mentions = concurrently(
+        lines.sparkSession,
+        lambda: materialize(refunded.select(*pair).distinct()),
+        lambda: materialize(lookup(reported, order_ids(refunded), "order_id", "inner")),
     )
-    naming = lookup(settlements, order_ids(names), "order_id", "left_semi")
-    mentions = materialize(naming.select(*pair).distinct())
 
     found, orders = None, order_ids(drop_unnumbered(documents))
     for round_no in count():
@@ -99,6 +101,11 @@ def discover_payouts(documents: DataFrame, lines: DataFrame, settlements: DataFr
     )
 
 
+def _cluster(*values: Column | str) -> Column:
+    fields = "cluster_id: bigint, document_count: bigint, order_count: bigint"
+    return F.struct(*values).cast(f"struct<{fields}>").alias("cluster")
+
+
 def _drawn(node: str, step: int) -> Column:
     """A node behind its hash, which orders the nodes at random but alike on every attempt."""
     return F.struct(F.xxhash64(node, F.lit(step)).alias("hash"), F.col(node).alias("id"))

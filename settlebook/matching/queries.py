@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.matching import crosschecks, links, relinking, splits, strays
+from settlebook.matching import crosschecks, links, lookalikes, relinking, splits, strays
 from settlebook.sources.tables import read_table, read_tables
 
 
@@ -32,6 +32,16 @@ def relink_documents(spark: SparkSession, folder: str, max_days: int = 7) -> Dat
     return relinking.relink_documents(*read_tables(spark, folder, "erp_docs", "order_lines"), max_days)
 
 
+def lookalike_document_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """List documents that the ledger holds twice because a number was typed a little differently."""
+    return lookalikes.lookalike_document_numbers(read_table(spark, folder, "erp_docs"))
+
+
+def missed_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """List documents that escape cancellation only through the way an author's name was typed."""
+    return lookalikes.missed_cancellations(*read_tables(spark, folder, "erp_docs", "authors"))
+
+
 def match_stray_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Give each accrual without a known order to one order that lacks exactly that amount."""
     tables = read_tables(spark, folder, "settlements", "order_lines", "bank_orders")

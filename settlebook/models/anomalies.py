@@ -12,7 +12,7 @@ from settlebook.functions.amounts import or_zero, ratio
 from settlebook.functions.labels import RETURN, is_kind
 from settlebook.operators.joins import lookup
 from settlebook.operators.ordering import number_rows
-from settlebook.operators.orders import order_profiles
+from settlebook.operators.orders import by_order
 from settlebook.workspace import materialize
 
 # The 10th and 90th percentile of a normal distribution lie this many standard deviations apart.
@@ -21,18 +21,17 @@ _DECILE_RANGE = 2.563
 
 @dataclass(frozen=True)
 class Signal:
-    """One way to be unusual. ``least_spread`` applies where nearly all payouts are alike."""
+    """A value that is suspect when high. ``least_spread`` applies where most payouts are alike."""
 
     name: str
     value: str
     least_spread: float
-    both_ways: bool = False
 
 
 # Shares are damped for payouts of a few transactions, in which one row can be most of the money.
 _DAMPING = "transactions / (transactions + 5)"
 SIGNALS = (
-    Signal("size", "log1p(gross_amount)", 0.25, both_ways=True),
+    Signal("size", "log1p(gross_amount)", 0.25),
     Signal("returns", f"return_share * {_DAMPING}", 0.05),
     Signal("unassigned", f"unassigned_share * {_DAMPING}", 0.05),
     Signal("late_payment", "asinh(order_wait_days / 30)", 0.15),
@@ -52,7 +51,9 @@ def payout_profiles(settlements: DataFrame, bank_orders: DataFrame, lines: DataF
         sum_money(volume, is_kind(RETURN)).alias("returned"),
         F.max("landed_at").alias("landed_at"),
     )
-    orders = order_profiles(lines).selectExpr("order_id", "order_date", "true AS known")
+    # A standing order has lines on many dates, so nobody can tell how long a payment of it took.
+    order_date = F.when(F.min("order_date") == F.max("order_date"), F.min("order_date"))
+    orders = by_order(lines).agg(order_date.alias("order_date"), F.lit(True).alias("known"))
     reported = (
         lookup(per_order, orders, "order_id")
         .groupBy("bank_order_id")
@@ -113,5 +114,4 @@ def score_payout_anomalies(
 def _deviation(signal: Signal, deciles: list[float] | None) -> Column:
     low, median, high = deciles or (0.0, 0.0, 0.0)
     spread = max((high - low) / _DECILE_RANGE, signal.least_spread)
-    distance = (F.expr(signal.value) - median) / spread
-    return F.greatest(F.abs(distance) if signal.both_ways else distance, F.lit(0.0))
+    return F.greatest((F.expr(signal.value) - median) / spread, F.lit(0.0))

@@ -2,66 +2,89 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.workspace import materialize
+from settlebook.workspace import concurrently, materialize
 
-# Features are hashed, so the model has this size however many products and shops there are.
-_FEATURE_SLOTS = 2**15
-# How hard each weight is pulled to 0. A feature seen only a few times gets almost none.
+# How hard each weight is pulled to 0.
 _PRIOR_PRECISION = 20.0
-_MAX_ITERATIONS = 40
+# A feature seen less often would get almost no weight, and would only slow the fit down.
+_LEAST_OCCURRENCES = 100
+# The model has at most this many weights, however many products and shops there are.
+_MODEL_SIZE = 2**13
 # Finer digits depend on the order in which tasks finish.
 _PROBABILITY_DIGITS = 6
 
 
-def category(name: str, value: Column) -> Column:
-    """One feature for the value; null is a value like any other."""
-    return F.array(F.concat_ws("=", F.lit(name), value))
+def size_class(value: Column | str) -> Column:
+    """How often 1 can be doubled without passing the value; 0 for null."""
+    return F.floor(F.log2(F.greatest(value, F.lit(1))))
+
 
+def category(name: str) -> Column:
+    """One feature for the column's value; null is a value like any other."""
+    return F.array(F.concat_ws("=", F.lit(name), name))
 
-def words(text: Column | str) -> Column:
-    """One feature for each word of a text."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]+"), 0)
 
+def words(name: str) -> Column:
+    """One feature for each word of a text column."""
+    return F.split(F.coalesce(name, F.lit("")), r"[\s\p{Punct}]+")
 
-def magnitude(name: str, value: Column) -> Column:
-    """One feature for each power of two that the value reaches, so near sizes share most of them."""
-    doublings = F.floor(F.log2(F.greatest(value, F.lit(1))))
-    return F.transform(F.sequence(F.lit(0), doublings), lambda power: F.concat_ws(">", F.lit(name), power))
 
+def steps(name: str) -> Column:
+    """One feature for each step up to a ``size_class``, so that near sizes share most of them."""
+    return F.transform(F.sequence(F.lit(0), name), lambda step: F.concat_ws(">=", F.lit(name), step))
 
-def fit_and_score(training: DataFrame, scored: DataFrame, label: str) -> DataFrame:
+
+def fit_and_score(
+    training: DataFrame, scored: DataFrame, label: str, inputs: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
     """``scored`` with the ``probability`` of the boolean ``label``, learnt from ``training``.
 
-    Both have ``features``, an array of names. With only one outcome to learn from, or none, every
-    row gets the smoothed base rate.
+    ``inputs`` says how each input column turns into features. With too little to learn from,
+    every row gets the smoothed base rate.
     """
+    features = F.array_distinct(F.concat(*(encode(name) for name, encode in inputs.items())))
     # Equal examples are counted once and weighted, which is all that the iterations have to scan.
     examples = materialize(
-        training.groupBy("features", F.col(label).cast("int").alias("label"))
+        training.groupBy(*inputs, F.col(label).cast("int").alias("label"))
         .agg(F.count("*").alias("weight"))
-        .sortWithinPartitions("features", "label")
+        .sortWithinPartitions(*inputs, "label")
+        .select("label", "weight", features.alias("features"))
+    )
+    (total, positive), vocabulary = concurrently(
+        training.sparkSession,
+        examples.selectExpr("zeroifnull(sum(weight))", "zeroifnull(sum(weight * label))").first,
+        lambda: _common_features(examples),
     )
-    total, positive = examples.selectExpr(
-        "zeroifnull(sum(weight))", "zeroifnull(sum(weight * label))"
-    ).first()
-    if positive in (0, total):
+    if positive in (0, total) or not vocabulary:
         return scored.withColumn("probability", F.lit((positive + 1) / (total + 2)))
 
-    hashing = HashingTF(inputCol="features", outputCol="vector", numFeatures=_FEATURE_SLOTS, binary=True)
-    model = LogisticRegression(
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "features", "vector")
+    regression = LogisticRegression(
         featuresCol="vector",
         weightCol="weight",
         regParam=_PRIOR_PRECISION / total,
         standardization=False,
-        maxIter=_MAX_ITERATIONS,
-        tol=1e-5,
-    ).fit(hashing.transform(examples))
+        maxIter=15,
+    )
+    model = regression.fit(vectors.transform(examples))
+    predicted = model.transform(vectors.transform(scored.withColumn("features", features)))
     probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_DIGITS)
-    predicted = model.transform(hashing.transform(scored))
     return predicted.select(*scored.columns, probability.alias("probability"))
+
+
+def _common_features(examples: DataFrame) -> list[str]:
+    counts = (
+        examples.select(F.explode("features").alias("feature"), "weight")
+        .groupBy("feature")
+        .agg(F.sum("weight").alias("occurrences"))
+        .where(F.col("occurrences") >= _LEAST_OCCURRENCES)
+    )
+    return [row.feature for row in counts.orderBy(F.desc("occurrences"), "feature").take(_MODEL_SIZE)]

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.models.classifier import category, fit_and_score, magnitude, words
+from settlebook.models.classifier import category, fit_and_score, size_class, steps, words
 from settlebook.operators.joins import lookup
 from settlebook.operators.orders import order_profiles
 from settlebook.operators.payouts import with_payout_delay, with_shortfall
@@ -23,15 +23,10 @@ _ORDERS_FOR_HALF_WEIGHT = 2
 
 def predict_refunds(lines: DataFrame, cutoff: date) -> DataFrame:
     """For each line from ``cutoff`` on, the chance of a refund given its product, price and shop."""
-    features = F.concat(
-        words("offer_id"),
-        words("offer_name"),
-        category("shop", F.col("campaign_id")),
-        magnitude("price", F.col("price")),
-    )
     refunded = F.isnotnull("bank_order_id") | F.isnotnull("bank_order_date")
-    described = lines.select("seq", "order_date", refunded.alias("refunded"), features.alias("features"))
-    scored = fit_and_score(*_split(described, cutoff), "refunded")
+    described = lines.withColumns({"refunded": refunded, "price_class": size_class("price")})
+    inputs = {"offer_id": words, "offer_name": words, "campaign_id": category, "price_class": steps}
+    scored = fit_and_score(*_split(described, cutoff), "refunded", inputs)
     return scored.select("seq", "refunded", "probability")
 
 
@@ -40,20 +35,28 @@ def predict_underpayment(lines: DataFrame, settlements: DataFrame, cutoff: date)
 
     An order without any accrual yet is neither short nor paid, and teaches nothing.
     """
-    orders = order_profiles(lines, F.count("*").alias("line_count"), F.max("price").alias("top_price"))
-    features = F.concat(
-        category("shop", F.col("campaign_id")),
-        category("has_points", F.col("points") > 0),
-        magnitude("lines_squared", F.pow("line_count", 2)),
-        magnitude("worth", F.col("market_amount")),
-        magnitude("top_price", F.col("top_price")),
+    orders = order_profiles(
+        lines,
+        size_class(F.count("*") ** 2).alias("length_class"),
+        size_class(F.max("price")).alias("price_class"),
     )
-    short_paid = F.when(F.isnotnull("accrued"), F.col("shortfall") > 0)
-    described = with_shortfall(orders, settlements).select(
-        "order_id", "order_date", short_paid.alias("short_paid"), features.alias("features")
+    described = with_shortfall(orders, settlements).withColumns(
+        {
+            "short_paid": F.when(F.isnotnull("accrued"), F.col("shortfall") > 0),
+            "has_points": F.col("points") > 0,
+            "worth_class": size_class("market_amount"),
+        }
     )
-    past, recent = _split(described, cutoff)
-    scored = fit_and_score(past.where(F.isnotnull("short_paid")), recent, "short_paid")
+    inputs = {
+        "campaign_id": category,
+        "has_points": category,
+        "length_class": steps,
+        "price_class": steps,
+        "worth_class": steps,
+    }
+    kept = materialize(described.select("order_id", "order_date", "short_paid", *inputs))
+    past, recent = _split(kept, cutoff)
+    scored = fit_and_score(past.where(F.isnotnull("short_paid")), recent, "short_paid", inputs)
     return scored.select("order_id", "short_paid", "probability")
 
 

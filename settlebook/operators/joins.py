@@ -24,7 +24,9 @@ def lookup(
     Tables with one row per key on both sides need none of this and use a plain join.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
+    # Equal values hash alike only if they are of one type.
+    types = dict(rows.dtypes)
+    key_hash = F.hash(*(F.col(key).try_cast(types[key]) for key in keys))
     return (
         rows.withColumn(_KEY_HASH, key_hash)
         .join(facts.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)

@@ -34,7 +34,10 @@ def repeat_rows(rows: DataFrame, count: str, name: str) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, counting all rows from 1 in ``order``."""
-    return _number(_sorted_blocks(rows, order), name)
+    blocks = _sorted_blocks(rows, order)
+    if _is_one_block(blocks):
+        return blocks.withColumn(name, F.col(_PLACE) + 1).drop(_BLOCK, _PLACE)
+    return _number(blocks, name)
 
 
 def number_file_rows(rows: DataFrame, file_path: Column | str, name: str) -> DataFrame:
@@ -75,6 +78,11 @@ def _freeze_blocks(rows: DataFrame, block: Column) -> DataFrame:
     return materialize(rows.withColumns({_BLOCK: block, _PLACE: F.monotonically_increasing_id()}))
 
 
+def _is_one_block(blocks: DataFrame) -> bool:
+    """Whether Spark found the rows few enough for one partition, so that nothing is carried."""
+    return blocks.rdd.getNumPartitions() <= 1
+
+
 def _number(blocks: DataFrame, name: str) -> DataFrame:
     sizes = blocks.groupBy(_BLOCK).agg(F.count("*").alias("size"), F.max(_PLACE).alias("end"))
     last_number = F.sum("size").over(Window.orderBy(_BLOCK))
@@ -94,6 +102,14 @@ def _scan(
     """Aggregate ``values`` along each group within its block, and over its earlier blocks."""
     group_key = F.struct(*group) if group else F.lit(0)
     blocks = _sorted_blocks(rows.withColumn(_GROUP, group_key), [*group, *order])
+    in_block = (
+        Window.partitionBy(*group, _BLOCK)
+        .orderBy(_PLACE)
+        .rowsBetween(Window.unboundedPreceding, frame_end)
+    )
+    local = blocks.withColumns({name: aggregate(v).over(in_block) for name, v in values.items()})
+    if _is_one_block(blocks):
+        return local.withColumns({_carried(name): F.lit(None) for name in values})
 
     # Only a block's last group can run on into the next block. So both broadcast tables hold
     # at most one row per block, that is, per shuffle partition.
@@ -102,18 +118,12 @@ def _scan(
         blocks.join(F.broadcast(last_groups), [_BLOCK, _GROUP])
         .groupBy(_BLOCK, _GROUP)
         .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+        .withColumn("next_block", F.lead(_BLOCK).over(Window.orderBy(_BLOCK)))
     )
     so_far = Window.partitionBy(_GROUP).orderBy(_BLOCK)
     carried = tails.select(
         _GROUP,
-        F.lead(_BLOCK).over(Window.orderBy(_BLOCK)).alias(_BLOCK),
+        F.col("next_block").alias(_BLOCK),
         *(aggregate(name).over(so_far).alias(_carried(name)) for name in values),
     )
-
-    in_block = (
-        Window.partitionBy(_BLOCK, _GROUP)
-        .orderBy(_PLACE)
-        .rowsBetween(Window.unboundedPreceding, frame_end)
-    )
-    local = {name: aggregate(value).over(in_block) for name, value in values.items()}
-    return blocks.withColumns(local).join(F.broadcast(carried), [_BLOCK, _GROUP], "left")
+    return local.join(F.broadcast(carried), [_BLOCK, _GROUP], "left")

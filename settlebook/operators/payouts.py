@@ -51,6 +51,11 @@ def listed_payouts(bank_orders: DataFrame) -> DataFrame:
     return bank_orders.select("bank_order_id", "paid_on", payout_period("paid_on").alias("period"))
 
 
+def reported_payouts(payouts: DataFrame, settlements: DataFrame) -> DataFrame:
+    """The payouts that have at least one transaction."""
+    return payouts.join(settlements.select("bank_order_id").distinct(), "bank_order_id")
+
+
 def last_payout_per_period(payouts: DataFrame, order: str, *also: Column) -> DataFrame:
     """Per period, the bank order met last, whatever its date, with any further aggregates."""
     last = F.max_by("bank_order_id", order).alias("bank_order_id")

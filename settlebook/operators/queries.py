@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from settlebook.functions.amounts import line_amount
 from settlebook.functions.dates import parse_doc_timestamp, shift_months
 from settlebook.functions.labels import KINDS, PeriodColumn
-from settlebook.operators import documents, layout, orders, payouts
+from settlebook.operators import documents, layout, orders, payouts, postings
 from settlebook.schemas import MONEY_SUM
 from settlebook.sources.tables import read_table, read_tables
 
 
+def dedupe_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Reduce the exports to the first version of each numbered document, typed."""
+    return documents.kept_documents(read_table(spark, folder, "erp_docs"))
+
+
 def filter_order_window(
     spark: SparkSession, folder: str, run_date: date = date(2025, 5, 31)
 ) -> DataFrame:
@@ -30,6 +35,13 @@ def order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_summary(read_table(spark, folder, "order_lines"))
 
 
+def attach_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Put each numbered export row, repeats included, next to what is known of its order."""
+    erp_docs, lines = read_tables(spark, folder, "erp_docs", "order_lines")
+    rows = documents.drop_unnumbered(erp_docs).select("order_id", "seq", "doc_no")
+    return orders.attach_orders(rows, orders.order_summary(lines))
+
+
 def refresh_columns(
     spark: SparkSession, folder: str, run_date: date = date(2025, 2, 28)
 ) -> DataFrame:
@@ -64,6 +76,20 @@ def pending_bank_orders(spark: SparkSession, folder: str) -> DataFrame:
     return payouts.pending_bank_orders(payouts.distinct_bank_orders(erp_docs, lines), registry)
 
 
+def referenced_settlements(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the transactions of the payouts that documents lead to, each with its period."""
+    erp_docs, lines, settlements = read_tables(
+        spark, folder, "erp_docs", "order_lines", "settlements"
+    )
+    return payouts.referenced_settlements(settlements, payouts.distinct_bank_orders(erp_docs, lines))
+
+
+def attach_settlements(spark: SparkSession, folder: str) -> DataFrame:
+    """Post the accruals and returns of the referenced payouts to the documents, by period."""
+    kept = documents.dedupe_documents(read_table(spark, folder, "erp_docs"), "order_id")
+    return postings.attach_settlements(kept, referenced_settlements(spark, folder))
+
+
 def settlement_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Add up what each listed payout accrued and returned for each order."""
     settlements, bank_orders = read_tables(spark, folder, "settlements", "bank_orders")

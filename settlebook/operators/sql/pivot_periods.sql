@@ -1,6 +1,6 @@
 WITH posted AS (
     SELECT doc_no, kind || strftime(period, ' %Y-%m') AS cell, amount
-    FROM kept JOIN listed USING (order_id)
+    FROM kept JOIN listed_sums USING (order_id)
     UNION ALL
     SELECT doc_no, strftime(written_at, 'points %Y-%m'), points
     FROM kept JOIN whole_orders USING (order_id) WHERE written_at IS NOT NULL

@@ -97,33 +97,35 @@ def add_payout_reports(draft: Draft, reports: DataFrame) -> None:
     for a payout, so a redelivery replaces the earlier rows without rewriting anyone else's.
     """
     decoded = materialize(archives.decode_payout_reports(reports))
-    held = _current_deliveries(draft).withColumnRenamed("file_no", "held_file_no")
+    held = stored_deliveries(draft).withColumnRenamed("file_no", "held_file_no")
     newer = (
         archives.payout_deliveries(decoded)
         .join(held, "bank_order_id", "left")
         .where("held_file_no IS NULL OR held_file_no < file_no")
         .drop("held_file_no")
     )
-    unreadable = unreadable_files(decoded, "report_archives")
 
     def store_transactions() -> None:
         accepted = draft.upsert(_DELIVERIES, newer, ["bank_order_id"])
-        draft.append(_TRANSACTIONS, delivered(archives.payout_transactions(decoded), accepted))
+        draft.append(_TRANSACTIONS, _delivered(archives.payout_transactions(decoded), accepted))
 
-    concurrently(
-        draft.spark, store_transactions, lambda: draft.upsert(QUARANTINE, unreadable, ["file_no"])
-    )
+    unreadable = unreadable_files(decoded, "report_archives")
+    concurrently(draft.spark, store_transactions, lambda: quarantine_files(draft, unreadable))
 
 
-def stored_settlements(snapshot: Snapshot) -> DataFrame:
-    """The transactions of each payout's last readable delivery."""
-    return delivered(snapshot.read(_TRANSACTIONS), _current_deliveries(snapshot))
+def quarantine_files(draft: Draft, unreadable: DataFrame) -> None:
+    """Add ``unreadable_files`` to those set aside by earlier loads."""
+    draft.upsert(QUARANTINE, unreadable, ["source", "file_no"])
 
 
-def delivered(transactions: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The transactions that came in the given files."""
-    kept = lookup(transactions, deliveries.select("file_no"), "file_no", "left_semi")
-    return kept.select(*transactions.columns)
+def stored_deliveries(snapshot: Snapshot) -> DataFrame:
+    """The payouts with a readable report, each with the file that speaks for it."""
+    return snapshot.read(_DELIVERIES, _DELIVERY_SCHEMA)
+
+
+def stored_settlements(snapshot: Snapshot) -> DataFrame:
+    """The transactions of each payout's last readable delivery."""
+    return _delivered(snapshot.read(_TRANSACTIONS), stored_deliveries(snapshot))
 
 
 def merge_report_ids(registry: DataFrame, reports: DataFrame) -> DataFrame:
@@ -163,5 +165,6 @@ def update_report_registry(
     return draft.publish()
 
 
-def _current_deliveries(snapshot: Snapshot) -> DataFrame:
-    return snapshot.read(_DELIVERIES, _DELIVERY_SCHEMA)
+def _delivered(transactions: DataFrame, deliveries: DataFrame) -> DataFrame:
+    kept = lookup(transactions, deliveries, list(_DELIVERY_SCHEMA), "left_semi")
+    return kept.select(*transactions.columns)

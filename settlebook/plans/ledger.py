@@ -24,14 +24,14 @@ from settlebook.operators.documents import (
     drop_unnumbered,
     type_documents,
 )
-from settlebook.operators.layout import gather_cells
+from settlebook.operators.layout import BASE_COLUMNS, SUMMARY_COLUMNS, gather_cells
 from settlebook.operators.payouts import listed_payouts, referenced_settlements
 from settlebook.schemas import LEDGER_DOCUMENTS, LEDGER_POSTINGS, Schema
 from settlebook.sources.snapshots import Draft, Snapshot, open_snapshot
 from settlebook.sources.wide_report import write_wide_report
 from settlebook.workspace import concurrently
 
-DOCUMENTS, POSTINGS = "documents", "postings"
+DOCUMENTS, POSTINGS, VERDICTS = "documents", "postings", "verdicts"
 
 # The hand-kept sheet comes before every batch of exported documents.
 SHEET_BATCH = 0
@@ -63,12 +63,13 @@ def judged_ledger(snapshot: Snapshot) -> DataFrame:
     return _judge(documents, postings.document_total(posted))
 
 
-def write_report(draft: Draft, authors: DataFrame) -> None:
-    """Write the draft's ledger as the wide report, which takes the place of the previous one."""
+def write_verdicts(draft: Draft, authors: DataFrame) -> None:
+    """Write the outcome of a close: the ``verdicts`` table, and the same as the wide report."""
     documents, posted = scan_ledger(draft)
-    ledger = _judge(cancel_superseded(documents, authors), gather_cells(posted, "doc_no"))
+    judged = _judge(cancel_superseded(documents, authors), gather_cells(posted, "doc_no"))
+    verdicts = draft.replace(VERDICTS, judged.select("position", *BASE_COLUMNS, "cells", *SUMMARY_COLUMNS))
     draft.notes["report"] = draft.new_folder("report")
-    write_wide_report(ledger, report_columns(draft), "position", report_folder(draft))
+    write_wide_report(verdicts, report_columns(draft), "position", report_folder(draft))
 
 
 def report_folder(snapshot: Snapshot) -> str:
@@ -107,7 +108,9 @@ def replace_periods(draft: Draft, new: DataFrame, touched: Collection[PeriodColu
     """
     column_name = F.concat_ws("_", "kind", F.date_format("period", "yyyy_MM"))
     cleared = [column.name for column in touched]
-    draft.replace_parts(POSTINGS, _cast_to(new, LEDGER_POSTINGS), column_name, cleared)
+    # Rebalancing gives each folder few, evenly sized files, and still splits a dominant month.
+    by_folder = _cast_to(new, LEDGER_POSTINGS).hint("rebalance", "period", "kind")
+    draft.replace_parts(POSTINGS, by_folder, column_name, cleared)
     draft.notes["columns"] = sorted({column.code for column in (*report_columns(draft), *touched)})
 
 
@@ -157,6 +160,32 @@ def repost_payouts(
     return draft.publish(), touched
 
 
+def merge_comments(ledger: Snapshot, sheet: DataFrame) -> Snapshot:
+    """Copy the comments that people wrote in a sheet onto the ledger's documents.
+
+    A number's first comment by ``seq`` counts. A document without one keeps what it has.
+    """
+    written = sheet.where("comment_text <> ''").withColumnRenamed("comment_text", "written")
+    comments = dedupe_documents(written, "written")
+    documents = stored_documents(ledger).join(comments, "doc_no", "left")
+    commented = documents.withColumn("comment_text", F.coalesce("written", "comment_text"))
+    draft = ledger.draft()
+    draft.replace(DOCUMENTS, commented.select(*LEDGER_DOCUMENTS))
+    return draft.publish()
+
+
+def ledger_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The documents of ``before`` whose worth or total is another in ``after``, with both states."""
+    compared = ("market_amount", "total", "verdict")
+    old, new = (
+        judged_ledger(snapshot).selectExpr("doc_no", *(f"{name} AS {age}_{name}" for name in compared))
+        for age, snapshot in (("old", before), ("new", after))
+    )
+    return old.join(new, "doc_no").where(
+        "old_market_amount IS DISTINCT FROM new_market_amount OR old_total <> new_total"
+    )
+
+
 def _judge(documents: DataFrame, totals: DataFrame) -> DataFrame:
     totalled = documents.join(totals, "doc_no", "left").withColumn("total", or_zero("total"))
     return totalled.withColumn("verdict", classify_payment())

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.labels import period_code
 from settlebook.operators.columns import fill_missing
-from settlebook.operators.documents import cancel_superseded
 from settlebook.operators.ordering import number_rows
 from settlebook.plans import close, intake, ledger, order_reports, reconciliation, validation
 from settlebook.schemas import MONEY
 from settlebook.sources.landing import landed_archives, landed_workbooks
 from settlebook.sources.snapshots import open_snapshot, publish_tables
 from settlebook.sources.tables import read_table, read_table_or_empty, read_tables
-from settlebook.sources.wide_report import read_report_cells
+from settlebook.sources.wide_report import read_report_cells, read_report_comments
 from settlebook.workspace import work_folder
 
 _VERDICT_COLUMNS = ("doc_no", "order_id", "market_amount", "total", "verdict")
@@ -57,8 +56,7 @@ def close_month(
 ) -> DataFrame:
     """Fold a month's documents, recent orders and their payouts into the ledger, and report it."""
     closed = close.close_month(spark, folder, output or work_folder(spark, "ledger"), month, run_date)
-    judged = cancel_superseded(ledger.judged_ledger(closed), read_table(spark, folder, "authors"))
-    return judged.select(*_STATUS_COLUMNS, "comment_text")
+    return closed.read(ledger.VERDICTS).select(*_STATUS_COLUMNS, "comment_text")
 
 
 def close_month_original_rules(
@@ -71,7 +69,7 @@ def close_month_original_rules(
     """Close a month as hand-kept sheets were, one payout per period, to compare with those sheets."""
     root = output or work_folder(spark, "ledger")
     closed = close.close_month(spark, folder, root, month, run_date, close.ORIGINAL_RULES)
-    return fill_missing(ledger.judged_ledger(closed).select(*_VERDICT_COLUMNS))
+    return fill_missing(closed.read(ledger.VERDICTS).select(*_VERDICT_COLUMNS))
 
 
 def close_month_from_files(
@@ -79,8 +77,7 @@ def close_month_from_files(
 ) -> DataFrame:
     """Close a month straight from its ERP workbooks and the marketplace's zipped reports."""
     closed = close.close_month_from_files(spark, folder, output or work_folder(spark, "ledger"), month)
-    judged = cancel_superseded(ledger.judged_ledger(closed), read_table(spark, folder, "authors"))
-    return judged.select(*_STATUS_COLUMNS)
+    return closed.read(ledger.VERDICTS).select(*_STATUS_COLUMNS)
 
 
 def close_month_restart(
@@ -151,6 +148,43 @@ def replace_periods(
     return ledger.stored_postings(reposted).withColumn("origin", origin)
 
 
+def merge_ledger_comments(
+    spark: SparkSession, folder: str, output: str | None = None, report: str | None = None
+) -> DataFrame:
+    """Carry hand-written comments into the ledger, and list its commented documents.
+
+    They come from the edited wide ``report``, or else from the hand-kept sheet. A ledger that
+    does not exist yet is first started from the exports.
+    """
+    stored = open_snapshot(spark, output or work_folder(spark, "ledger"))
+    if ledger.DOCUMENTS not in stored.tables:
+        stored = ledger.append_documents(stored, read_table(spark, folder, "erp_docs"))
+    if report:
+        sheet = read_report_comments(spark, report)
+    else:
+        sheet = read_table(spark, folder, "saved_ledger")
+    documents = ledger.stored_documents(ledger.merge_comments(stored, sheet))
+    return documents.where(F.isnotnull("comment_text")).select("doc_no", "order_id", "comment_text")
+
+
+def preview_close_changes(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    month: date = date(2025, 1, 1),
+    run_date: date = date(2025, 2, 28),
+) -> DataFrame:
+    """Show how a close would change the worth, total and verdict of documents already reported.
+
+    The close is only drafted, not published.
+    """
+    sheet = read_table_or_empty(spark, folder, "saved_ledger")
+    before = ledger.migrate_sheet(spark, sheet, output or work_folder(spark, "ledger"))
+    after = before.draft()
+    close.prepare_close(spark, folder, month, run_date, sheet=sheet).fold_into(after)
+    return ledger.ledger_changes(before, after)
+
+
 def archive_order_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """File each pull of the order report under its closing month, and return what is on file."""
     pulls = read_table(spark, folder, "order_pulls")

@@ -10,7 +10,7 @@ from settlebook.functions.dates import parse_bank_date, parse_doc_timestamp
 from settlebook.functions.labels import POINTS, SETTLEMENT_KINDS
 from settlebook.functions.verdicts import classify_payment
 from settlebook.operators import payouts
-from settlebook.operators.documents import cancel_superseded, dedupe_documents, type_documents
+from settlebook.operators.documents import cancel_superseded, dedupe_documents, kept_documents
 from settlebook.operators.layout import history_cells
 from settlebook.operators.orders import attach_orders, by_order, order_summary, order_sums
 from settlebook.operators.postings import order_periods
@@ -18,11 +18,6 @@ from settlebook.sources.wide_report import write_wide_report
 from settlebook.workspace import concurrently, materialize
 
 
-def kept_documents(erp_docs: DataFrame) -> DataFrame:
-    """The first version of each exported document, typed."""
-    return type_documents(dedupe_documents(erp_docs, "doc_ts", "order_id", "erp_amount", "author"))
-
-
 def reconcile(
     erp_docs: DataFrame, lines: DataFrame, settlements: DataFrame, authors: DataFrame
 ) -> DataFrame:
@@ -88,10 +83,11 @@ def export_wide_ledger(
     column.
     """
     transactions = payouts.listed_settlements(settlements, bank_orders)
+    reported = payouts.reported_payouts(payouts.listed_payouts(bank_orders), settlements)
     documents, paid_columns = concurrently(
         erp_docs.sparkSession,
         lambda: materialize(kept_documents(erp_docs).drop("author")),
-        lambda: order_periods(transactions, "period", SETTLEMENT_KINDS),
+        lambda: order_periods(reported, "period", SETTLEMENT_KINDS),
     )
     columns = sorted([*paid_columns, *order_periods(documents, "doc_ts", [POINTS])])
     ledger = history_cells(documents, lines, transactions).withColumn("verdict", classify_payment())

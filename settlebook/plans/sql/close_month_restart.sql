@@ -14,9 +14,10 @@ WITH recent_orders AS (
     FROM (SELECT * FROM april_rows QUALIFY row_number() OVER (PARTITION BY bank_order_id ORDER BY seq) = 1)
     JOIN bank_dates USING (bank_order_date)
 )
-SELECT doc_no, period, kind, sum(amount) AS amount
-FROM settlements JOIN counted USING (bank_order_id) JOIN april_documents USING (order_id)
-GROUP BY ALL HAVING sum(amount) <> 0
+SELECT doc_no, period, kind, amount
+FROM (SELECT order_id, period, kind, sum(amount) AS amount
+      FROM settlements JOIN counted USING (bank_order_id) GROUP BY ALL)
+JOIN april_documents USING (order_id) WHERE amount <> 0
 UNION ALL
 SELECT doc_no, DATE '2025-04-01', 'points', points
 FROM april_documents WHERE strftime(written_at, '%Y-%m') = '2025-04' AND points <> 0

@@ -11,8 +11,7 @@ WITH kinds (kind, kind_rank, word) AS (
           UNION SELECT own_month, 'points' FROM numbered WHERE own_month IS NOT NULL)
     JOIN kinds USING (kind)
 ), cells AS (
-    SELECT doc_no, row_no, period, kind, sum(amount) AS amount
-    FROM numbered JOIN listed USING (order_id) GROUP BY ALL
+    SELECT doc_no, row_no, period, kind, amount FROM numbered JOIN listed_sums USING (order_id)
     UNION ALL
     SELECT doc_no, row_no, own_month, 'points', points FROM numbered JOIN whole_orders USING (order_id)
 )

@@ -20,8 +20,9 @@ WITH first_rows AS (
     QUALIFY closed = max(closed) OVER (PARTITION BY period)
 ), posted AS (
     SELECT doc_no, amount
-    FROM settlements JOIN counted USING (bank_order_id) JOIN first_rows USING (order_id)
-    WHERE export_month <= closed
+    FROM (SELECT order_id, closed, sum(amount) AS amount
+          FROM settlements JOIN counted USING (bank_order_id) GROUP BY ALL)
+    JOIN first_rows USING (order_id) WHERE export_month <= closed
     UNION ALL
     SELECT doc_no, points FROM states WHERE date_trunc('month', written_at) = closed
 )

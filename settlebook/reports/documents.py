@@ -14,7 +14,12 @@ from settlebook.operators.documents import dedupe_documents, drop_unnumbered
 from settlebook.operators.joins import lookup
 from settlebook.operators.ordering import with_previous
 from settlebook.operators.orders import by_order, order_sums
-from settlebook.operators.payouts import listed_payouts, referenced_settlements, settled_per_order
+from settlebook.operators.payouts import (
+    listed_payouts,
+    referenced_settlements,
+    reported_payouts,
+    settled_per_order,
+)
 from settlebook.schemas import MONEY_SUM
 
 _CORRECTABLE_FIELDS = ("doc_ts", "order_id", "erp_amount", "author")
@@ -140,7 +145,7 @@ def ledger_restatements(sheet: DataFrame, settlements: DataFrame, bank_orders: D
     ]
     payouts = listed_payouts(bank_orders).where(F.col("period").isin(*periods))
     transactions = referenced_settlements(settlements, payouts)
-    reported_periods = transactions.select("period").distinct()
+    reported_periods = reported_payouts(payouts, settlements).select("period").distinct()
 
     kept = dedupe_documents(ensure_columns(sheet, dict.fromkeys(names, "string")), "order_id", *names)
     # The broadcast holds no more periods than the sheet has columns.

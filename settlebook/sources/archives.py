@@ -112,12 +112,8 @@ def payout_transactions(decoded: DataFrame) -> DataFrame:
 
 def payout_deliveries(decoded: DataFrame) -> DataFrame:
     """Per bank order, its last readable archive, even if that holds no transactions."""
-    return last_deliveries(decoded.where("row_no IS NULL AND problem IS NULL"))
-
-
-def last_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The highest ``file_no`` of each bank order."""
-    return deliveries.groupBy("bank_order_id").agg(F.max("file_no").alias("file_no"))
+    readable = decoded.where("row_no IS NULL AND problem IS NULL")
+    return readable.groupBy("bank_order_id").agg(F.max("file_no").alias("file_no"))
 
 
 def scan_zipped_reports(archives: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ Loose files are expected like this, and are numbered in the order they landed::
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from settlebook.operators.ordering import number_rows
 from settlebook.schemas import INPUT_TABLES
 from settlebook.sources.tables import has_table, read_table
 
+_FILES_PER_MILLISECOND = 1_000_000
+
 
 def landed_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The ``workbooks`` table of a folder, or its loose workbooks in the same columns."""
@@ -50,7 +51,9 @@ def _loose_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
         F.col("modificationTime").alias("landed_at"),
         F.col("content").alias("file_bytes"),
     )
-    # Numbering sorts the listing alone, not the contents.
-    listing = number_rows(files.drop("file_bytes"), ["landed_at", "file_path"], "file_no")
-    numbered = files.join(listing.drop("landed_at"), "file_path")
+    # Built on the landing time, a number does not change as more files land, here or in another
+    # month's folder. Only the listing is sorted, not the contents.
+    tie_break = F.row_number().over(Window.partitionBy("landed_at").orderBy("file_path"))
+    file_no = F.unix_millis("landed_at") * _FILES_PER_MILLISECOND + tie_break
+    numbered = files.join(files.select("file_path", file_no.alias("file_no")), "file_path")
     return numbered.withColumn("steps", F.split("file_path", "/"))

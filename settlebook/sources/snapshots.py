@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -56,9 +56,12 @@ class Snapshot:
         rows = self.spark.read.schema(ddl(table["schema"])).parquet(*folders)
         if "key" not in table:
             return rows
-        if len(folders) > 1:
-            rows = first_per_key(rows, table["key"], -F.col(_WRITTEN_IN))
-        return rows.drop(_WRITTEN_IN)
+        if len(folders) == 1:
+            return rows.drop(_WRITTEN_IN)
+        if table["merge"]:
+            merged = (F.expr(f"{how}({name}) AS {name}") for name, how in table["merge"].items())
+            return rows.groupBy(*table["key"]).agg(*merged)
+        return first_per_key(rows, table["key"], -F.col(_WRITTEN_IN)).drop(_WRITTEN_IN)
 
     def draft(self) -> Draft:
         """Begin the next snapshot as a copy of this one."""
@@ -80,13 +83,19 @@ class Draft(Snapshot):
         """Add ``rows`` to the table, and return them as read back."""
         return self._add(name, rows, self._held(name))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Insert ``rows``, superseding stored rows of the same key, and return them as read back."""
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], merge: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Insert ``rows`` or update the stored rows of the same key; return them as read back.
+
+        A new row supersedes the stored one, unless ``merge`` names for each other column the
+        aggregate, such as ``sum``, that combines the two.
+        """
         version = F.lit(self.version)
         if len(self._held(name)) >= UPSERTS_BETWEEN_REWRITES:
             self._add(name, self.read(name).withColumn(_WRITTEN_IN, version - 1), [])
         written = self._add(name, rows.withColumn(_WRITTEN_IN, version), self._held(name))
-        self.tables[name]["key"] = list(key)
+        self.tables[name].update(key=list(key), merge=merge)
         return written.drop(_WRITTEN_IN)
 
     def replace_parts(

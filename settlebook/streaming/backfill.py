@@ -3,60 +3,56 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from settlebook.schemas import INPUT_TABLES
 from settlebook.sources import filesystem
 from settlebook.sources.snapshots import Snapshot, open_snapshot
-from settlebook.sources.tables import read_table
 from settlebook.streaming.runner import SHUFFLE_PARTITIONS, read_inbox, run_until_caught_up
 from settlebook.workspace import concurrently
 
 
 def backfill(
-    spark: SparkSession,
-    folder: str,
-    tables: Sequence[str],
-    root: str,
+    tables: Mapping[str, DataFrame],
     job: Callable[..., Sequence[DataStreamWriter]],
+    root: str,
     deliveries: int = 3,
 ) -> Snapshot:
-    """Stream ``tables`` unchanged through ``job``, which takes their streams and ``root``.
+    """Stream every row of ``tables`` through ``job``, which takes their streams and ``root``.
 
     The rows land in ``<root>/inbox`` as several deliveries, in no particular order. The stream is
     stopped before the last one and resumed, which proves the saved progress that the live stream
-    will go on from.
+    will go on from. Columns that the job does not read may be left out.
     """
+    spark = next(iter(tables.values())).sparkSession
     inbox, staging = f"{root}/inbox", f"{root}/staging"
-    stage = partial(_stage, spark, folder, staging, deliveries)
-    file_counts = concurrently(spark, *(partial(stage, table) for table in tables))
+    splits = (partial(_stage, rows, f"{staging}/{name}", deliveries) for name, rows in tables.items())
+    file_counts = concurrently(spark, *splits)
 
     # Every state partition is saved in every batch, so small inputs get few of them.
     partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), max(file_counts))
     for landing in (range(deliveries - 1), [deliveries - 1]):
-        for table in tables:
-            filesystem.make_folder(spark, f"{inbox}/{table}")
+        for name in tables:
+            filesystem.make_folder(spark, f"{inbox}/{name}")
             for number in landing:
-                staged = f"{staging}/{table}/delivery={number}"
-                filesystem.move_into_place(spark, staged, f"{inbox}/{table}/backfill-{number}")
+                staged = f"{staging}/{name}/delivery={number}"
+                filesystem.move_into_place(spark, staged, f"{inbox}/{name}/backfill-{number}")
         streams = (
-            read_inbox(spark, inbox, table, math.ceil(files / deliveries))
-            for table, files in zip(tables, file_counts)
+            read_inbox(spark, inbox, name, math.ceil(files / deliveries))
+            for name, files in zip(tables, file_counts)
         )
         run_until_caught_up(spark, job(*streams, root=root), partitions)
     return open_snapshot(spark, root)
 
 
-def _stage(spark: SparkSession, folder: str, staging: str, deliveries: int, table: str) -> int:
+def _stage(rows: DataFrame, path: str, deliveries: int) -> int:
     """Split a table into delivery folders in one pass, and count the files that makes."""
-    rows = read_table(spark, folder, table).select(*INPUT_TABLES[table])
+    spark = rows.sparkSession
     delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
-    path = f"{staging}/{table}"
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
     for number in range(deliveries):
         if not filesystem.exists(spark, f"{path}/delivery={number}"):

@@ -3,13 +3,14 @@
 In accounting a late row still counts, however late, so there are no watermarks and a key's state
 is never dropped. That state is a few sums per key, not the key's rows, and every aggregate is
 indifferent to the order of arrival. Each batch writes only the keys that it changed.
+
+Spark cannot split a skewed join inside a stateful stream. So the jobs that look up payout dates
+do that batch by batch, and keep their sums in the stored table instead of in streaming state.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,20 +30,24 @@ POSTINGS, DOCUMENTS, ORDERS = "postings", "documents", "orders"
 VERDICTS, ALERTS, WEEKLY_SALES = "verdicts", "alerts", "weekly_sales"
 
 _ORDER_PULLS = "order_pulls"
-_ALERT_COLUMNS = ("order_id", "deadline", "market_amount", "first_paid_on")
 
 Writers = list[DataStreamWriter]
 
 
 def settlement_postings(settlements: DataFrame, bank_orders: DataFrame, root: str) -> Writers:
     """Keep ``postings``: each order's sum per period and kind. An unlisted payout has no period."""
-    dated = lookup(settlements, listed_payouts(bank_orders), "bank_order_id")
-    sums = by_order(dated, "period", "kind").agg(
-        sum_money("amount").alias("amount"),
-        F.count("*").alias("transactions"),
-        F.max("landed_at").alias("last_landed_at"),
-    )
-    return [upsert_to_store(sums, root, POSTINGS, ["order_id", "period", "kind"])]
+
+    def post(draft: Draft, batch: DataFrame) -> None:
+        dated = lookup(batch, listed_payouts(bank_orders), "bank_order_id")
+        sums = by_order(dated, "period", "kind").agg(
+            sum_money("amount").alias("amount"),
+            F.count("*").alias("transactions"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+        merge = {"amount": "sum", "transactions": "sum", "last_landed_at": "max"}
+        draft.upsert(POSTINGS, sums, ["order_id", "period", "kind"], merge)
+
+    return [write_to_store(settlements, root, post)]
 
 
 def document_intake(erp_docs: DataFrame, root: str) -> Writers:
@@ -117,29 +122,41 @@ def overdue_orders(
 ) -> Writers:
     """Keep ``alerts`` for orders that left the order window before any accrual was paid.
 
-    Time is the latest order date seen. A batch looks again at the orders it changed and at those
-    whose deadline its time has just passed, raising or withdrawing their alerts.
+    Time is the latest order date seen. When it moves on, orders fall due that the batch does not
+    mention, so every batch draws the alerts afresh from the stored orders. That also withdraws
+    those that a late row disproves.
     """
     ordered = lines.select("order_id", "order_date", line_amount().alias("due"))
     accruals = settlements.where(is_kind(ACCRUAL) & (F.col("amount") > 0))
-    paid = listed_settlements(accruals, bank_orders).select("order_id", "paid_on")
-    # Lines without an order form a group too, since they also move time on.
-    orders = (
-        ordered.unionByName(paid, allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(
-            F.add_months(F.min("order_date"), ORDER_WINDOW_MONTHS).alias("deadline"),
-            sum_money("due").alias("market_amount"),
-            F.min("paid_on").alias("first_paid_on"),
-            F.max("order_date").alias("latest_date"),
+    both = ordered.unionByName(accruals.select("order_id", "bank_order_id"), allowMissingColumns=True)
+
+    def update_alerts(draft: Draft, batch: DataFrame) -> None:
+        paid = listed_settlements(batch, bank_orders).select("order_id", "paid_on")
+        # Lines without an order form a group too, since they also move time on.
+        sums = (
+            batch.where(F.isnull("bank_order_id"))
+            .unionByName(paid, allowMissingColumns=True)
+            .groupBy("order_id")
+            .agg(
+                F.add_months(F.min("order_date"), ORDER_WINDOW_MONTHS).alias("deadline"),
+                sum_money("due").alias("market_amount"),
+                F.min("paid_on").alias("first_paid_on"),
+                F.unix_date(F.max("order_date")).alias("clock"),
+            )
         )
-    )
-    return [write_to_store(orders, root, _update_alerts)]
-
+        merge = {"deadline": "min", "market_amount": "sum", "first_paid_on": "min", "clock": "max"}
+        added = draft.upsert(ORDERS, sums, ["order_id"], merge)
+        latest = F.greatest(F.max("clock"), F.lit(draft.notes.get("clock")))
+        clock = draft.notes["clock"] = added.agg(latest).first()[0]
+        overdue = (
+            draft.read(ORDERS)
+            .where("order_id IS NOT NULL AND market_amount > 0")
+            .where("first_paid_on IS NULL OR first_paid_on > deadline")
+            .where(F.unix_date("deadline") < clock)
+        )
+        draft.replace(ALERTS, overdue.drop("clock"))
 
-def open_alerts(snapshot: Snapshot) -> DataFrame:
-    """The alerts that no later row has disproved."""
-    return snapshot.read(ALERTS).where("NOT withdrawn").select(*_ALERT_COLUMNS)
+    return [write_to_store(both, root, update_alerts)]
 
 
 def weekly_sales(lines: DataFrame, root: str) -> Writers:
@@ -167,27 +184,3 @@ def posted_reports(snapshot: Snapshot) -> DataFrame:
     """Per payout and order, the accruals and returns of the payout's last readable report."""
     sums = by_order(intake.stored_settlements(snapshot), "bank_order_id", "file_no").agg(*kind_sums())
     return sums.select("bank_order_id", "order_id", "file_no", "accrued", "returned")
-
-
-def _update_alerts(draft: Draft, batch: DataFrame) -> None:
-    changed = draft.upsert(ORDERS, batch, ["order_id"])
-    # The clock is kept as ISO text, which sorts as the days do.
-    before = draft.notes.get("clock", date.min.isoformat())
-    latest = changed.agg(F.max("latest_date").cast("string")).first()[0]
-    clock = draft.notes["clock"] = max(before, latest or before)
-    overdue = _is_overdue(clock)
-
-    alerts = changed.where(overdue)
-    if ALERTS in draft.tables:
-        disproved = changed.where(~overdue).join(open_alerts(draft), "order_id", "left_semi")
-        alerts = alerts.unionByName(disproved)
-        if clock > before:
-            just_due = draft.read(ORDERS).where(overdue & (F.col("deadline") >= before))
-            alerts = alerts.unionByName(just_due.join(changed, "order_id", "left_anti"))
-    draft.upsert(ALERTS, alerts.select(*_ALERT_COLUMNS, (~overdue).alias("withdrawn")), ["order_id"])
-
-
-def _is_overdue(clock: str) -> Column:
-    unpaid_in_time = F.expr("first_paid_on IS NULL OR first_paid_on > deadline")
-    owed = F.expr("order_id IS NOT NULL AND deadline IS NOT NULL AND market_amount > 0")
-    return owed & unpaid_in_time & (F.col("deadline") < clock)

@@ -13,12 +13,19 @@ from settlebook.sources.snapshots import Draft, open_snapshot
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# State has a row for every order or document, so it is kept on disk and not on the heap, and a
+# batch saves only its changes. A session's own choice of these settings is respected.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int) -> DataFrame:
-    """The rows of the files that land anywhere under ``<inbox>/<table>``, as a stream.
 
-    ``files_per_batch`` bounds a batch, and with it what a hot key can bring to one task.
-    """
+def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int) -> DataFrame:
+    """The rows of the files that land anywhere under ``<inbox>/<table>``, as a stream."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
     return reader.options(**options).parquet(f"{inbox}/{table}")
@@ -62,7 +69,9 @@ def run_until_caught_up(
 
     ``state_partitions`` is fixed by the first call, and defaults to the shuffle partitions.
     """
-    settings = {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    if state_partitions:
+        settings[SHUFFLE_PARTITIONS] = str(state_partitions)
     with ExitStack() as running:
         queries = []
         # A stream copies the session's settings when it starts, and keeps them.

@@ -5,15 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Step = TypeVar("Step")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names.
@@ -47,3 +49,13 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def one_ahead(spark: SparkSession, steps: Iterator[Step]) -> Iterator[Step]:
+    """Yield the results of ``steps`` in order, with the next one already under way."""
+    advance = inheritable_thread_target(spark)(lambda: next(steps, None))
+    with ThreadPoolExecutor(1) as pool:
+        coming = pool.submit(advance)
+        while (result := coming.result()) is not None:
+            coming = pool.submit(advance)
+            yield result

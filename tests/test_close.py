@@ -120,6 +120,35 @@ def test_closing_again_changes_nothing_and_stored_rows_beat_amendments(spark, cl
     assert [tuples(table) for table in later] == [tuples(table) for table in earlier]
 
 
+def test_a_comment_written_in_the_report_survives_the_next_close(
+    spark, tmp_path, close_april, tables, store
+):
+    close_april(tables)
+    sheet = read_report(ledger.report_folder(open_snapshot(spark, store)))
+    sheet[2][-1] = 'refund confirmed, see "case 7"'
+    edited = tmp_path / "edited.csv"
+    edited.write_bytes(files.csv_text(sheet).encode("utf-8-sig"))
+
+    commented = queries.merge_ledger_comments(spark, str(tmp_path), store, report=str(edited))
+
+    assert tuples(commented) == [("D2", 102, sheet[2][-1])]
+    close_april(tables)
+    assert read_report(ledger.report_folder(open_snapshot(spark, store))) == sheet
+
+
+def test_a_preview_shows_what_the_close_then_does_and_publishes_nothing(spark, awkward_sample, store):
+    changes = tuples(queries.preview_close_changes(spark, awkward_sample, store))
+    migrated = open_snapshot(spark, store)
+    assert migrated.version == 1
+
+    before, after = (
+        {doc_no: state for doc_no, *state in tuples(judged, "doc_no market_amount total verdict")}
+        for judged in (ledger.judged_ledger(migrated), queries.close_month(spark, awkward_sample))
+    )
+    expected = [(doc, *state, *after[doc]) for doc, state in before.items() if state != after[doc]]
+    assert changes == expected != []
+
+
 def test_a_close_that_stops_half_way_publishes_nothing(spark, close_april, tables, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(close.MonthlyClose, "write_postings", fail)
@@ -190,6 +219,12 @@ def test_a_close_from_files_equals_the_close_from_tables(spark, tmp_path, tables
     ]
     assert len(read_report(ledger.report_folder(closed))) == 1 + len(april.LEDGER)
 
+    # May's folder brings only the late report, which joins the others of its period.
+    late = files.payout_archive(9004, [[105, 20]], file_no=8)
+    may = write_tables(tmp_path / "may", report_archives=[late], authors=tables["authors"])
+    result = queries.close_month_from_files(spark, may, store, date(2025, 5, 1))
+    assert totals(result) == {"D1": 1000, "D3": 310, "M3": 310, "D5": 200}
+
 
 def test_a_close_names_every_unusable_column_before_it_writes(spark, tmp_path, tables, store):
     folder = write_tables(tmp_path, **tables)

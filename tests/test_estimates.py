@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from settlebook.reports import estimates, queries
-from settlebook.sources.tables import read_tables
+from settlebook.sources.tables import read_table, read_tables
 from tests.support.tables import connect, read_rows, tuples, write_tables
 
 
@@ -46,11 +46,13 @@ def test_distinct_orders_are_within_five_percent(spark, folder):
     assert tuples(queries.approx_orders_per_period(spark, folder)) == expected
 
 
+@pytest.mark.usefixtures("like_a_cluster")
 def test_dominant_keys_miss_none_and_count_closely(spark, folder):
     rows = read_rows(folder, "settlements")
     keys = ("order_id", "bank_order_id")
     exact = Counter((key, row[key]) for row in rows for key in keys if row[key] is not None)
-    listed = queries.approx_dominant_keys(spark, folder).collect()
+    settlements = read_table(spark, folder, "settlements").repartition(5)
+    listed = estimates.approx_dominant_keys(settlements, share=0.001).collect()
 
     assert {key for key, count in exact.items() if count >= 0.001 * len(rows)} <= {
         (row.key_name, row.key_value) for row in listed

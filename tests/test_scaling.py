@@ -41,6 +41,12 @@ def test_a_lookup_splits_the_hot_key_where_a_plain_join_cannot(spark, configure,
     assert "skew=true" not in plan_of(plain)
 
 
+def test_a_lookup_matches_equal_keys_of_different_types(spark):
+    rows = spark.sql("SELECT 1 AS id, CAST(2.5 AS DECIMAL(18,2)) AS amount")
+    facts = spark.sql("SELECT 1L AS id, CAST(2.5 AS DECIMAL(38,2)) AS amount")
+    assert lookup(rows, facts, ["id", "amount"], "inner").count() == 1
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize(
     "name",

@@ -76,7 +76,7 @@ def test_alerts_are_raised_by_time_and_withdrawn_by_late_payments(spark, deliver
             order_lines=records("order_id order_date qty price", *lines),
             settlements=records("bank_order_id order_id amount", *payments),
         )
-        return tuples(jobs.open_alerts(snapshot), "order_id first_paid_on")
+        return tuples(snapshot.read(jobs.ALERTS), "order_id first_paid_on")
 
     november = [(order_id, date(2024, 11, 30), 1, 10) for order_id in (1, 2)]
     assert alerts([*november, (3, date(2025, 2, 28), 1, 10)]) == []
