@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int) -> DataFrame:
     """The rows of the files that land anywhere under ``<inbox>/<table>``, as a stream."""
@@ -75,7 +78,7 @@ def run_until_caught_up(
     with ExitStack() as running:
         queries = []
         # A stream copies the session's settings when it starts, and keeps them.
-        with _applied(spark, settings):
+        with _STARTING, _applied(spark, settings):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
                 running.callback(queries[-1].stop)

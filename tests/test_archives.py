@@ -56,7 +56,7 @@ def test_order_lines_come_back_from_archives(spark, tmp_path, awkward_sample):
 def test_order_fields_bind_by_header_and_bad_ones_are_reported(spark, tmp_path, store):
     header = ",".join(f'"{name}"' for name in ["NOTE", *reversed(ORDER_HEADER)])
     text = (
-        f"﻿{header}\r\n"
+        f"\ufeff{header}\r\n"
         '"two\r\nlines, ""quoted""",5.3.2025,9001.0,,10.50,2.0," a\nb ",7.0\n'
         "\r\n"
         "x,2025-03-05,9001.5,н/д,3,,,8\n"
@@ -113,7 +113,7 @@ def test_only_a_later_readable_delivery_replaces_a_payout(spark, tmp_path, store
 
 
 def test_members_are_unpacked_whole_and_broken_downloads_flagged(spark, tmp_path):
-    stored = zipped({ORDERS_CSV: "﻿я\r\n\n", "other.csv": "intact"}, zipfile.ZIP_STORED)
+    stored = zipped({ORDERS_CSV: "\ufeffя\r\n\n", "other.csv": "intact"}, zipfile.ZIP_STORED)
     archives = [
         order_archive([], file_bytes=stored),
         order_archive([], file_bytes=stored.replace(b"intact", b"broken")),
@@ -130,7 +130,7 @@ def test_members_are_unpacked_whole_and_broken_downloads_flagged(spark, tmp_path
 def test_layouts_ignore_column_order_but_not_spelling(spark, tmp_path):
     texts = [
         'ORDER_ID,TRANSACTION_SUM\n1,"2\n3"\n\n',
-        '﻿"TRANSACTION_SUM",ORDER_ID,ORDER_ID\r\n1,2,2\r\n3,4,4\r\n',
+        '\ufeff"TRANSACTION_SUM",ORDER_ID,ORDER_ID\r\n1,2,2\r\n3,4,4\r\n',
         "ORDER_ID,TRANSACTION_SUM",
         "order_id,TRANSACTION_SUM \n",
     ]
@@ -165,7 +165,7 @@ def test_unzipped_reports_keep_their_order_and_their_payout(spark, tmp_path):
     many = [[number, "a\nb", 1, 2, None, None, None] for number in range(2, 500)]
     contents = {
         f"orders/b/{ORDERS_CSV}": csv_text([ORDER_HEADER, *many]),
-        f"orders/a/{ORDERS_CSV}": "﻿" + csv_text([ORDER_HEADER, ["1.0", 'x"y', 1, "н/д", 3, 9, "soon"]]),
+        f"orders/a/{ORDERS_CSV}": "\ufeff" + csv_text([ORDER_HEADER, ["1.0", 'x"y', 1, "н/д", 3, 9, "soon"]]),
         f"payouts/bank_order_id=5001000024/{ACCRUALS_CSV}": csv_text([PAYOUT_HEADER, ["1.0", 5]]),
         f"payouts/bank_order_id=5001000024/{RETURNS_CSV}": csv_text([PAYOUT_HEADER[::-1], [-2, 1]]),
     }

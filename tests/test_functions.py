@@ -96,7 +96,7 @@ def test_labels_sort_by_year_month_and_kind_with_unreadable_ones_last(check):
     cases = {
         "2023 Май Начисления": (2023, 5, 1),
         "2023МАЙ Баллы и Возвраты": (2023, 5, 2),
-        "2024  январь Баллы (правка)": (2024, 1, 3),
+        "2024\xa0 январь Баллы (правка)": (2024, 1, 3),
         "2023 Мая Баллы": (2023, 13, 3),
         "2023 МайБаллы": (2023, 13, 3),
         "2023 Май итого": (2023, 5, 99),
