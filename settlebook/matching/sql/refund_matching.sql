@@ -1,6 +1,6 @@
 WITH named AS (
     SELECT order_id, bank_order_id, count(*) AS line_rows,
-           coalesce(sum(points), 0) - coalesce(sum(qty * price), 0) AS refund
+           coalesce(sum(points), 0) - coalesce(sum(qty * CAST(price AS DECIMAL(28,2))), 0) AS refund
     FROM order_lines GROUP BY ALL
 ), paid AS (
     SELECT order_id, bank_order_id, count(*) AS return_rows, sum(amount) AS net

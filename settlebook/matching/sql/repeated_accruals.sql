@@ -2,7 +2,7 @@ WITH accrued AS (
     SELECT order_id, amount, count(*) AS accrual_count, count(DISTINCT bank_order_id) AS payout_count
     FROM settlements WHERE kind = 'accrual' AND order_id IS NOT NULL AND amount > 0 GROUP BY ALL
 ), justified AS (
-    SELECT order_id, qty * price - coalesce(points, 0) AS amount, count(*) AS line_rows
+    SELECT order_id, qty * CAST(price AS DECIMAL(28,2)) - coalesce(points, 0) AS amount, count(*) AS line_rows
     FROM order_lines GROUP BY ALL
 )
 SELECT accrued.*, coalesce(line_rows, 0) AS line_count,

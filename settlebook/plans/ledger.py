@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.amounts import or_zero
@@ -26,10 +26,13 @@ from settlebook.operators.documents import (
 )
 from settlebook.operators.layout import BASE_COLUMNS, SUMMARY_COLUMNS, gather_cells
 from settlebook.operators.payouts import listed_payouts, referenced_settlements
+from settlebook.plans.intake import quarantine_files
 from settlebook.schemas import LEDGER_DOCUMENTS, LEDGER_POSTINGS, Schema
+from settlebook.sources import workbooks
+from settlebook.sources.landing import unreadable_files
 from settlebook.sources.snapshots import Draft, Snapshot, open_snapshot
 from settlebook.sources.wide_report import write_wide_report
-from settlebook.workspace import concurrently
+from settlebook.workspace import concurrently, materialize
 
 DOCUMENTS, POSTINGS, VERDICTS = "documents", "postings", "verdicts"
 
@@ -121,17 +124,17 @@ def write_sheet_postings(draft: Draft, sheet: DataFrame) -> None:
     replace_periods(draft, postings.unpivot_ledger(kept), columns)
 
 
-def migrate_sheet(spark: SparkSession, sheet: DataFrame, root: str) -> Snapshot:
+def migrate_sheet(sheet: DataFrame, root: str) -> Snapshot:
     """Start the ledger at ``root`` from the hand-kept sheet. An existing ledger is left alone.
 
     Cells that were counted as 0 for holding no number are listed in ``non_numeric_cells``.
     """
-    snapshot = open_snapshot(spark, root)
+    snapshot = open_snapshot(sheet.sparkSession, root)
     if DOCUMENTS in snapshot.tables:
         return snapshot
     draft = snapshot.draft()
     concurrently(
-        spark,
+        draft.spark,
         lambda: draft.replace(DOCUMENTS, dedupe_documents(sheet_rows(sheet), order="position")),
         lambda: write_sheet_postings(draft, sheet),
         lambda: draft.replace("non_numeric_cells", postings.non_numeric_cells(sheet)),
@@ -139,6 +142,36 @@ def migrate_sheet(spark: SparkSession, sheet: DataFrame, root: str) -> Snapshot:
     return draft.publish()
 
 
+def migrate_workbooks(books: DataFrame, root: str) -> Snapshot:
+    """Like ``migrate_sheet``, for a ledger that was kept in XLSX workbooks with Russian headers.
+
+    Columns of one period and kind add up. Money under a header that names no month cannot be
+    posted and is listed in ``unposted_cells``.
+    """
+    snapshot = open_snapshot(books.sparkSession, root)
+    if DOCUMENTS in snapshot.tables:
+        return snapshot
+    decoded = materialize(workbooks.decode_ledgers(books))
+    first_rows = materialize(workbooks.first_ledger_rows(decoded))
+    documents = workbooks.ledger_documents(first_rows).withColumnRenamed("row_no", "seq")
+    cells = workbooks.ledger_postings(first_rows)
+    posted = (
+        cells.where(F.isnotnull("period"))
+        .groupBy("doc_no", "period", "kind")
+        .agg(F.sum("amount").alias("amount"))
+        .where("amount <> 0")
+    )
+    draft = snapshot.draft()
+    concurrently(
+        draft.spark,
+        lambda: draft.replace(DOCUMENTS, _ledger_rows(documents, SHEET_BATCH, F.col("file_no"))),
+        lambda: replace_periods(draft, posted, workbooks.period_columns(decoded)),
+        lambda: draft.replace("unposted_cells", cells.where(F.isnull("period"))),
+        lambda: quarantine_files(draft, unreadable_files(decoded, "workbooks")),
+    )
+    return draft.publish()
+
+
 def append_documents(ledger: Snapshot, erp_docs: DataFrame) -> Snapshot:
     """Insert the exported documents whose numbers are new. Stored rows are not even rewritten."""
     draft = ledger.draft()

@@ -115,14 +115,21 @@ def export_wide_ledger(spark: SparkSession, folder: str, output: str | None = No
 def unpivot_ledger(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Start a ledger from the hand-kept sheet, and return the postings made of its cells."""
     sheet = read_table(spark, folder, "saved_ledger")
-    migrated = ledger.migrate_sheet(spark, sheet, output or work_folder(spark, "ledger"))
+    migrated = ledger.migrate_sheet(sheet, output or work_folder(spark, "ledger"))
     return ledger.stored_postings(migrated).withColumn("amount", F.col("amount").cast(MONEY))
 
 
+def migrate_ledger_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Start a ledger from hand-kept ledger workbooks, for closes to go on from, and judge it."""
+    root = output or work_folder(spark, "ledger")
+    migrated = ledger.migrate_workbooks(landed_workbooks(spark, folder), root)
+    return ledger.judged_ledger(migrated).select(*_STATUS_COLUMNS, "comment_text")
+
+
 def append_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Add newly exported documents to the ledger, sparing stored rows, and list all in order."""
     sheet, erp_docs = read_tables(spark, folder, "saved_ledger", "erp_docs")
-    migrated = ledger.migrate_sheet(spark, sheet, output or work_folder(spark, "ledger"))
+    migrated = ledger.migrate_sheet(sheet, output or work_folder(spark, "ledger"))
     documents = ledger.stored_documents(ledger.append_documents(migrated, erp_docs))
     shown = ("doc_ts", "report_month", "order_id", "erp_amount", "author", "comment_text")
     origin = F.when(F.col("position.batch_no") == ledger.SHEET_BATCH, "ledger").otherwise("export")
@@ -141,7 +148,7 @@ def replace_periods(
     sheet, settlements, bank_orders = read_tables(
         spark, folder, "saved_ledger", "settlements", "bank_orders"
     )
-    migrated = ledger.migrate_sheet(spark, sheet, output or work_folder(spark, "ledger"))
+    migrated = ledger.migrate_sheet(sheet, output or work_folder(spark, "ledger"))
     reposted, touched = ledger.repost_payouts(migrated, settlements, bank_orders, paid_from, paid_to)
     is_new = period_code("period", F.col("kind")).isin([column.code for column in touched])
     origin = F.when(is_new, "reposted").otherwise("kept")
@@ -179,7 +186,7 @@ def preview_close_changes(
     The close is only drafted, not published.
     """
     sheet = read_table_or_empty(spark, folder, "saved_ledger")
-    before = ledger.migrate_sheet(spark, sheet, output or work_folder(spark, "ledger"))
+    before = ledger.migrate_sheet(sheet, output or work_folder(spark, "ledger"))
     after = before.draft()
     close.prepare_close(spark, folder, month, run_date, sheet=sheet).fold_into(after)
     return ledger.ledger_changes(before, after)

@@ -1,5 +1,5 @@
 WITH pulled AS (
-    SELECT order_id, pulled_on, coalesce(sum(qty * price), 0) AS market_amount,
+    SELECT order_id, pulled_on, coalesce(sum(qty * CAST(price AS DECIMAL(28,2))), 0) AS market_amount,
            coalesce(sum(points), 0) AS points,
            first(status ORDER BY seq) FILTER (status IS NOT NULL) AS status
     FROM order_pulls WHERE order_id IS NOT NULL GROUP BY order_id, pulled_on

@@ -1 +1 @@
-"""Read-only reports for the people who review a close: gaps, receivables, payouts, documents."""
+"""Read-only reports for accountants: payment gaps, receivables, payouts and documents."""

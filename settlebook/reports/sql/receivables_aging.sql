@@ -1,5 +1,5 @@
 WITH ordered AS (
-    SELECT order_id, coalesce(sum(qty * price), 0) - coalesce(sum(points), 0) AS due,
+    SELECT order_id, coalesce(sum(qty * CAST(price AS DECIMAL(28,2))), 0) - coalesce(sum(points), 0) AS due,
            CAST(DATE '2025-12-31' - min(order_date) AS INTEGER) AS age,
            first(campaign_id ORDER BY seq) FILTER (campaign_id IS NOT NULL) AS campaign_id
     FROM order_lines WHERE order_id IS NOT NULL AND order_date <= DATE '2025-12-31' GROUP BY order_id

@@ -2,7 +2,7 @@ WITH monthly AS (
     SELECT campaign_id, period, sum(sold) AS sold, sum(spent) AS points, sum(accrued) AS accrued,
            sum(returned) AS returned
     FROM (SELECT order_id, CAST(date_trunc('month', order_date) AS DATE) AS period,
-                 qty * price AS sold, points AS spent
+                 qty * CAST(price AS DECIMAL(28,2)) AS sold, points AS spent
           FROM order_lines WHERE order_date IS NOT NULL
           UNION ALL BY NAME
           SELECT order_id, period, amount AS accrued FROM listed WHERE kind = 'accrual'

@@ -1,5 +1,5 @@
 SELECT order_id, max(pulled_on) AS last_pulled_on, count(DISTINCT pulled_on) AS pull_count,
-       coalesce(sum(qty * price) FILTER (is_latest), 0) AS market_amount,
+       coalesce(sum(qty * CAST(price AS DECIMAL(28,2))) FILTER (is_latest), 0) AS market_amount,
        coalesce(sum(points) FILTER (is_latest), 0) AS points,
        first(status ORDER BY pulled_on DESC, seq) FILTER (status IS NOT NULL) AS status,
        first(bank_order_id ORDER BY pulled_on DESC, seq) FILTER (bank_order_id IS NOT NULL)

@@ -14,7 +14,7 @@ AUTHORS = records(
 CAMPAIGNS = records("campaign_id in_scope", (1, True), (2, True), (3, False))
 
 _ODD_NUMBERS = ["", " ", "a-1", "A-1 ", "A-007", "A--3", "-5", 'A"-1', "A,\n-2", "#\r\n\\", "A-4\n"]
-_ODD_NUMBERS += ["A-" + "9" * 18, "A-" + "9" * 19, "0", "й-1", "и\u0306-1"]
+_ODD_NUMBERS += ["A-" + "9" * 18, "A-" + "9" * 19, "0", "\0,", "й-1", "и\u0306-1"]
 _BAD_DAYS = ["", "31.02.2025", "2025-03-01", "1.3.25", " 1.3.2025", "1.3.2025\n", "1.13.2025"]
 _BAD_TIMES = ["", " 24:00:00", " 9:60:00", " 9:00:60", "  9:00:00", " 9:00", " 9:00:00 "]
 _AMOUNTS = ["0", "0.50", "1.50", "2.50", "-2.50", "10", "20", "100", "100", "-100", "250000"]

@@ -120,6 +120,25 @@ def test_closing_again_changes_nothing_and_stored_rows_beat_amendments(spark, cl
     assert [tuples(table) for table in later] == [tuples(table) for table in earlier]
 
 
+def test_a_close_goes_on_from_a_ledger_kept_in_workbooks(spark, tmp_path, close_april, tables, store):
+    periods = ["2025 Март Начисления", "2025 март Начисления (правка)", "2025 Апрель Возвраты", "Баллы"]
+    book = files.workbook(
+        [
+            ["Номер", "Сумма из ЛК ЯМ", *periods, "Комментарий"],
+            ["S1", 40, 30, 10, -7, 3, "checked"],
+            ["S1", 99, 99],
+        ]
+    )
+    folder = write_tables(tmp_path, workbooks=[{"book_kind": "ledger", "file_bytes": book}] * 2)
+
+    migrated = queries.migrate_ledger_workbooks(spark, folder, store)
+
+    assert tuples(migrated) == [("S1", None, 40, None, 33, "underpaid", "checked")]
+    assert tuples(open_snapshot(spark, store).read("unposted_cells"), "label amount") == [("Баллы", 3)]
+    closed = tuples(close_april(tables), april.LEDGER_COLUMNS)
+    assert closed == [*april.LEDGER, ("S1", 40, None, 40, "ok")]
+
+
 def test_a_comment_written_in_the_report_survives_the_next_close(
     spark, tmp_path, close_april, tables, store
 ):
