@@ -1,7 +1,7 @@
 """The stored ledger: a ``documents`` table and a ``postings`` table, published together.
 
 Postings lie in one folder per period and kind, so reposting a month rewrites that month only.
-The snapshot's notes list the report's period ``columns`` and the ``batches`` of documents loaded.
+The snapshot's notes list the report's period ``columns``.
 """
 
 from __future__ import annotations
@@ -91,12 +91,10 @@ def export_rows(exports: DataFrame, batch_no: int) -> DataFrame:
     return _ledger_rows(type_documents(exports), batch_no, export_no)
 
 
-def batch_number(draft: Draft, label: str) -> int:
-    """The number of the batch of documents called ``label``; a new label gets the next one."""
-    batches = draft.notes.get("batches", [])
-    if label not in batches:
-        batches = draft.notes["batches"] = [*batches, label]
-    return SHEET_BATCH + 1 + batches.index(label)
+def new_batch(draft: Draft) -> int:
+    """Reserve a batch number that places new documents after all stored ones."""
+    draft.notes["last_batch"] = draft.notes.get("last_batch", SHEET_BATCH) + 1
+    return draft.notes["last_batch"]
 
 
 def unseen_documents(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
@@ -175,7 +173,7 @@ def migrate_workbooks(books: DataFrame, root: str) -> Snapshot:
 def append_documents(ledger: Snapshot, erp_docs: DataFrame) -> Snapshot:
     """Insert the exported documents whose numbers are new. Stored rows are not even rewritten."""
     draft = ledger.draft()
-    arrivals = export_rows(erp_docs, batch_number(draft, f"appended in snapshot {draft.version}"))
+    arrivals = export_rows(erp_docs, new_batch(draft))
     draft.append(DOCUMENTS, unseen_documents(arrivals, stored_documents(ledger)))
     return draft.publish()
 

@@ -90,7 +90,9 @@ def close_month_restart(
     root = work_folder(spark, "ledger")
     monthly = close.prepare_close(spark, folder, month, run_date)
     # The broken-off attempt leaves its documents on disk, but no snapshot that refers to them.
-    monthly.write_documents(open_snapshot(spark, root).draft())
+    broken_off = open_snapshot(spark, root).draft()
+    monthly.begin(broken_off)
+    monthly.write_documents(broken_off)
     for _attempt in ("restart", "repeat"):
         draft = open_snapshot(spark, root).draft()
         monthly.fold_into(draft)

@@ -114,23 +114,36 @@ def double_counted_orders(
 
 
 def document_number_gaps(erp_docs: DataFrame) -> DataFrame:
-    """The runs of numbers missing inside each series, a sign of an incomplete export."""
-    numbers = (
+    """The runs of numbers missing inside each series, a sign of an incomplete export.
+
+    Numbers are gathered as bits, 64 to a word, before anything is shuffled. Only the runs of
+    numbers present are then put in order, and the gaps lie between them.
+    """
+    words = (
         erp_docs.where(F.col("doc_no").rlike(_SERIES_AND_NUMBER))
         .select(
             F.regexp_extract("doc_no", _SERIES_AND_NUMBER, 1).alias("series"),
             F.substring_index("doc_no", "-", -1).try_cast("bigint").alias("number"),
         )
-        .distinct()
+        .groupBy("series", F.expr("number & -64").alias("lowest"))
+        .agg(F.expr("bit_or(1L << int(number & 63))").alias("bits"))
+    )
+
+    def numbers_in(bits: str) -> Column:
+        return F.expr(f"filter(sequence(lowest, lowest + 63), n -> getbit({bits}, int(n & 63)) = 1)")
+
+    runs = F.arrays_zip(
+        numbers_in("bits & ~(bits << 1)").alias("run_from"),
+        numbers_in("bits & ~(bits >>> 1)").alias("run_to"),
     )
     return (
-        with_previous(numbers, ["series"], "number", "previous")
-        .where("number - previous > 1")
+        with_previous(words.select("series", F.inline(runs)), ["series"], "run_to", "previous")
+        .where("run_from - previous > 1")
         .selectExpr(
             "series",
             "previous + 1 AS gap_from",
-            "number - 1 AS gap_to",
-            "number - previous - 1 AS missing_count",
+            "run_from - 1 AS gap_to",
+            "run_from - previous - 1 AS missing_count",
         )
     )
 

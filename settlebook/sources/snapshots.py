@@ -59,7 +59,7 @@ class Snapshot:
         if len(folders) == 1:
             return rows.drop(_WRITTEN_IN)
         if table["merge"]:
-            merged = (F.expr(f"{how}({name}) AS {name}") for name, how in table["merge"].items())
+            merged = (F.expr(f"{how}({value}) AS {value}") for value, how in table["merge"].items())
             return rows.groupBy(*table["key"]).agg(*merged)
         return first_per_key(rows, table["key"], -F.col(_WRITTEN_IN)).drop(_WRITTEN_IN)
 
@@ -114,6 +114,10 @@ class Draft(Snapshot):
         folders = [*kept, *(f"{folder}/{label}" for label in written)]
         self.tables[name] = {"schema": dict(rows.dtypes), "folders": folders}
 
+    def adopt(self, other: Snapshot, *names: str) -> None:
+        """Take over tables as another draft of the same store has written them."""
+        self.tables.update({name: other.tables[name] for name in names})
+
     def publish(self, **notes: Any) -> Snapshot:
         """Make everything written so far visible at once, with ``notes`` for the next run."""
         content = {"tables": dict(self.tables), "notes": {**self.notes, **notes}}

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from settlebook.session import build_session
+from tests.support import CLUSTER_LIKE
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -62,10 +63,4 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Keep small tables in many partitions and out of broadcasts, as large ones would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(CLUSTER_LIKE)

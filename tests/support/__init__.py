@@ -1 +1,7 @@
 """Builders of test inputs, and ways to compare results."""
+
+# Keeps small tables in many partitions and out of broadcasts, as large ones would be.
+CLUSTER_LIKE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
