@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from settlebook.functions.labels import period_code
 from settlebook.operators.columns import fill_missing
 from settlebook.operators.ordering import number_rows
-from settlebook.plans import close, intake, ledger, order_reports, reconciliation, validation
+from settlebook.plans import close, intake, ledger, order_reports, reconciliation, replay, validation
 from settlebook.schemas import MONEY
 from settlebook.sources.landing import landed_archives, landed_workbooks
 from settlebook.sources.snapshots import open_snapshot, publish_tables
@@ -102,7 +102,7 @@ def close_month_restart(
 
 def replay_monthly_closes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rebuild the ledger by closing every exported month in turn, carrying on if it was stopped."""
-    rebuilt = close.replay_monthly_closes(spark, folder, output or work_folder(spark, "ledger"))
+    rebuilt = replay.replay_monthly_closes(spark, folder, output or work_folder(spark, "ledger"))
     return ledger.judged_ledger(rebuilt).select(*_VERDICT_COLUMNS)
 
 
