@@ -12,6 +12,10 @@ from settlebook.operators.joins import lookup
 from settlebook.operators.orders import order_ids
 from settlebook.workspace import concurrently, materialize
 
+# Merging towards the lowest id finishes small and star-shaped tangles at once, but is slow on
+# long chains. So it is tried this often before the order becomes random.
+_STEPS_BY_ID = 2
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that ``links``, a table of pairs, joins to another.
@@ -108,7 +112,8 @@ def _cluster(*values: Column | str) -> Column:
 
 def _drawn(node: str, step: int) -> Column:
     """A node behind its hash, which orders the nodes at random but alike on every attempt."""
-    return F.struct(F.xxhash64(node, F.lit(step)).alias("hash"), F.col(node).alias("id"))
+    rank = F.col(node) if step < _STEPS_BY_ID else F.xxhash64(node, F.lit(step))
+    return F.struct(rank.alias("rank"), F.col(node).alias("id"))
 
 
 def _relabel(rows: DataFrame, name: str, merged: DataFrame) -> DataFrame:

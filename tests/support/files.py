@@ -23,6 +23,8 @@ RETURNS_CSV = "netting_report_returns_and_compensations.csv"
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
+# XML would fold the first of these and cannot hold the second, so spreadsheets escape them.
+_ESCAPES = {"\r": "&#13;", "\0": "_x0000_"}
 
 
 def zipped(members, compression=zipfile.ZIP_DEFLATED):
@@ -99,7 +101,7 @@ def workbook(rows, inline=False):
         cells = []
         for letter, value in zip("ABCDEFGHIJKLMNOPQRSTUVWXYZ", row):
             address = f"{letter}{row_no}"
-            text = f'<t xml:space="preserve">{escape(str(value), {chr(13): "&#13;"})}</t>'
+            text = f'<t xml:space="preserve">{escape(str(value), _ESCAPES)}</t>'
             if isinstance(value, str) and inline:
                 cells.append(f'<c r="{address}" t="inlineStr"><is>{text}</is></c>')
             elif isinstance(value, str):
