@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from settlebook.operators.documents import drop_unnumbered
 from settlebook.operators.joins import lookup
 from settlebook.operators.orders import order_ids
-from settlebook.workspace import concurrently, materialize
+from settlebook.workspace import concurrently, materialize, materialize_measured
 
 # Merging towards the lowest id finishes small and star-shaped tangles at once, but is slow on
 # long chains. So it is tried this often before the order becomes random.
@@ -111,7 +111,7 @@ def _cluster(*values: Column | str) -> Column:
 
 
 def _drawn(node: str, step: int) -> Column:
-    """A node behind its hash, which orders the nodes at random but alike on every attempt."""
+    """A node behind its rank in this step. A hash ranks at random, but alike on every attempt."""
     rank = F.col(node) if step < _STEPS_BY_ID else F.xxhash64(node, F.lit(step))
     return F.struct(rank.alias("rank"), F.col(node).alias("id"))
 
@@ -125,4 +125,4 @@ def _relabel(rows: DataFrame, name: str, merged: DataFrame) -> DataFrame:
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ends = edges.selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
-    return materialize(ends.where("low < high").distinct())
+    return materialize_measured(ends.where("low < high").distinct())

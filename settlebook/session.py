@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     # Joins on a dominant order or payout count on adaptive execution to split the large partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows of one key compress well, so by size their partition looks less skewed than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Spark drops an intermediate checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A close compiles more than the default hundred classes, and the next close needs them again.

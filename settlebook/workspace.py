@@ -44,6 +44,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a table whose real size Spark knows.
+
+    A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In a loop
+    of joins they soon have millions of digits, and planning grinds to a halt.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, "intermediate")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

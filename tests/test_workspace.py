@@ -1,10 +1,11 @@
 """Intermediate results go to the shared folder, and never to a cluster machine's own disk."""
 
+import re
 from unittest.mock import Mock
 
 import pytest
 
-from settlebook.workspace import concurrently, materialize, shared_folder, work_folder
+from settlebook.workspace import concurrently, materialize, materialize_measured, shared_folder, work_folder
 
 
 def session_like(master, setting):
@@ -41,6 +42,15 @@ def test_materialized_rows_no_longer_depend_on_their_source(spark, tmp_path):
     assert rows.first().value == "before"
 
 
+def test_a_loop_of_joins_keeps_a_realistic_size_estimate(spark, capsys):
+    rows = spark.range(10)
+    for _ in range(3):
+        rows = materialize_measured(rows.join(rows, "id").join(rows, "id"))
+    rows.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+    assert rows.count() == 10
+
+
 def test_concurrent_actions_return_in_order_and_pass_on_failures(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
