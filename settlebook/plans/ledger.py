@@ -67,7 +67,10 @@ def judged_ledger(snapshot: Snapshot) -> DataFrame:
 
 
 def write_verdicts(draft: Draft, authors: DataFrame) -> None:
-    """Write the outcome of a close: the ``verdicts`` table, and the same as the wide report."""
+    """Write the outcome of a close: the ``verdicts`` table, and the same as the wide report.
+
+    The table keeps the period amounts in ``cells``; ``layout.pivot_periods`` makes columns of them.
+    """
     documents, posted = scan_ledger(draft)
     judged = _judge(cancel_superseded(documents, authors), gather_cells(posted, "doc_no"))
     verdicts = draft.replace(VERDICTS, judged.select("position", *BASE_COLUMNS, "cells", *SUMMARY_COLUMNS))

@@ -59,7 +59,10 @@ class Snapshot:
         if len(folders) == 1:
             return rows.drop(_WRITTEN_IN)
         if table["merge"]:
-            merged = (F.expr(f"{how}({value}) AS {value}") for value, how in table["merge"].items())
+            merged = (
+                F.call_function(how, value).cast(table["schema"][value]).alias(value)
+                for value, how in table["merge"].items()
+            )
             return rows.groupBy(*table["key"]).agg(*merged)
         return first_per_key(rows, table["key"], -F.col(_WRITTEN_IN)).drop(_WRITTEN_IN)
 

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from settlebook.operators import ordering
+from settlebook.reports.documents import document_number_gaps
 from tests.support.tables import tuples
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -49,3 +50,14 @@ def test_a_large_count_is_repeated_by_several_tasks(spark):
         F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"), F.count_distinct("task") > 1
     )
     assert tuples(summary) == [("few", 1, 1, 1, False), ("many", 70_001, 70_001, 70_001, True)]
+
+
+def test_number_gaps_are_found_across_words_and_blocks(spark):
+    present = [*range(60, 130), 131, *range(192, 256), 257, *range(1000, 3000)]
+    numbers = spark.createDataFrame([(f"A-{number:05d}",) for number in present], "doc_no string")
+    assert tuples(document_number_gaps(numbers), "gap_from gap_to missing_count") == [
+        (130, 130, 1),
+        (132, 191, 60),
+        (256, 256, 1),
+        (258, 999, 742),
+    ]

@@ -63,3 +63,12 @@ def test_upserts_keep_the_latest_row_of_each_key_across_rewrites(spark, store, t
         expected.update(changes)
         assert set(tuples(snapshot.read("things"))) == set(expected.items())
         assert len(snapshot.folders("things")) <= 2
+
+
+def test_merging_upserts_count_every_row_once_across_rewrites(spark, store, table, monkeypatch):
+    monkeypatch.setattr(snapshots, "UPSERTS_BETWEEN_REWRITES", 2)
+    for value in (1, 10, 100, 1000):
+        draft = open_snapshot(spark, store).draft()
+        draft.upsert("things", table(("a", value), (None, 1)), ["key"], merge={"value": "sum"})
+        draft.publish()
+    assert tuples(open_snapshot(spark, store).read("things")) == [("a", 1111), (None, 4)]

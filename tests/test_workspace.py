@@ -5,7 +5,14 @@ from unittest.mock import Mock
 
 import pytest
 
-from settlebook.workspace import concurrently, materialize, materialize_measured, shared_folder, work_folder
+from settlebook.workspace import (
+    concurrently,
+    materialize,
+    materialize_measured,
+    one_ahead,
+    shared_folder,
+    work_folder,
+)
 
 
 def session_like(master, setting):
@@ -55,3 +62,10 @@ def test_concurrent_actions_return_in_order_and_pass_on_failures(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_a_failure_ahead_does_not_hold_back_earlier_results(spark):
+    steps = one_ahead(spark, (6 // divisor for divisor in (3, 2, 0)))
+    assert [next(steps), next(steps)] == [2, 3]
+    with pytest.raises(ZeroDivisionError):
+        next(steps)
