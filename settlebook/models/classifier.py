@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Mapping
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.workspace import concurrently, materialize
+from settlebook.workspace import materialize
 
 # How hard each weight is pulled to 0.
 _PRIOR_PRECISION = 20.0
-# A feature seen less often would get almost no weight, and would only slow the fit down.
-_LEAST_OCCURRENCES = 100
-# The model has at most this many weights, however many products and shops there are.
-_MODEL_SIZE = 2**13
+# A feature's weight is spread over this many hashed places, so that no single collision hides it.
+_PLACES_PER_FEATURE = 3
 # Finer digits depend on the order in which tasks finish.
-_PROBABILITY_DIGITS = 6
+_PROBABILITY_DIGITS = 4
 
 
 def size_class(value: Column | str) -> Column:
@@ -43,14 +42,23 @@ def steps(name: str) -> Column:
 
 
 def fit_and_score(
-    training: DataFrame, scored: DataFrame, label: str, inputs: Mapping[str, Callable[[str], Column]]
+    training: DataFrame,
+    scored: DataFrame,
+    label: str,
+    inputs: Mapping[str, Callable[[str], Column]],
+    width: int = 2**18,
+    max_iterations: int = 300,
 ) -> DataFrame:
     """``scored`` with the ``probability`` of the boolean ``label``, learnt from ``training``.
 
-    ``inputs`` says how each input column turns into features. With too little to learn from,
-    every row gets the smoothed base rate.
+    ``inputs`` says how each input column turns into features. Every feature, however rare, is
+    hashed into ``width`` weights; choose about ten times the number of features. If the training
+    rows lack one of the classes, every row gets the smoothed base rate. A fit that has not
+    converged after ``max_iterations`` is used with a warning.
     """
-    features = F.array_distinct(F.concat(*(encode(name) for name, encode in inputs.items())))
+    named = F.array_distinct(F.concat(*(encode(name) for name, encode in inputs.items())))
+    places = F.lit(list(range(_PLACES_PER_FEATURE)))
+    features = F.flatten(F.transform(named, lambda name: F.transform(places, lambda n: F.xxhash64(name, n))))
     # Equal examples are counted once and weighted, which is all that the iterations have to scan.
     examples = materialize(
         training.groupBy(*inputs, F.col(label).cast("int").alias("label"))
@@ -58,33 +66,21 @@ def fit_and_score(
         .sortWithinPartitions(*inputs, "label")
         .select("label", "weight", features.alias("features"))
     )
-    (total, positive), vocabulary = concurrently(
-        training.sparkSession,
-        examples.selectExpr("zeroifnull(sum(weight))", "zeroifnull(sum(weight * label))").first,
-        lambda: _common_features(examples),
-    )
-    if positive in (0, total) or not vocabulary:
+    total, positive = examples.selectExpr("zeroifnull(sum(weight))", "zeroifnull(sum(weight * label))").first()
+    if positive in (0, total):
         return scored.withColumn("probability", F.lit((positive + 1) / (total + 2)))
 
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "features", "vector")
+    vectors = HashingTF(numFeatures=width, inputCol="features", outputCol="vector")
     regression = LogisticRegression(
         featuresCol="vector",
         weightCol="weight",
-        regParam=_PRIOR_PRECISION / total,
+        regParam=_PLACES_PER_FEATURE * _PRIOR_PRECISION / total,
         standardization=False,
-        maxIter=15,
+        maxIter=max_iterations,
     )
     model = regression.fit(vectors.transform(examples))
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"The model of {label} has not converged in {max_iterations} iterations", stacklevel=2)
     predicted = model.transform(vectors.transform(scored.withColumn("features", features)))
     probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_DIGITS)
     return predicted.select(*scored.columns, probability.alias("probability"))
-
-
-def _common_features(examples: DataFrame) -> list[str]:
-    counts = (
-        examples.select(F.explode("features").alias("feature"), "weight")
-        .groupBy("feature")
-        .agg(F.sum("weight").alias("occurrences"))
-        .where(F.col("occurrences") >= _LEAST_OCCURRENCES)
-    )
-    return [row.feature for row in counts.orderBy(F.desc("occurrences"), "feature").take(_MODEL_SIZE)]
