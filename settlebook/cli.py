@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from settlebook.catalog import named_queries
 from settlebook.session import build_session
 
-_PARSERS = {date: date.fromisoformat, int: int, float: float}
+Queries = Mapping[str, Callable[..., DataFrame]]
+
+_PARSERS = {"date": date.fromisoformat, "int": int, "float": float}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Queries) -> argparse.ArgumentParser:
     """A sub-command per named query, with an option for each of its keyword parameters."""
     parser = argparse.ArgumentParser(
         prog="settlebook", description="Reconcile sales documents with marketplace payouts."
     )
     commands = parser.add_subparsers(required=True, metavar="query")
-    for name, query in named_queries().items():
+    for name, query in queries.items():
         purpose = inspect.getdoc(query)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(query=query)
@@ -28,16 +32,16 @@ def build_parser() -> argparse.ArgumentParser:
         for option in list(inspect.signature(query).parameters.values())[2:]:
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=_PARSERS.get(type(option.default), str),
+                type=_PARSERS.get(option.annotation.removesuffix(" | None"), str),
                 default=option.default,
                 help="default: %(default)s",
             )
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one query, and save its result or print the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, queries: Queries | None = None) -> None:
+    """Run one query, by default one of the catalog, and save its result or print the first rows."""
+    options = vars(build_parser(queries or named_queries()).parse_args(arguments))
     query, save = options.pop("query"), options.pop("save")
     result = query(build_session(), **options)
     if save:

@@ -76,6 +76,17 @@ WITH exported AS (
                          THEN TRY_CAST(cell AS DECIMAL(18,2)) END, 0) AS amount
     FROM sheet
     UNPIVOT INCLUDE NULLS (cell FOR cell_name IN (COLUMNS('^(accrual|return|points)_\d{4}_\d\d$')))
+), returned_sheet AS (
+    SELECT * FROM edited_ledger WHERE doc_no IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY doc_no ORDER BY seq) = 1
+), returned_cells AS (
+    SELECT doc_no, cell_name,
+           split_part(cell_name, '_', 1) AS kind,
+           CAST(strptime(right(cell_name, 7), '%Y_%m') AS DATE) AS period,
+           coalesce(CASE WHEN regexp_full_match(cell, ' *[+-]?\d+(\.\d+)? *')
+                         THEN TRY_CAST(cell AS DECIMAL(18,2)) END, 0) AS amount
+    FROM returned_sheet
+    UNPIVOT INCLUDE NULLS (cell FOR cell_name IN (COLUMNS('^(accrual|return|points)_\d{4}_\d\d$')))
 ), window_orders AS (
     -- Orders as the close of each month sees them, on the last day of the month after.
     SELECT closing_month, order_id,
@@ -85,7 +96,8 @@ WITH exported AS (
            first(bank_order_id ORDER BY seq) FILTER (bank_order_id IS NOT NULL) AS bank_order_id,
            first(bank_order_date ORDER BY seq) FILTER (bank_order_date IS NOT NULL) AS bank_order_date
     FROM (SELECT closing_month, last_day(closing_month + INTERVAL 1 MONTH) AS run_date
-          FROM (SELECT export_month AS closing_month FROM erp_docs UNION SELECT DATE '2025-01-01'))
+          FROM (SELECT export_month AS closing_month FROM erp_docs
+                UNION VALUES (DATE '2025-01-01'), (DATE '2025-02-01')))
     JOIN order_lines ON order_date BETWEEN run_date - INTERVAL 3 MONTH AND run_date
     JOIN campaigns USING (campaign_id)
     WHERE in_scope AND order_id IS NOT NULL

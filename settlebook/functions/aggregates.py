@@ -23,3 +23,10 @@ def first_non_null(name: str, order: str = "seq") -> Column:
 def last_non_null(name: str, order: str) -> Column:
     """The column's last non-null value by ``order``, under its own name."""
     return F.max_by(name, F.when(F.isnotnull(name), F.col(order))).alias(name)
+
+
+def digest(*names: str) -> Column:
+    """A 64-bit hash of the group's values in these columns, in whatever order its rows come."""
+    # A hash passes over nulls, so without the flags a value could move to the next column unseen.
+    row_hash = F.xxhash64(*names, *map(F.isnull, names))
+    return F.xxhash64(F.sum(row_hash.cast("decimal(20,0)")))

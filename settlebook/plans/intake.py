@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from settlebook.workspace import concurrently, materialize
 QUARANTINE = "quarantine"
 REGISTRY = "report_registry"
 
-_TRANSACTIONS, _DELIVERIES = "transactions", "deliveries"
-_DELIVERY_SCHEMA = {"bank_order_id": "bigint", "file_no": "bigint"}
+_TRANSACTIONS, _DELIVERIES, _CLAIMED_FILES = "transactions", "deliveries", "claimed_files"
+_DELIVERY_SCHEMA = {"bank_order_id": "bigint", "file_no": "bigint", "load_no": "int"}
+_FILE_SCHEMA = {"file_no": "bigint", "landed_at": "timestamp", "content_hash": "bigint"}
 
 
 def load_erp_documents(erp_docs: DataFrame, root: str) -> Snapshot:
@@ -83,39 +86,59 @@ def load_order_report(reports: DataFrame, root: str) -> Snapshot:
     )
 
 
-def load_payout_reports(reports: DataFrame, root: str) -> Snapshot:
+def load_payout_reports(reports: DataFrame, root: str, load_no: int = 0) -> Snapshot:
     """Add zipped payout reports to the store that ``stored_settlements`` reads."""
     draft = open_snapshot(reports.sparkSession, root).draft()
-    add_payout_reports(draft, reports)
+    add_payout_reports(draft, reports, load_no)
     return draft.publish()
 
 
-def add_payout_reports(draft: Draft, reports: DataFrame) -> None:
+def add_payout_reports(
+    draft: Draft, reports: DataFrame, load_no: int = 0, source: str = "report_archives"
+) -> None:
     """Store each payout's last readable delivery, unless the same or a later one is held.
 
+    Deliveries rank by ``load_no`` and then by ``file_no``, which may start again with each load.
     There are too many payouts for a folder each. Instead ``deliveries`` says which file speaks
     for a payout, so a redelivery replaces the earlier rows without rewriting anyone else's.
     """
     decoded = materialize(archives.decode_payout_reports(reports))
-    held = stored_deliveries(draft).withColumnRenamed("file_no", "held_file_no")
+    load, rank = F.lit(load_no), F.struct("load_no", "file_no")
+    held = stored_deliveries(draft).select("bank_order_id", rank.alias("held"))
     newer = (
         archives.payout_deliveries(decoded)
+        .withColumn("load_no", load)
         .join(held, "bank_order_id", "left")
-        .where("held_file_no IS NULL OR held_file_no < file_no")
-        .drop("held_file_no")
+        .where(F.isnull("held") | (F.col("held") < rank))
+        .drop("held")
     )
 
     def store_transactions() -> None:
         accepted = draft.upsert(_DELIVERIES, newer, ["bank_order_id"])
-        draft.append(_TRANSACTIONS, _delivered(archives.payout_transactions(decoded), accepted))
+        transactions = archives.payout_transactions(decoded).withColumn("load_no", load)
+        draft.append(_TRANSACTIONS, _delivered(transactions, accepted))
 
-    unreadable = unreadable_files(decoded, "report_archives")
-    concurrently(draft.spark, store_transactions, lambda: quarantine_files(draft, unreadable))
+    unreadable = unreadable_files(decoded, source)
+    concurrently(draft.spark, store_transactions, lambda: quarantine_files(draft, unreadable, load_no))
 
 
-def quarantine_files(draft: Draft, unreadable: DataFrame) -> None:
+def quarantine_files(draft: Draft, unreadable: DataFrame, load_no: int = 0) -> None:
     """Add ``unreadable_files`` to those set aside by earlier loads."""
-    draft.upsert(QUARANTINE, unreadable, ["source", "file_no"])
+    loaded = unreadable.withColumn("load_no", F.lit(load_no))
+    draft.upsert(QUARANTINE, loaded, ["source", "file_no", "load_no"])
+
+
+def unclaimed_files(snapshot: Snapshot, files: DataFrame, load_no: int) -> DataFrame:
+    """The landed ``files`` without those that another load has claimed. Nothing is unpacked."""
+    others = [load for load in snapshot.parts(_CLAIMED_FILES) if load != str(load_no)]
+    claimed = snapshot.read(_CLAIMED_FILES, _FILE_SCHEMA, parts=others)
+    return _identified(files).join(claimed, list(_FILE_SCHEMA), "left_anti").select(*files.columns)
+
+
+def claim_files(draft: Draft, load_no: int, *tables: DataFrame) -> None:
+    """Note the files of landing ``tables`` as those of a load."""
+    files = reduce(DataFrame.union, (_identified(table).select(*_FILE_SCHEMA) for table in tables))
+    draft.replace_parts(_CLAIMED_FILES, files, F.lit(load_no))
 
 
 def stored_deliveries(snapshot: Snapshot) -> DataFrame:
@@ -125,7 +148,7 @@ def stored_deliveries(snapshot: Snapshot) -> DataFrame:
 
 def stored_settlements(snapshot: Snapshot) -> DataFrame:
     """The transactions of each payout's last readable delivery."""
-    return _delivered(snapshot.read(_TRANSACTIONS), stored_deliveries(snapshot))
+    return _delivered(snapshot.read(_TRANSACTIONS), stored_deliveries(snapshot)).drop("load_no")
 
 
 def merge_report_ids(registry: DataFrame, reports: DataFrame) -> DataFrame:
@@ -165,6 +188,10 @@ def update_report_registry(
     return draft.publish()
 
 
+def _identified(files: DataFrame) -> DataFrame:
+    return files.withColumn("content_hash", F.xxhash64("file_bytes"))
+
+
 def _delivered(transactions: DataFrame, deliveries: DataFrame) -> DataFrame:
     kept = lookup(transactions, deliveries, list(_DELIVERY_SCHEMA), "left_semi")
     return kept.select(*transactions.columns)

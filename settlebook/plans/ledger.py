@@ -6,12 +6,13 @@ The snapshot's notes list the report's period ``columns``.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.functions.aggregates import digest
 from settlebook.functions.amounts import or_zero
 from settlebook.functions.dates import month_index
 from settlebook.functions.labels import SETTLEMENT_KINDS, PeriodColumn
@@ -24,6 +25,7 @@ from settlebook.operators.documents import (
     drop_unnumbered,
     type_documents,
 )
+from settlebook.operators.joins import lookup
 from settlebook.operators.layout import BASE_COLUMNS, SUMMARY_COLUMNS, gather_cells
 from settlebook.operators.payouts import listed_payouts, referenced_settlements
 from settlebook.plans.intake import quarantine_files
@@ -35,10 +37,13 @@ from settlebook.sources.wide_report import write_wide_report
 from settlebook.workspace import concurrently, materialize
 
 DOCUMENTS, POSTINGS, VERDICTS = "documents", "postings", "verdicts"
+UNMERGED_COMMENTS = "unmerged_comments"
 
 # The hand-kept sheet comes before every batch of exported documents.
 SHEET_BATCH = 0
 
+_SHEETS, _POSTED_PERIODS = "sheets", "posted_periods"
+
 
 def scan_ledger(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
     """A ledger's documents and postings, both empty before the first run."""
@@ -50,9 +55,21 @@ def stored_documents(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(DOCUMENTS, LEDGER_DOCUMENTS)
 
 
-def stored_postings(snapshot: Snapshot) -> DataFrame:
-    """A ledger's postings as stored."""
-    return snapshot.read(POSTINGS, LEDGER_POSTINGS)
+def stored_postings(snapshot: Snapshot, columns: Collection[PeriodColumn] | None = None) -> DataFrame:
+    """A ledger's postings as stored: all, or those of some periods and kinds."""
+    parts = None if columns is None else [column.name for column in columns]
+    return snapshot.read(POSTINGS, LEDGER_POSTINGS, parts)
+
+
+def posted_periods(snapshot: Snapshot) -> dict[date, int]:
+    """The periods that still hold just what a close posted, each with a digest of its payouts."""
+    noted = snapshot.notes.get(_POSTED_PERIODS, {})
+    return {date.fromisoformat(period): content for period, content in noted.items()}
+
+
+def note_posted_periods(draft: Draft, contents: Mapping[date, int]) -> None:
+    """Set the ``posted_periods``."""
+    draft.notes[_POSTED_PERIODS] = {str(period): content for period, content in sorted(contents.items())}
 
 
 def report_columns(snapshot: Snapshot) -> list[PeriodColumn]:
@@ -83,9 +100,9 @@ def report_folder(snapshot: Snapshot) -> str:
     return f"{snapshot.root}/{snapshot.notes['report']}"
 
 
-def sheet_rows(sheet: DataFrame) -> DataFrame:
+def sheet_rows(sheet: DataFrame, batch_no: int = SHEET_BATCH) -> DataFrame:
     """The numbered rows of the hand-kept sheet in the ledger's columns, repeats included."""
-    return _ledger_rows(sheet, SHEET_BATCH, F.lit(0))
+    return _ledger_rows(sheet, batch_no, F.lit(0))
 
 
 def export_rows(exports: DataFrame, batch_no: int) -> DataFrame:
@@ -108,38 +125,54 @@ def unseen_documents(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
 def replace_periods(draft: Draft, new: DataFrame, touched: Collection[PeriodColumn]) -> None:
     """Make ``new`` the only postings of the ``touched`` periods and kinds, for all documents.
 
-    ``touched`` is explicit so that a period recomputed to nothing is still cleared.
+    ``touched`` is explicit so that a period recomputed to nothing is still cleared. Rows of other
+    periods are added to those stored.
     """
-    column_name = F.concat_ws("_", "kind", F.date_format("period", "yyyy_MM"))
-    cleared = [column.name for column in touched]
-    # Rebalancing gives each folder few, evenly sized files, and still splits a dominant month.
-    by_folder = _cast_to(new, LEDGER_POSTINGS).hint("rebalance", "period", "kind")
-    draft.replace_parts(POSTINGS, by_folder, column_name, cleared)
-    draft.notes["columns"] = sorted({column.code for column in (*report_columns(draft), *touched)})
+    _write_postings(draft, new, touched, cleared=touched)
 
 
-def write_sheet_postings(draft: Draft, sheet: DataFrame) -> None:
-    """Take over the period cells of the first row of each number in the hand-kept sheet."""
+def add_sheet_postings(draft: Draft, sheet: DataFrame) -> None:
+    """Add the period cells of the first row of each number in a sheet to the postings."""
     columns = postings.select_period_columns(sheet.columns)
     kept = dedupe_documents(sheet, *(column.name for column in columns))
-    replace_periods(draft, postings.unpivot_ledger(kept), columns)
+    _write_postings(draft, postings.unpivot_ledger(kept), columns)
+
+
+def sheet_digest(sheet: DataFrame) -> int:
+    """A hash of a sheet's content, by which a ledger knows a sheet that it has taken in."""
+    quoted = ("`" + name.replace("`", "``") + "`" for name in sorted(sheet.columns))
+    return sheet.agg(digest(*quoted)).first()[0]
+
+
+def take_in_sheet(draft: Draft, sheet: DataFrame) -> bool:
+    """Add the hand-kept sheet's documents that the ledger lacks, with the money in their cells.
+
+    Returns whether the sheet is new. One taken in before adds nothing, not even documents that
+    have since been deleted.
+    """
+    taken_in, content = draft.notes.get(_SHEETS, []), sheet_digest(sheet)
+    if content in taken_in:
+        return False
+    unseen = lookup(sheet, stored_documents(draft).select("doc_no"), "doc_no", "left_anti")
+    concurrently(
+        draft.spark,
+        lambda: draft.append(DOCUMENTS, dedupe_documents(sheet_rows(unseen), order="position")),
+        lambda: add_sheet_postings(draft, unseen),
+    )
+    draft.notes[_SHEETS] = [*taken_in, content]
+    return True
 
 
 def migrate_sheet(sheet: DataFrame, root: str) -> Snapshot:
-    """Start the ledger at ``root`` from the hand-kept sheet. An existing ledger is left alone.
+    """Start the ledger at ``root`` from the hand-kept sheet, or merge the sheet into it.
 
     Cells that were counted as 0 for holding no number are listed in ``non_numeric_cells``.
     """
     snapshot = open_snapshot(sheet.sparkSession, root)
-    if DOCUMENTS in snapshot.tables:
-        return snapshot
     draft = snapshot.draft()
-    concurrently(
-        draft.spark,
-        lambda: draft.replace(DOCUMENTS, dedupe_documents(sheet_rows(sheet), order="position")),
-        lambda: write_sheet_postings(draft, sheet),
-        lambda: draft.replace("non_numeric_cells", postings.non_numeric_cells(sheet)),
-    )
+    if not take_in_sheet(draft, sheet):
+        return snapshot
+    draft.replace("non_numeric_cells", postings.non_numeric_cells(sheet))
     return draft.publish()
 
 
@@ -149,25 +182,24 @@ def migrate_workbooks(books: DataFrame, root: str) -> Snapshot:
     Columns of one period and kind add up. Money under a header that names no month cannot be
     posted and is listed in ``unposted_cells``.
     """
-    snapshot = open_snapshot(books.sparkSession, root)
-    if DOCUMENTS in snapshot.tables:
-        return snapshot
+    draft = open_snapshot(books.sparkSession, root).draft()
     decoded = materialize(workbooks.decode_ledgers(books))
     first_rows = materialize(workbooks.first_ledger_rows(decoded))
-    documents = workbooks.ledger_documents(first_rows).withColumnRenamed("row_no", "seq")
-    cells = workbooks.ledger_postings(first_rows)
+    unseen = first_rows.join(stored_documents(draft), "doc_no", "left_anti")
+    documents = workbooks.ledger_documents(unseen).withColumnRenamed("row_no", "seq")
     posted = (
-        cells.where(F.isnotnull("period"))
+        workbooks.ledger_postings(unseen)
+        .where(F.isnotnull("period"))
         .groupBy("doc_no", "period", "kind")
         .agg(F.sum("amount").alias("amount"))
         .where("amount <> 0")
     )
-    draft = snapshot.draft()
+    unposted = workbooks.ledger_postings(first_rows).where(F.isnull("period"))
     concurrently(
         draft.spark,
-        lambda: draft.replace(DOCUMENTS, _ledger_rows(documents, SHEET_BATCH, F.col("file_no"))),
-        lambda: replace_periods(draft, posted, workbooks.period_columns(decoded)),
-        lambda: draft.replace("unposted_cells", cells.where(F.isnull("period"))),
+        lambda: draft.append(DOCUMENTS, _ledger_rows(documents, SHEET_BATCH, F.col("file_no"))),
+        lambda: _write_postings(draft, posted, workbooks.period_columns(decoded)),
+        lambda: draft.replace("unposted_cells", unposted),
         lambda: quarantine_files(draft, unreadable_files(decoded, "workbooks")),
     )
     return draft.publish()
@@ -197,14 +229,27 @@ def repost_payouts(
 def merge_comments(ledger: Snapshot, sheet: DataFrame) -> Snapshot:
     """Copy the comments that people wrote in a sheet onto the ledger's documents.
 
-    A number's first comment by ``seq`` counts. A document without one keeps what it has.
+    A number's first comment by ``seq`` counts. A document without one keeps what it has. Every
+    comment that is not merged is listed in ``unmerged_comments``, with the reason.
     """
-    written = sheet.where("comment_text <> ''").withColumnRenamed("comment_text", "written")
-    comments = dedupe_documents(written, "written")
-    documents = stored_documents(ledger).join(comments, "doc_no", "left")
-    commented = documents.withColumn("comment_text", F.coalesce("written", "comment_text"))
+    written = ensure_columns(sheet, {"comment_text": "string"}).where("comment_text <> ''")
+    firsts = dedupe_documents(written, "comment_text").selectExpr("doc_no", "comment_text AS merged")
+    documents = stored_documents(ledger)
+    commented = documents.join(firsts, "doc_no", "left").withColumn(
+        "comment_text", F.coalesce("merged", "comment_text")
+    )
+    reason = F.when(F.isnull("merged"), "no_document").otherwise("earlier_comment_counts")
+    unmerged = (
+        lookup(written, firsts.join(documents, "doc_no", "left_semi"), "doc_no")
+        .where("comment_text IS DISTINCT FROM merged")
+        .select("seq", "doc_no", "comment_text", reason.alias("reason"))
+    )
     draft = ledger.draft()
-    draft.replace(DOCUMENTS, commented.select(*LEDGER_DOCUMENTS))
+    concurrently(
+        draft.spark,
+        lambda: draft.replace(DOCUMENTS, commented.select(*LEDGER_DOCUMENTS)),
+        lambda: draft.replace(UNMERGED_COMMENTS, unmerged),
+    )
     return draft.publish()
 
 
@@ -220,6 +265,19 @@ def ledger_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
+def _write_postings(
+    draft: Draft, new: DataFrame, columns: Collection[PeriodColumn], cleared: Collection[PeriodColumn] = ()
+) -> None:
+    column_name = F.concat_ws("_", "kind", F.date_format("period", "yyyy_MM"))
+    # Rebalancing gives each folder few, evenly sized files, and still splits a dominant month.
+    by_folder = _cast_to(new, LEDGER_POSTINGS).hint("rebalance", "period", "kind")
+    draft.append_parts(POSTINGS, by_folder, column_name, [column.name for column in cleared])
+    draft.notes["columns"] = sorted({column.code for column in (*report_columns(draft), *columns)})
+    written = {column.period for column in columns if column.kind in SETTLEMENT_KINDS}
+    intact = {period: content for period, content in posted_periods(draft).items() if period not in written}
+    note_posted_periods(draft, intact)
+
+
 def _judge(documents: DataFrame, totals: DataFrame) -> DataFrame:
     totalled = documents.join(totals, "doc_no", "left").withColumn("total", or_zero("total"))
     return totalled.withColumn("verdict", classify_payment())

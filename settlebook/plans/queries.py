@@ -10,14 +10,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.functions.dates import shift_months
 from settlebook.functions.labels import period_code
 from settlebook.operators.columns import fill_missing
 from settlebook.operators.ordering import number_rows
-from settlebook.plans import close, intake, ledger, order_reports, reconciliation, replay, validation
+from settlebook.plans import (
+    close,
+    corrections,
+    intake,
+    ledger,
+    order_reports,
+    reconciliation,
+    replay,
+    validation,
+)
 from settlebook.schemas import MONEY
 from settlebook.sources.landing import landed_archives, landed_workbooks
-from settlebook.sources.snapshots import open_snapshot, publish_tables
-from settlebook.sources.tables import read_table, read_table_or_empty, read_tables
+from settlebook.sources.snapshots import Snapshot, open_snapshot, publish_tables
+from settlebook.sources.tables import has_table, read_table, read_table_or_empty, read_tables
 from settlebook.sources.wide_report import read_report_cells, read_report_comments
 from settlebook.workspace import work_folder
 
@@ -52,9 +62,12 @@ def close_month(
     folder: str,
     output: str | None = None,
     month: date = date(2025, 1, 1),
-    run_date: date = date(2025, 2, 28),
+    run_date: date | None = None,
 ) -> DataFrame:
-    """Fold a month's documents, recent orders and their payouts into the ledger, and report it."""
+    """Fold a month's documents, recent orders and their payouts into the ledger, and report it.
+
+    The run date is the last day of the following month unless another is given.
+    """
     closed = close.close_month(spark, folder, output or work_folder(spark, "ledger"), month, run_date)
     return closed.read(ledger.VERDICTS).select(*_STATUS_COLUMNS, "comment_text")
 
@@ -64,7 +77,7 @@ def close_month_original_rules(
     folder: str,
     output: str | None = None,
     month: date = date(2025, 1, 1),
-    run_date: date = date(2025, 2, 28),
+    run_date: date | None = None,
 ) -> DataFrame:
     """Close a month as hand-kept sheets were, one payout per period, to compare with those sheets."""
     root = output or work_folder(spark, "ledger")
@@ -73,25 +86,43 @@ def close_month_original_rules(
 
 
 def close_month_from_files(
-    spark: SparkSession, folder: str, output: str | None = None, month: date = date(2026, 1, 1)
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    month: date = date(2026, 1, 1),
+    prefix: str = "",
 ) -> DataFrame:
-    """Close a month straight from its ERP workbooks and the marketplace's zipped reports."""
-    closed = close.close_month_from_files(spark, folder, output or work_folder(spark, "ledger"), month)
+    """Close a month straight from its ERP workbooks and the marketplace's zipped reports.
+
+    ``prefix`` stands before the names of both landing tables, such as ``2026-02/``.
+    """
+    root = output or work_folder(spark, "ledger")
+    closed = close.close_month_from_files(spark, folder, root, month, prefix=prefix)
     return closed.read(ledger.VERDICTS).select(*_STATUS_COLUMNS)
 
 
-def close_month_restart(
-    spark: SparkSession,
-    folder: str,
-    month: date = date(2025, 4, 1),
-    run_date: date = date(2025, 6, 30),
+def close_next_month_from_files(
+    spark: SparkSession, folder: str, output: str | None = None, month: date = date(2026, 2, 1)
 ) -> DataFrame:
-    """Rehearse recovery on a new ledger: break off a close, finish it, repeat it, show the postings."""
-    root = work_folder(spark, "ledger")
-    monthly = close.prepare_close(spark, folder, month, run_date)
+    """Close a further month on the stored ledger, from the files of the ``next_`` tables.
+
+    If the month before is still open, it is first closed from its own files.
+    """
+    root, before = output or work_folder(spark, "ledger"), shift_months(month.replace(day=1), -1)
+    if not close.is_closed(open_snapshot(spark, root), before):
+        close.close_month_from_files(spark, folder, root, before)
+    return close_month_from_files(spark, folder, root, month, prefix="next_")
+
+
+def close_month_restart(spark: SparkSession, folder: str, month: date = date(2025, 4, 1)) -> DataFrame:
+    """Rehearse recovery on a new ledger: break off a close, finish it, repeat it, show the postings.
+
+    The close runs a month later than usual.
+    """
+    root, run_date = work_folder(spark, "ledger"), close.usual_run_date(shift_months(month, 1))
     # The broken-off attempt leaves its documents on disk, but no snapshot that refers to them.
     broken_off = open_snapshot(spark, root).draft()
-    monthly.begin(broken_off)
+    monthly = close.prepare_close(broken_off, folder, month, run_date)
     monthly.write_documents(broken_off)
     for _attempt in ("restart", "repeat"):
         draft = open_snapshot(spark, root).draft()
@@ -100,6 +131,40 @@ def close_month_restart(
     return ledger.stored_postings(open_snapshot(spark, root))
 
 
+def audit_ledger_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """List all that was changed by hand in a returned sheet, and its effect on totals and verdicts."""
+    return corrections.audit_edits(*read_tables(spark, folder, "saved_ledger", "edited_ledger"))
+
+
+def apply_hand_corrections(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Take the edits of a returned sheet into the ledger, and list every correction made so far."""
+    issued, returned = read_tables(spark, folder, "saved_ledger", "edited_ledger")
+    stored = ledger.migrate_sheet(issued, output or work_folder(spark, "ledger"))
+    return corrections.apply_corrections(stored, issued, returned).read(corrections.CORRECTIONS)
+
+
+def close_with_hand_corrections(
+    spark: SparkSession, folder: str, output: str | None = None, month: date = date(2025, 2, 1)
+) -> DataFrame:
+    """Close a month after taking in the corrections that came back since the close before it.
+
+    If the month before is still open, it is closed first, without the corrections.
+    """
+    issued, returned = read_tables(spark, folder, "saved_ledger", "edited_ledger")
+
+    def closed(snapshot: Snapshot, closing: date) -> Snapshot:
+        draft = snapshot.draft()
+        close.prepare_close(draft, folder, closing, sheet=issued).fold_into(draft)
+        return draft.publish()
+
+    stored = open_snapshot(spark, output or work_folder(spark, "ledger"))
+    before = shift_months(month.replace(day=1), -1)
+    if not close.is_closed(stored, before):
+        stored = closed(stored, before)
+    corrected = corrections.apply_corrections(stored, issued, returned)
+    return ledger.judged_ledger(closed(corrected, month)).select(*_VERDICT_COLUMNS)
+
+
 def replay_monthly_closes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rebuild the ledger by closing every exported month in turn, carrying on if it was stopped."""
     rebuilt = replay.replay_monthly_closes(spark, folder, output or work_folder(spark, "ledger"))
@@ -162,16 +227,18 @@ def merge_ledger_comments(
 ) -> DataFrame:
     """Carry hand-written comments into the ledger, and list its commented documents.
 
-    They come from the edited wide ``report``, or else from the hand-kept sheet. A ledger that
-    does not exist yet is first started from the exports.
+    They come from the edited wide ``report``, or else from the returned sheet, ``edited_ledger``,
+    or the hand-kept one. A ledger that does not exist yet is first started from the hand-kept
+    sheet. Comments that cannot be merged are published as ``unmerged_comments``.
     """
     stored = open_snapshot(spark, output or work_folder(spark, "ledger"))
     if ledger.DOCUMENTS not in stored.tables:
-        stored = ledger.append_documents(stored, read_table(spark, folder, "erp_docs"))
+        stored = ledger.migrate_sheet(read_table(spark, folder, "saved_ledger"), stored.root)
     if report:
         sheet = read_report_comments(spark, report)
     else:
-        sheet = read_table(spark, folder, "saved_ledger")
+        has_returned = has_table(spark, folder, "edited_ledger")
+        sheet = read_table(spark, folder, "edited_ledger" if has_returned else "saved_ledger")
     documents = ledger.stored_documents(ledger.merge_comments(stored, sheet))
     return documents.where(F.isnotnull("comment_text")).select("doc_no", "order_id", "comment_text")
 
@@ -181,16 +248,18 @@ def preview_close_changes(
     folder: str,
     output: str | None = None,
     month: date = date(2025, 1, 1),
-    run_date: date = date(2025, 2, 28),
+    run_date: date | None = None,
 ) -> DataFrame:
     """Show how a close would change the worth, total and verdict of documents already reported.
 
     The close is only drafted, not published.
     """
-    sheet = read_table_or_empty(spark, folder, "saved_ledger")
-    before = ledger.migrate_sheet(sheet, output or work_folder(spark, "ledger"))
+    before = open_snapshot(spark, output or work_folder(spark, "ledger")).draft()
+    sheet = close.saved_sheet(spark, folder)
+    if sheet is not None:
+        ledger.take_in_sheet(before, sheet)
     after = before.draft()
-    close.prepare_close(spark, folder, month, run_date, sheet=sheet).fold_into(after)
+    close.prepare_close(after, folder, month, run_date, sheet=sheet).fold_into(after)
     return ledger.ledger_changes(before, after)
 
 
@@ -246,10 +315,16 @@ def scan_order_lines(spark: SparkSession, folder: str, output: str | None = None
     return intake.load_order_report(landed_archives(spark, folder), root).read("order_lines")
 
 
-def scan_settlements(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load the zipped payout reports, of which each payout's last readable delivery counts."""
+def scan_settlements(
+    spark: SparkSession, folder: str, output: str | None = None, load_no: int = 0
+) -> DataFrame:
+    """Load the zipped payout reports, of which each payout's last readable delivery counts.
+
+    Give a higher ``load_no`` to a later table whose file numbers start again.
+    """
     root = output or work_folder(spark, "settlements")
-    return intake.stored_settlements(intake.load_payout_reports(landed_archives(spark, folder), root))
+    loaded = intake.load_payout_reports(landed_archives(spark, folder), root, load_no)
+    return intake.stored_settlements(loaded)
 
 
 def validate_inputs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

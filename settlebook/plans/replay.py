@@ -2,49 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import closing
+from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.functions.dates import month_end, shift_months
-from settlebook.operators.orders import filter_order_window
-from settlebook.plans import ledger
-from settlebook.plans.close import CLOSE_TABLES, PAYOUTS, CloseRules, MonthlyClose, is_closed
+from settlebook.operators.orders import filter_order_window, order_summary
+from settlebook.plans import ledger, posting
+from settlebook.plans.close import (
+    CLOSE_TABLES,
+    CloseRules,
+    MonthlyClose,
+    begin_close,
+    is_closed,
+    usual_run_date,
+)
 from settlebook.sources.snapshots import Draft, Snapshot, open_snapshot
 from settlebook.sources.tables import read_tables
-from settlebook.workspace import concurrently, materialize, one_ahead
+from settlebook.workspace import materialize_measured, one_ahead
 
-# A rebuild has every report that will ever land, and goes by the stored documents alone.
-REPLAY_RULES = CloseRules(wait_for_reports=False, repeats_name_payouts=False)
+# A rebuild shows each month as its own documents and order report left it.
+REPLAY_RULES = CloseRules(payouts_stay_counted=False)
+
+Steps = Iterator[tuple[MonthlyClose, Draft]]
 
 
 def replay_monthly_closes(spark: SparkSession, input_folder: str, output_folder: str) -> Snapshot:
     """Close every exported month in turn, each as of the last day of the month after it.
 
-    Months already closed are skipped, so a replay that was stopped carries on where it was.
+    The raw settlements are read once, for all closes. Months already closed are skipped, so a
+    replay that was stopped carries on where it was.
     """
     erp_docs, lines, settlements, campaigns = read_tables(spark, input_folder, *CLOSE_TABLES)
-    months, reported = concurrently(
-        spark,
-        lambda: erp_docs.select("export_month").distinct().collect(),
-        lambda: materialize(settlements.select("bank_order_id").distinct()),
-    )
     snapshot = open_snapshot(spark, output_folder)
-    closes = []
-    for (month,) in sorted(months):
-        if not is_closed(snapshot, month):
-            run_date = month_end(shift_months(month, 1))
-            exports = erp_docs.where(F.col("export_month") == month)
-            window = filter_order_window(lines, campaigns, run_date)
-            closes.append(
-                MonthlyClose(month, run_date, exports, window, settlements, reported, rules=REPLAY_RULES)
-            )
-    return close_in_turn(snapshot, closes)
-
-
-def close_in_turn(snapshot: Snapshot, closes: Sequence[MonthlyClose]) -> Snapshot:
+    exported = sorted(month for (month,) in erp_docs.select("export_month").distinct().collect())
+    months = [month for month in exported if not is_closed(snapshot, month)]
+    if not months:
+        return snapshot
+    sums = materialize_measured(posting.sum_transactions(settlements).sortWithinPartitions("bank_order_id"))
+    reports = materialize_measured(posting.report_digests(sums))
+
+    def prepare(month: date) -> MonthlyClose:
+        run_date = usual_run_date(month)
+        exports = erp_docs.where(F.col("export_month") == month)
+        orders = materialize_measured(order_summary(filter_order_window(lines, campaigns, run_date)))
+        return MonthlyClose(month, run_date, exports, orders, sums, reports, rules=REPLAY_RULES)
+
+    return _close_in_turn(snapshot, one_ahead(spark, map(prepare, months)))
+
+
+def _close_in_turn(snapshot: Snapshot, closes: Iterator[MonthlyClose]) -> Snapshot:
     """Publish a snapshot for each of ``closes``, each on the state that the one before leaves.
 
     Documents and payouts do not depend on postings. So later months' documents are written, into
@@ -52,25 +61,23 @@ def close_in_turn(snapshot: Snapshot, closes: Sequence[MonthlyClose]) -> Snapsho
     """
     spark = snapshot.spark
 
-    def with_documents(state: Snapshot) -> Iterator[Draft]:
+    def with_documents(state: Snapshot) -> Steps:
         for close in closes:
             state = state.draft()
-            close.begin(state)
             close.write_documents(state)
-            yield state
+            yield close, state
 
-    def with_payouts(drafts: Iterator[Draft]) -> Iterator[Draft]:
-        for close, state in zip(closes, drafts):
+    def with_payouts(steps: Steps) -> Steps:
+        for close, state in steps:
             close.write_payouts(state)
-            yield state
+            yield close, state
 
     prepared = one_ahead(spark, with_payouts(one_ahead(spark, with_documents(snapshot))))
     with closing(prepared):
-        for close, state in zip(closes, prepared):
+        for close, state in prepared:
             draft = snapshot.draft()
-            close.begin(draft)
-            draft.adopt(state, ledger.DOCUMENTS, PAYOUTS)
-            close.take_over_sheet(draft)
+            begin_close(draft, close.month)
+            draft.adopt(state, ledger.DOCUMENTS, posting.PAYOUTS)
             close.write_postings(draft)
             snapshot = draft.publish()
     return snapshot

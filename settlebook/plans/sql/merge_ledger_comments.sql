@@ -1,6 +1,7 @@
 WITH comments AS (
     SELECT doc_no, first(comment_text ORDER BY seq) AS written
-    FROM saved_ledger WHERE comment_text <> '' GROUP BY doc_no
+    FROM edited_ledger WHERE comment_text <> '' GROUP BY doc_no
 )
-SELECT doc_no, order_id, written AS comment_text FROM erp_docs JOIN comments USING (doc_no)
-QUALIFY row_number() OVER (PARTITION BY doc_no ORDER BY export_month, seq) = 1
+SELECT doc_no, order_id, coalesce(written, sheet.comment_text) AS comment_text
+FROM sheet LEFT JOIN comments USING (doc_no)
+WHERE coalesce(written, sheet.comment_text) IS NOT NULL

@@ -12,9 +12,15 @@ WITH first_rows AS (
     JOIN (SELECT DISTINCT export_month AS closed FROM erp_docs) ON closed >= export_month
     LEFT JOIN window_orders AS o ON o.order_id = d.order_id AND closing_month = closed
     WINDOW so_far AS (PARTITION BY doc_no ORDER BY closed)
+), mentions AS (
+    SELECT closed, export_month, seq, bank_order_id, bank_order_date FROM states
+    UNION ALL
+    SELECT export_month, export_month, seq, bank_order_id, bank_order_date
+    FROM exported JOIN window_orders AS o ON o.order_id = exported.order_id AND closing_month = export_month
+    WHERE doc_no IS NOT NULL
 ), counted AS (
     SELECT closed, bank_order_id, period
-    FROM (SELECT * FROM states WHERE bank_order_id IS NOT NULL
+    FROM (SELECT * FROM mentions WHERE bank_order_id IN (SELECT bank_order_id FROM settlements)
           QUALIFY row_number() OVER (PARTITION BY closed, bank_order_id ORDER BY export_month, seq) = 1)
     JOIN bank_dates USING (bank_order_date)
     QUALIFY closed = max(closed) OVER (PARTITION BY period)

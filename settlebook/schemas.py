@@ -28,7 +28,7 @@ _LINE_FIELDS = {
 }
 
 # ``seq`` and ``file_no`` give the order of the source; stored row order means nothing.
-INPUT_TABLES: Mapping[str, Schema] = {
+_LAYOUTS: Mapping[str, Schema] = {
     "erp_docs": {
         "seq": "bigint",
         "export_month": "date",
@@ -79,6 +79,13 @@ INPUT_TABLES: Mapping[str, Schema] = {
     "authors": {"author": "string", "author_role": "string"},
     "campaigns": {"campaign_id": "bigint", "in_scope": "boolean"},
 }
+INPUT_TABLES: Mapping[str, Schema] = {
+    **_LAYOUTS,
+    "edited_ledger": _LAYOUTS["saved_ledger"],
+    "extra_settlements": _LAYOUTS["settlements"],
+    "next_workbooks": _LAYOUTS["workbooks"],
+    "next_report_archives": _LAYOUTS["report_archives"],
+}
 
 # ``position`` is a document's place in the ledger: the run that loaded it, its export within that
 # run and its row there. ``status`` is the marketplace's own: cancellation is worked out on
@@ -106,6 +113,16 @@ LEDGER_POSTINGS: Schema = {
     "amount": MONEY_SUM,
 }
 
+# ``report_digest`` is null until a report of the payout has landed.
+LEDGER_PAYOUTS: Schema = {
+    "bank_order_id": "bigint",
+    "bank_order_date": "string",
+    "paid_on": "date",
+    "period": "date",
+    "report_digest": "bigint",
+    "skip_reason": "string",
+}
+
 # Stored types that convert to a declared type without changing any value.
 _ALSO_ACCEPTED = {
     "bigint": {"int", "smallint", "tinyint"},

@@ -8,6 +8,8 @@ Loose files are expected like this, and are numbered in the order they landed::
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,24 +19,24 @@ from settlebook.sources.tables import has_table, read_table
 _FILES_PER_MILLISECOND = 1_000_000
 
 
-def landed_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``workbooks`` table of a folder, or its loose workbooks in the same columns."""
-    if has_table(spark, folder, "workbooks"):
-        return read_table(spark, folder, "workbooks")
-    files = _loose_files(spark, folder, "workbooks")
+def landed_workbooks(spark: SparkSession, folder: str, table: str = "workbooks") -> DataFrame:
+    """A folder's table of workbooks, or the loose workbooks under that name, in the same columns."""
+    if has_table(spark, folder, table):
+        return read_table(spark, folder, table, like="workbooks")
+    files = _loose_files(spark, folder, table)
     return files.withColumn("book_kind", F.get("steps", 0)).select(*INPUT_TABLES["workbooks"])
 
 
-def landed_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``report_archives`` table of a folder, or its loose archives, named by report id."""
-    if has_table(spark, folder, "report_archives"):
-        return read_table(spark, folder, "report_archives")
+def landed_archives(spark: SparkSession, folder: str, table: str = "report_archives") -> DataFrame:
+    """A folder's table of archives, or the loose archives under that name, named by report id."""
+    if has_table(spark, folder, table):
+        return read_table(spark, folder, table, like="report_archives")
     described = {
         "report_kind": F.get("steps", 0),
         "bank_order_ref": F.when(F.size("steps") > 2, F.get("steps", 1)),
         "report_id": F.regexp_replace(F.element_at("steps", -1), r"\.zip\z", ""),
     }
-    files = _loose_files(spark, folder, "report_archives")
+    files = _loose_files(spark, folder, table)
     return files.withColumns(described).select(*INPUT_TABLES["report_archives"])
 
 
@@ -47,7 +49,7 @@ def unreadable_files(decoded: DataFrame, table: str) -> DataFrame:
 def _loose_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(f"{folder}/{table}").select(
-        F.regexp_extract("path", f".*/{table}/(.*)", 1).alias("file_path"),
+        F.regexp_extract("path", f".*/{re.escape(table)}/(.*)", 1).alias("file_path"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").alias("file_bytes"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -44,13 +44,23 @@ class Snapshot:
         """Where a table's files lie."""
         return [f"{self.root}/{folder}" for folder in self.tables[name]["folders"]]
 
-    def read(self, name: str, if_absent: Schema | None = None) -> DataFrame:
-        """A table's rows. One never written is an error, or empty with schema ``if_absent``."""
+    def parts(self, name: str) -> list[str]:
+        """The labels of a table that was written in parts; none if it was never written."""
+        return sorted({_label(folder) for folder in self.tables.get(name, {}).get("folders", [])})
+
+    def read(
+        self, name: str, if_absent: Schema | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """A table's rows, or only those of some ``parts``.
+
+        A table never written is an error, or empty with schema ``if_absent``.
+        """
         if name not in self.tables:
             if if_absent is None:
                 raise LookupError(f"No table {name} in snapshot {self.version} of {self.root}")
             return empty_table(self.spark, if_absent)
-        table, folders = self.tables[name], self.folders(name)
+        table = self.tables[name]
+        folders = [folder for folder in self.folders(name) if parts is None or _label(folder) in parts]
         if not folders:
             return empty_table(self.spark, table["schema"])
         rows = self.spark.read.schema(ddl(table["schema"])).parquet(*folders)
@@ -108,14 +118,18 @@ class Draft(Snapshot):
 
         The parts named in ``cleared`` are dropped even if no row replaces them.
         """
-        folder = self.new_folder(name)
-        path = f"{self.root}/{folder}"
-        rows.withColumn("part", part).write.partitionBy("part").parquet(path)
-        written = filesystem.list_names(self.spark, path)
-        gone = {*written, *(f"part={label}" for label in cleared)}
-        kept = [held for held in self._held(name) if held.rpartition("/")[2] not in gone]
-        folders = [*kept, *(f"{folder}/{label}" for label in written)]
-        self.tables[name] = {"schema": dict(rows.dtypes), "folders": folders}
+        written = self._write_parts(name, rows, part)
+        self._swap_parts(name, rows, {*cleared, *map(_label, written)}, written)
+
+    def append_parts(
+        self, name: str, rows: DataFrame, part: Column, cleared: Iterable[str] = ()
+    ) -> None:
+        """Like ``replace_parts``, but a part keeps its earlier rows unless it is ``cleared``."""
+        self._swap_parts(name, rows, set(cleared), self._write_parts(name, rows, part))
+
+    def keep_as(self, name: str, alias: str) -> None:
+        """Keep a table's present state readable under another name. Nothing is copied."""
+        self.tables[alias] = self.tables[name]
 
     def adopt(self, other: Snapshot, *names: str) -> None:
         """Take over tables as another draft of the same store has written them."""
@@ -135,6 +149,16 @@ class Draft(Snapshot):
     def _held(self, name: str) -> list[str]:
         return self.tables[name]["folders"] if name in self.tables else []
 
+    def _write_parts(self, name: str, rows: DataFrame, part: Column) -> list[str]:
+        folder = self.new_folder(name)
+        path = f"{self.root}/{folder}"
+        rows.withColumn("part", part).write.partitionBy("part").parquet(path)
+        return [f"{folder}/{written}" for written in filesystem.list_names(self.spark, path)]
+
+    def _swap_parts(self, name: str, rows: DataFrame, gone: set[str], written: list[str]) -> None:
+        kept = [folder for folder in self._held(name) if _label(folder) not in gone]
+        self.tables[name] = {"schema": dict(rows.dtypes), "folders": [*kept, *written]}
+
     def _add(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
         folder, schema = self.new_folder(name), dict(rows.dtypes)
         rows.write.parquet(f"{self.root}/{folder}")
@@ -142,6 +166,10 @@ class Draft(Snapshot):
         return self.spark.read.schema(ddl(schema)).parquet(f"{self.root}/{folder}")
 
 
+def _label(folder: str) -> str:
+    return folder.rpartition("/part=")[2]
+
+
 def _index_file(version: int) -> str:
     return f"{version:06d}.json"
 

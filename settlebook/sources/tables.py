@@ -16,9 +16,12 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     return filesystem.exists(spark, f"{folder}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open a table and check its columns, since a missing one must not pass for nulls."""
-    return require_columns(spark.read.parquet(f"{folder}/{name}.parquet"), INPUT_TABLES[name], name)
+def read_table(spark: SparkSession, folder: str, name: str, like: str | None = None) -> DataFrame:
+    """Open a table and check its columns, since a missing one must not pass for nulls.
+
+    A table under a name of your own says which declared table it is ``like``.
+    """
+    return require_columns(spark.read.parquet(f"{folder}/{name}.parquet"), INPUT_TABLES[like or name], name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -118,7 +118,7 @@ def awkward_tables(seed, size=300):
         for _ in range(size)
     ]
     payout_ids = range(-1, size // 10 + 3)
-    return {
+    tables = {
         "erp_docs": sequenced(size, document),
         "order_lines": sequenced(size, line),
         "order_pulls": sequenced(size, pulled_line),
@@ -143,3 +143,10 @@ def awkward_tables(seed, size=300):
         "authors": AUTHORS,
         "campaigns": CAMPAIGNS,
     }
+
+    def edited(row):
+        retyped = {name: value for name, value in sheet_row().items() if rng.random() < 0.06}
+        return row | retyped
+
+    kept = [edited(row) for row in tables["saved_ledger"] if rng.random() < 0.9]
+    return tables | {"edited_ledger": kept + sequenced(size // 15, sheet_row)}

@@ -9,7 +9,7 @@ from settlebook.plans import close, ledger, queries
 from settlebook.schemas import SchemaError
 from settlebook.sources.snapshots import open_snapshot
 from tests.support import april, files
-from tests.support.tables import arrow_table, read_report, tuples, write_tables
+from tests.support.tables import arrow_table, read_report, records, tuples, write_tables
 
 
 @pytest.fixture
@@ -135,8 +135,43 @@ def test_a_close_goes_on_from_a_ledger_kept_in_workbooks(spark, tmp_path, close_
 
     assert tuples(migrated) == [("S1", None, 40, None, 33, "underpaid", "checked")]
     assert tuples(open_snapshot(spark, store).read("unposted_cells"), "label amount") == [("Баллы", 3)]
-    closed = tuples(close_april(tables), april.LEDGER_COLUMNS)
-    assert closed == [*april.LEDGER, ("S1", 40, None, 40, "ok")]
+    tables["saved_ledger"] = records("doc_no market_amount accrual_2025_03", ("S1", 9, "9"), ("S2", 6, "6"))
+    for _ in range(2):
+        closed = tuples(close_april(tables), april.LEDGER_COLUMNS)
+        assert closed == [*april.LEDGER, ("S1", 40, None, 40, "ok"), ("S2", 6, None, 6, "ok")]
+    assert totals(queries.migrate_ledger_workbooks(spark, folder, store))["S1"] == 40
+
+
+def test_a_later_close_keeps_earlier_payouts_and_reposts_only_what_changed(
+    spark, tmp_path_factory, close_april, tables, store
+):
+    may = date(2025, 5, 1)
+
+    def close_may():
+        folder = write_tables(tmp_path_factory.mktemp("may"), **tables)
+        return totals(queries.close_month(spark, folder, store, may))
+
+    def folders():
+        return set(open_snapshot(spark, store).folders(ledger.POSTINGS))
+
+    # Only this repeat leads to payout 9003, and May's export does not have it.
+    tables["erp_docs"].append({"doc_no": "D1", "order_id": 999})
+    in_april, written_in_april = totals(close_april(tables)), folders()
+    assert close_may() == in_april == {"D1": 1005, "D3": 310, "M3": 310, "D5": 180}
+    assert folders() == written_in_april
+
+    # A new document of an old order, a supplement to one report, and another report no longer given.
+    tables["erp_docs"].append({"export_month": may, "doc_no": "N5", "order_id": 105})
+    tables["settlements"][-1] = {"bank_order_id": 9002, "order_id": 104, "amount": 70}
+    assert close_may() == {**in_april, "N5": 180, "D4": 70}
+    assert {path[-7:] for path in written_in_april - folders()} == {"2025_05"}
+
+
+def test_the_run_date_follows_the_month_and_may_not_precede_it(spark, tmp_path, tables, store):
+    folder = write_tables(tmp_path, **tables)
+    with pytest.raises(ValueError, match="before it has begun"):
+        queries.close_month(spark, folder, store, april.MONTH, date(2025, 3, 31))
+    assert tuples(queries.close_month(spark, folder, store, april.MONTH), april.LEDGER_COLUMNS) == april.LEDGER
 
 
 def test_a_comment_written_in_the_report_survives_the_next_close(
@@ -157,12 +192,12 @@ def test_a_comment_written_in_the_report_survives_the_next_close(
 
 def test_a_preview_shows_what_the_close_then_does_and_publishes_nothing(spark, awkward_sample, store):
     changes = tuples(queries.preview_close_changes(spark, awkward_sample, store))
-    migrated = open_snapshot(spark, store)
-    assert migrated.version == 1
+    assert open_snapshot(spark, store).version == 0
 
+    migrated = ledger.migrate_sheet(close.saved_sheet(spark, awkward_sample), store)
     before, after = (
         {doc_no: state for doc_no, *state in tuples(judged, "doc_no market_amount total verdict")}
-        for judged in (ledger.judged_ledger(migrated), queries.close_month(spark, awkward_sample))
+        for judged in (ledger.judged_ledger(migrated), queries.close_month(spark, awkward_sample, store))
     )
     expected = [(doc, *state, *after[doc]) for doc, state in before.items() if state != after[doc]]
     assert changes == expected != []
@@ -227,7 +262,7 @@ def test_a_close_from_files_equals_the_close_from_tables(spark, tmp_path, tables
 
     assert tuples(result, april.LEDGER_COLUMNS) == april.LEDGER
     closed = open_snapshot(spark, store)
-    assert tuples(closed.read("quarantine")) == [
+    assert tuples(closed.read("quarantine"), "source file_no reason") == [
         ("report_archives", 6, "not_zip"),
         ("workbooks", 2, "not_workbook"),
     ]
@@ -245,6 +280,40 @@ def test_a_close_from_files_equals_the_close_from_tables(spark, tmp_path, tables
     assert totals(result) == {"D1": 1000, "D3": 310, "M3": 310, "D5": 200}
 
 
+@pytest.mark.parametrize("prefix", ["next_", ""])
+def test_a_second_month_from_files_doubles_no_line_and_takes_the_newer_report(spark, tmp_path, store, prefix):
+    def landed(documents, lines, *reports):
+        book = files.workbook([files.ERP_HEADER, *([number, None, order] for number, order in documents)])
+        return [{"book_kind": "erp", "file_bytes": book}], [*reports, files.order_archive(lines)]
+
+    books, reports = landed(
+        [("A", 1), ("B", 2)],
+        [[1, "sent", 1, 500, 0, 71, "5.2.2026"], [2, "sent", 1, 30, 0, 72, "6.2.2026"]],
+        files.payout_archive(72, [[2, 30], [3, 8]]),
+        files.payout_archive(71, [[1, 5]]),
+    )
+    # Order 1 comes again with a spoilt bank date, and its payout's report under a lower file number.
+    more_books, more_reports = landed(
+        [("A", 9), ("C", 3)],
+        [[1, "done", 1, 500, 0, 71, "31.2.2026"], [3, "sent", 1, 8, 0, "", ""]],
+        files.payout_archive(71, [[1, 500]]),
+    )
+    queries.close_month_from_files(spark, write_tables(tmp_path, workbooks=books, report_archives=reports), store)
+    if not prefix:
+        more_books = books + more_books
+        more_reports = reports + more_reports
+    folder = write_tables(
+        tmp_path / "later", **{f"{prefix}workbooks": more_books, f"{prefix}report_archives": more_reports}
+    )
+
+    for _ in range(2):
+        assert tuples(queries.close_month_from_files(spark, folder, store, date(2026, 2, 1), prefix)) == [
+            ("A", 1, 500, "done", 500, "ok"),
+            ("B", 2, 30, "sent", 30, "ok"),
+            ("C", 3, 8, "sent", 8, "ok"),
+        ]
+
+
 def test_a_close_names_every_unusable_column_before_it_writes(spark, tmp_path, tables, store):
     folder = write_tables(tmp_path, **tables)
     lines = arrow_table("order_lines", tables["order_lines"]).drop_columns(["points", "price"])

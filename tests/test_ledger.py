@@ -62,6 +62,17 @@ def test_reposting_clears_what_it_does_not_replace_and_spares_the_rest(spark, fo
     assert {path.rpartition("=")[2] for path in first & last} == {"accrual_2024_11", "points_2024_12"}
 
 
+def test_every_comment_is_merged_or_listed(spark, tmp_path, store):
+    comments = records("doc_no comment_text", ("A", ""), ("A", "one"), ("A", "two"), ("Z", "three"), (None, "four"))
+    folder = write_tables(tmp_path, saved_ledger=SHEET, edited_ledger=comments)
+    assert tuples(queries.merge_ledger_comments(spark, folder, store)) == [("A", 1, "one")]
+    assert tuples(open_snapshot(spark, store).read(ledger.UNMERGED_COMMENTS), "seq comment_text reason") == [
+        (3, "two", "earlier_comment_counts"),
+        (4, "three", "no_document"),
+        (5, "four", "no_document"),
+    ]
+
+
 def test_a_reissued_sheet_gets_the_summary_columns_it_lacks(spark, folder):
     reissued = reissue_sheet(read_table(spark, folder, "saved_ledger"))
     assert reissued.columns[7:] == [
