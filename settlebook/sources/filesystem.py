@@ -18,6 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at ``path`` is a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getFileStatus(location).isDirectory()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden and marker files; none if it does not exist."""
     filesystem, location = _locate(spark, folder)

@@ -1,60 +1,60 @@
-"""Bringing a new stream up to date by feeding it the tables that exist already."""
+"""Bringing a stream up to date with the input tables. Stopped or finished, it can be run again."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from settlebook.schemas import INPUT_TABLES, require_columns
 from settlebook.sources import filesystem
 from settlebook.sources.snapshots import Snapshot, open_snapshot
-from settlebook.streaming.runner import SHUFFLE_PARTITIONS, read_inbox, run_until_caught_up
+from settlebook.streaming.runner import run_until_caught_up
 from settlebook.workspace import concurrently
 
+# So that a failure costs little, even a small table takes this many batches.
+_FEWEST_BATCHES = 3
+
 
 def backfill(
-    tables: Mapping[str, DataFrame],
+    spark: SparkSession,
+    folder: str,
+    tables: Sequence[str],
     job: Callable[..., Sequence[DataStreamWriter]],
     root: str,
-    deliveries: int = 3,
+    max_batch_bytes: int = 2**36,
+    state_partitions: int | None = None,
 ) -> Snapshot:
-    """Stream every row of ``tables`` through ``job``, which takes their streams and ``root``.
+    """Run ``job``, which takes the streams of ``tables`` and ``root``, on the files it has not read.
 
-    The rows land in ``<root>/inbox`` as several deliveries, in no particular order. The stream is
-    stopped before the last one and resumed, which proves the saved progress that the live stream
-    will go on from. Columns that the job does not read may be left out.
+    A table that is a folder is streamed where it lies, and files added to it are taken in by the
+    next call. A stream cannot read a single file, so such a table is split into ``<root>/inbox``
+    once. ``state_partitions`` is fixed by the first call, and defaults to the shuffle partitions.
     """
-    spark = next(iter(tables.values())).sparkSession
-    inbox, staging = f"{root}/inbox", f"{root}/staging"
-    splits = (partial(_stage, rows, f"{staging}/{name}", deliveries) for name, rows in tables.items())
-    file_counts = concurrently(spark, *splits)
-
-    # Every state partition is saved in every batch, so small inputs get few of them.
-    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), max(file_counts))
-    for landing in (range(deliveries - 1), [deliveries - 1]):
-        for name in tables:
-            filesystem.make_folder(spark, f"{inbox}/{name}")
-            for number in landing:
-                staged = f"{staging}/{name}/delivery={number}"
-                filesystem.move_into_place(spark, staged, f"{inbox}/{name}/backfill-{number}")
-        streams = (
-            read_inbox(spark, inbox, name, math.ceil(files / deliveries))
-            for name, files in zip(tables, file_counts)
-        )
-        run_until_caught_up(spark, job(*streams, root=root), partitions)
+    streams = (partial(_table_stream, spark, folder, name, root, max_batch_bytes) for name in tables)
+    run_until_caught_up(spark, job(*concurrently(spark, *streams), root=root), state_partitions)
     return open_snapshot(spark, root)
 
 
-def _stage(rows: DataFrame, path: str, deliveries: int) -> int:
-    """Split a table into delivery folders in one pass, and count the files that makes."""
-    spark = rows.sparkSession
-    delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
-    for number in range(deliveries):
-        if not filesystem.exists(spark, f"{path}/delivery={number}"):
-            rows.where(F.lit(False)).write.parquet(f"{path}/delivery={number}")
-    return len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+def _table_stream(spark: SparkSession, folder: str, name: str, root: str, max_batch_bytes: int) -> DataFrame:
+    path = f"{folder}/{name}.parquet"
+    stored = spark.read.parquet(path)
+    if not filesystem.is_folder(spark, path):
+        path = _split_once(stored, f"{root}/inbox", name)
+    batch_bytes = min(max_batch_bytes, filesystem.total_bytes(spark, path) // _FEWEST_BATCHES + 1)
+    stream = spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return require_columns(stream, INPUT_TABLES[name], name).select(*INPUT_TABLES[name])
+
+
+def _split_once(rows: DataFrame, inbox: str, name: str) -> str:
+    """The folder of a table's pieces. It appears whole or not at all, so no piece is ever missing."""
+    spark, path = rows.sparkSession, f"{inbox}/{name}"
+    if not filesystem.exists(spark, path):
+        staged = f"{inbox}/_{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _FEWEST_BATCHES)).parquet(staged)
+        filesystem.move_into_place(spark, staged, path)
+    return path

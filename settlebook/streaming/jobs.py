@@ -5,11 +5,13 @@ is never dropped. That state is a few sums per key, not the key's rows, and ever
 indifferent to the order of arrival. Each batch writes only the keys that it changed.
 
 Spark cannot split a skewed join inside a stateful stream. So the jobs that look up payout dates
-do that batch by batch, and keep their sums in the stored table instead of in streaming state.
+do that batch by batch, before any state.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,16 +22,17 @@ from settlebook.functions.labels import ACCRUAL, is_kind
 from settlebook.functions.verdicts import classify_payment
 from settlebook.operators import documents
 from settlebook.operators.joins import lookup
+from settlebook.operators.ordering import first_per_key
 from settlebook.operators.orders import ORDER_WINDOW_MONTHS, by_order, order_sums
 from settlebook.operators.payouts import kind_sums, listed_payouts, listed_settlements
 from settlebook.plans import intake
 from settlebook.sources.snapshots import Draft, Snapshot
-from settlebook.streaming.runner import upsert_to_store, write_to_store
+from settlebook.streaming.runner import relay, upsert_to_store, write_to_store
 
 POSTINGS, DOCUMENTS, ORDERS = "postings", "documents", "orders"
 VERDICTS, ALERTS, WEEKLY_SALES = "verdicts", "alerts", "weekly_sales"
 
-_ORDER_PULLS = "order_pulls"
+_CHANGED_ORDERS, _OPEN_ORDERS = "changed_orders", "open_orders"
 
 Writers = list[DataStreamWriter]
 
@@ -83,27 +86,22 @@ def current_documents(snapshot: Snapshot, authors: DataFrame) -> DataFrame:
 def order_refresh(pulls: DataFrame, root: str) -> Writers:
     """Keep ``orders``: amounts from each order's latest pull, and its last known status and payout.
 
-    A pull may arrive in pieces, so the stream sums per order and pull. The orders that a batch
-    touched are then put together again from their few pulls.
+    A pull may arrive in pieces, so a first stream sums per order and pull. A second one has a
+    state row per order, where a later pull, or more lines of the same pull, take precedence.
     """
     per_pull = by_order(pulls, "pulled_on").agg(
-        *order_sums(), first_non_null("status"), first_non_null("bank_order_id")
+        F.count("*").alias("lines"), *order_sums(), first_non_null("status"), first_non_null("bank_order_id")
     )
-
-    def refresh(draft: Draft, batch: DataFrame) -> None:
-        changed = draft.upsert(_ORDER_PULLS, batch, ["order_id", "pulled_on"])
-        touched = draft.read(_ORDER_PULLS).join(changed.select("order_id"), "order_id", "left_semi")
-        orders = by_order(touched).agg(
-            F.max("pulled_on").alias("last_pulled_on"),
-            F.count("*").alias("pull_count"),
-            F.max_by("market_amount", "pulled_on").alias("market_amount"),
-            F.max_by("points", "pulled_on").alias("points"),
-            last_non_null("status", "pulled_on"),
-            last_non_null("bank_order_id", "pulled_on"),
-        )
-        draft.upsert(ORDERS, orders, ["order_id"])
-
-    return [write_to_store(per_pull, root, refresh)]
+    summing, summed = relay(per_pull, root)
+    orders = by_order(summed.withColumn("recency", F.struct("pulled_on", "lines"))).agg(
+        F.max("pulled_on").alias("last_pulled_on"),
+        F.size(F.collect_set("pulled_on")).cast("bigint").alias("pull_count"),
+        F.max_by("market_amount", "recency").alias("market_amount"),
+        F.max_by("points", "recency").alias("points"),
+        last_non_null("status", "recency"),
+        last_non_null("bank_order_id", "recency"),
+    )
+    return [summing, upsert_to_store(orders, root, ORDERS, ["order_id"])]
 
 
 def payment_verdicts(lines: DataFrame, settlements: DataFrame, root: str) -> Writers:
@@ -122,41 +120,66 @@ def overdue_orders(
 ) -> Writers:
     """Keep ``alerts`` for orders that left the order window before any accrual was paid.
 
-    Time is the latest order date seen. When it moves on, orders fall due that the batch does not
-    mention, so every batch draws the alerts afresh from the stored orders. That also withdraws
-    those that a late row disproves.
+    Time is the latest order date seen. Each order has one row of state. Orders that are not due
+    yet are also filed by the month of their deadline. So a batch looks only at the orders that it
+    changed and, if time has moved on, at those of the months that are falling due.
     """
     ordered = lines.select("order_id", "order_date", line_amount().alias("due"))
     accruals = settlements.where(is_kind(ACCRUAL) & (F.col("amount") > 0))
     both = ordered.unionByName(accruals.select("order_id", "bank_order_id"), allowMissingColumns=True)
 
-    def update_alerts(draft: Draft, batch: DataFrame) -> None:
+    def sum_batch(batch: DataFrame) -> DataFrame:
         paid = listed_settlements(batch, bank_orders).select("order_id", "paid_on")
         # Lines without an order form a group too, since they also move time on.
-        sums = (
+        return (
             batch.where(F.isnull("bank_order_id"))
             .unionByName(paid, allowMissingColumns=True)
             .groupBy("order_id")
             .agg(
                 F.add_months(F.min("order_date"), ORDER_WINDOW_MONTHS).alias("deadline"),
-                sum_money("due").alias("market_amount"),
-                F.min("paid_on").alias("first_paid_on"),
-                F.unix_date(F.max("order_date")).alias("clock"),
+                sum_money("due").alias("due"),
+                F.min("paid_on").alias("paid_on"),
+                F.max("order_date").alias("clock"),
             )
         )
-        merge = {"deadline": "min", "market_amount": "sum", "first_paid_on": "min", "clock": "max"}
-        added = draft.upsert(ORDERS, sums, ["order_id"], merge)
-        latest = F.greatest(F.max("clock"), F.lit(draft.notes.get("clock")))
-        clock = draft.notes["clock"] = added.agg(latest).first()[0]
-        overdue = (
-            draft.read(ORDERS)
-            .where("order_id IS NOT NULL AND market_amount > 0")
-            .where("first_paid_on IS NULL OR first_paid_on > deadline")
-            .where(F.unix_date("deadline") < clock)
-        )
-        draft.replace(ALERTS, overdue.drop("clock"))
 
-    return [write_to_store(both, root, update_alerts)]
+    summing, summed = relay(both, root, sum_batch)
+    orders = summed.groupBy("order_id").agg(
+        F.min("deadline").alias("deadline"),
+        sum_money("due").alias("market_amount"),
+        F.min("paid_on").alias("first_paid_on"),
+        F.max("clock").alias("clock"),
+        # A late line can bring a deadline forward; the order's older files must learn of that too.
+        F.collect_set(F.date_format("deadline", "yyyy-MM")).alias("filed_under"),
+        F.count("*").alias("revision"),
+    )
+    return [summing, write_to_store(orders, root, _update_alerts)]
+
+
+def _update_alerts(draft: Draft, batch: DataFrame) -> None:
+    """Judge the changed and the newly due orders, and file the changed ones that are still open."""
+    changed = draft.replace(_CHANGED_ORDERS, batch)
+    before = date.fromisoformat(draft.notes.get("clock", str(date.min)))
+    clock = max(before, changed.agg(F.max("clock")).first()[0] or before)
+    draft.notes["clock"] = str(clock)
+    this_month = str(clock)[: len("yyyy-MM")]
+
+    current = changed
+    due_months = [month for month in draft.parts(_OPEN_ORDERS) if month <= this_month]
+    if due_months and clock > before:
+        falling_due = draft.read(_OPEN_ORDERS, parts=due_months).drop("month")
+        current = first_per_key(changed.unionByName(falling_due), ["order_id"], -F.col("revision"))
+    overdue = (
+        current.where("order_id IS NOT NULL AND market_amount > 0")
+        .where("first_paid_on IS NULL OR first_paid_on > deadline")
+        .where(F.col("deadline") < str(clock))
+        .select("order_id", "deadline", "market_amount", "first_paid_on")
+    )
+    standing = draft.read(ALERTS, dict(overdue.dtypes)).join(current, "order_id", "left_anti")
+    draft.replace(ALERTS, standing.unionByName(overdue))
+
+    still_open = changed.withColumn("month", F.explode("filed_under")).where(F.col("month") >= this_month)
+    draft.append_parts(_OPEN_ORDERS, still_open, F.col("month"), cleared=set(due_months) - {this_month})
 
 
 def weekly_sales(lines: DataFrame, root: str) -> Writers:

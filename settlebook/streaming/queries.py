@@ -1,7 +1,8 @@
-"""The streaming jobs as named queries: each is backfilled from a folder of input tables.
+"""The streaming jobs as named queries: each catches up with a folder of input tables and stops.
 
-The stream's tables, progress and inbox are left in the new folder ``output``, from where a live
-stream can go on. Without one it gets a folder under ``spark.checkpoint.dir``.
+The stream's tables and progress are kept in ``output``. Called again with the same ``output``, after
+a failure or when more files have landed, a query goes on from there. Without one it gets a new
+folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -10,73 +11,61 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.sources.tables import read_table, read_tables
+from settlebook.sources.tables import read_table
 from settlebook.streaming import jobs
 from settlebook.streaming.backfill import backfill
 from settlebook.workspace import work_folder
 
-# Most of an order line's bytes, and of no use to any stream.
-_DESCRIPTIONS = ("partner_order_id", "offer_id", "offer_name")
-
 
 def stream_settlement_postings(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Maintain each order's accruals and returns per month from a stream of transactions."""
-    settlements, bank_orders = read_tables(spark, folder, "settlements", "bank_orders")
-    job = partial(jobs.settlement_postings, bank_orders=bank_orders)
+    job = partial(jobs.settlement_postings, bank_orders=read_table(spark, folder, "bank_orders"))
     root = output or work_folder(spark, "postings")
-    return backfill({"settlements": settlements}, job, root).read(jobs.POSTINGS)
+    return backfill(spark, folder, ["settlements"], job, root).read(jobs.POSTINGS)
 
 
 def stream_document_intake(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Maintain each document's first version, and its cancellation, from a stream of exports."""
-    erp_docs, authors = read_tables(spark, folder, "erp_docs", "authors")
     root = output or work_folder(spark, "documents")
-    snapshot = backfill({"erp_docs": erp_docs}, jobs.document_intake, root)
-    return jobs.current_documents(snapshot, authors)
+    snapshot = backfill(spark, folder, ["erp_docs"], jobs.document_intake, root)
+    return jobs.current_documents(snapshot, read_table(spark, folder, "authors"))
 
 
 def stream_order_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Maintain what is known of each order from a stream of overlapping report pulls."""
-    pulls = read_table(spark, folder, "order_pulls").drop(*_DESCRIPTIONS)
     root = output or work_folder(spark, "orders")
-    return backfill({"order_pulls": pulls}, jobs.order_refresh, root).read(jobs.ORDERS)
+    return backfill(spark, folder, ["order_pulls"], jobs.order_refresh, root).read(jobs.ORDERS)
 
 
 def stream_payment_verdicts(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Maintain a verdict for each order from streams of order lines and transactions."""
-    lines, settlements = read_tables(spark, folder, "order_lines", "settlements")
-    tables = {"order_lines": lines.drop(*_DESCRIPTIONS), "settlements": settlements}
     root = output or work_folder(spark, "verdicts")
-    return backfill(tables, jobs.payment_verdicts, root).read(jobs.VERDICTS)
+    snapshot = backfill(spark, folder, ["order_lines", "settlements"], jobs.payment_verdicts, root)
+    return snapshot.read(jobs.VERDICTS)
 
 
 def stream_overdue_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Maintain alerts for orders that went three months without an accrual."""
-    lines, settlements, bank_orders = read_tables(
-        spark, folder, "order_lines", "settlements", "bank_orders"
-    )
-    tables = {"order_lines": lines.drop(*_DESCRIPTIONS), "settlements": settlements}
-    job = partial(jobs.overdue_orders, bank_orders=bank_orders)
-    return backfill(tables, job, output or work_folder(spark, "alerts")).read(jobs.ALERTS)
+    job = partial(jobs.overdue_orders, bank_orders=read_table(spark, folder, "bank_orders"))
+    root = output or work_folder(spark, "alerts")
+    return backfill(spark, folder, ["order_lines", "settlements"], job, root).read(jobs.ALERTS)
 
 
 def stream_weekly_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Maintain each shop's sales and refunds over sliding weeks from a stream of order lines."""
-    lines = read_table(spark, folder, "order_lines").drop(*_DESCRIPTIONS)
     root = output or work_folder(spark, "weekly-sales")
-    return backfill({"order_lines": lines}, jobs.weekly_sales, root).read(jobs.WEEKLY_SALES)
+    return backfill(spark, folder, ["order_lines"], jobs.weekly_sales, root).read(jobs.WEEKLY_SALES)
 
 
 def stream_report_archives(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Maintain each payout's sums per order from a stream of downloads, redeliveries included."""
-    archives = read_table(spark, folder, "report_archives")
     root = output or work_folder(spark, "settlements")
-    return jobs.posted_reports(backfill({"report_archives": archives}, jobs.report_archives, root))
+    return jobs.posted_reports(backfill(spark, folder, ["report_archives"], jobs.report_archives, root))

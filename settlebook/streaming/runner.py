@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from settlebook.schemas import INPUT_TABLES, ddl
+from settlebook.sources import filesystem
 from settlebook.sources.snapshots import Draft, open_snapshot
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -65,25 +67,45 @@ def upsert_to_store(changes: DataFrame, root: str, table: str, key: Sequence[str
     return write_to_store(changes, root, lambda draft, batch: draft.upsert(table, batch, key))
 
 
+def relay(
+    changes: DataFrame, root: str, step: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> tuple[DataStreamWriter, DataFrame]:
+    """A writer that logs ``step`` of each batch exactly once, and that log as a second stream.
+
+    This lets a job keep state after a step that one stream cannot be continued from.
+    """
+    spark, log = changes.sparkSession, f"{root}/relay"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        staged, logged = f"{root}/relay-staging/{uuid.uuid4().hex}", f"{log}/batch-{batch_id}"
+        step(batch).write.parquet(staged)
+        if not filesystem.exists(spark, logged):
+            filesystem.move_into_place(spark, staged, logged)
+
+    filesystem.make_folder(spark, log)
+    writer = changes.writeStream.outputMode("update").foreachBatch(write)
+    relayed = spark.readStream.schema(step(changes).schema).option("recursiveFileLookup", True).parquet(log)
+    return writer.option("checkpointLocation", f"{root}/relay-progress"), relayed
+
+
 def run_until_caught_up(
     spark: SparkSession, writers: Sequence[DataStreamWriter], state_partitions: int | None = None
 ) -> None:
-    """Process all that has landed and stop. A later call resumes where this one ended.
+    """Have each writer in turn process all that has landed. A later call resumes from there.
 
     ``state_partitions`` is fixed by the first call, and defaults to the shuffle partitions.
     """
     settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
     if state_partitions:
         settings[SHUFFLE_PARTITIONS] = str(state_partitions)
-    with ExitStack() as running:
-        queries = []
+    for writer in writers:
         # A stream copies the session's settings when it starts, and keeps them.
         with _STARTING, _applied(spark, settings):
-            for writer in writers:
-                queries.append(writer.trigger(availableNow=True).start())
-                running.callback(queries[-1].stop)
-        for query in queries:
+            query = writer.trigger(availableNow=True).start()
+        try:
             query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @contextmanager

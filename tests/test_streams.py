@@ -1,18 +1,22 @@
 """Streams fed delivery by delivery: late rows, redeliveries, restarts and crashes."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from settlebook.sources.snapshots import Draft, open_snapshot
+from settlebook.plain_sql import plain_sql
+from settlebook.sources import filesystem
+from settlebook.sources.snapshots import Draft, Snapshot, open_snapshot
 from settlebook.streaming import jobs, queries
 from settlebook.streaming.runner import read_inbox, run_until_caught_up
 from tests.support.awkward import AUTHORS
 from tests.support.files import payout_archive
-from tests.support.tables import arrow_table, records, tuples, write_tables
+from tests.support.tables import arrow_table, connect, records, tuples, write_tables
 
 
 @pytest.fixture
@@ -65,7 +69,7 @@ def test_a_late_first_version_takes_a_cancellation_back(spark, deliver, store):
     assert tuples(spark.read.parquet(f"{store}/quarantine"), "seq reason") == [(7, "unnumbered")]
 
 
-def test_alerts_are_raised_by_time_and_withdrawn_by_late_payments(spark, deliver):
+def test_alerts_are_raised_by_time_and_withdrawn_by_late_payments(spark, deliver, monkeypatch):
     paid_on = records("bank_order_id paid_on", (1, date(2025, 2, 28)), (2, date(2025, 3, 1)))
     bank_orders = spark.createDataFrame(arrow_table("bank_orders", paid_on))
 
@@ -83,6 +87,30 @@ def test_alerts_are_raised_by_time_and_withdrawn_by_late_payments(spark, deliver
     assert alerts([(None, date(2025, 3, 1), 1, 10)]) == [(1, None), (2, None)]
     assert alerts(payments=[(1, 1, 10), (2, 2, 10), (1, 2, 0)]) == [(2, date(2025, 3, 1))]
 
+    # A late line brings order 3's deadline forward, and it is paid in time. No stored order is read.
+    read, tables_read = Snapshot.read, set()
+
+    def noting_read(snapshot, name, *arguments, **options):
+        tables_read.add(name)
+        return read(snapshot, name, *arguments, **options)
+
+    monkeypatch.setattr(Snapshot, "read", noting_read)
+    assert alerts([(3, date(2024, 11, 30), 1, 10)], [(1, 3, 20)]) == [(2, date(2025, 3, 1))]
+    assert tables_read == {jobs.ALERTS}
+    assert alerts([(None, date(2025, 9, 1), 1, 10)]) == [(2, date(2025, 3, 1))]
+
+
+def test_an_order_takes_its_amounts_from_the_latest_pull_and_keeps_known_values(deliver):
+    early, late = date(2025, 1, 5), date(2025, 2, 5)
+
+    def refresh(*rows):
+        pulls = records("seq pulled_on price status bank_order_id", *rows)
+        snapshot = deliver(jobs.order_refresh, order_pulls=[{**row, "order_id": 1, "qty": 1} for row in pulls])
+        return tuples(snapshot.read(jobs.ORDERS), "last_pulled_on pull_count market_amount status bank_order_id")
+
+    assert refresh((9, late, 10, "done", None)) == [(late, 1, 10, "done", None)]
+    assert refresh((1, early, 99, "new", 7), (8, late, -4, "sent", None)) == [(late, 2, 6, "sent", 7)]
+
 
 def test_a_redelivery_replaces_a_payout_whenever_it_arrives(deliver):
     def post(*archives):
@@ -107,3 +135,58 @@ def test_a_backfill_takes_several_batches_and_ends_with_each_last_delivery(spark
 
     assert tuples(posted) == sorted((last % 4, last, last, last, -1) for last in range(17, 21))
     assert open_snapshot(spark, store).version >= 3
+
+
+STREAMS = [name for name in vars(queries) if name.startswith("stream_")]
+
+
+@pytest.fixture(scope="module")
+def interrupted_runs(spark, small_sample, tmp_path_factory):
+    """Each stream, stopped before its second batch lands and then called twice more."""
+    move = filesystem.move_into_place
+    to_stop = set()
+
+    def move_unless_stopped(session, staged, target):
+        root, _, landing = target.partition("/store/")
+        if root in to_stop and landing in ("relay/batch-1", "snapshots/000002.json"):
+            to_stop.remove(root)
+            raise InterruptedError("stopped by the test")
+        move(session, staged, target)
+
+    def run(name, root):
+        query, store = getattr(queries, name), f"{root}/store"
+        to_stop.add(str(root))
+        with pytest.raises(StreamingQueryException):
+            query(spark, small_sample, store)
+        return [(tuples(query(spark, small_sample, store)), open_snapshot(spark, store).version) for _ in range(2)]
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(filesystem, "move_into_place", move_unless_stopped)
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_an_interrupted_stream_resumes_and_a_further_call_changes_nothing(
+    spark, small_sample, interrupted_runs, name
+):
+    if name in plain_sql():
+        expected = spark.createDataFrame(connect(small_sample).sql(plain_sql()[name]).to_arrow_table())
+    else:
+        expected = getattr(queries, name)(spark, small_sample)
+    resumed, again = interrupted_runs[name].result()
+    assert resumed == again
+    assert resumed[0] == tuples(expected)
+
+
+def test_a_folder_is_streamed_in_place_with_the_sessions_state_partitions(spark, tmp_path, store, configure):
+    configure({"spark.sql.shuffle.partitions": "5"})
+    day = date(2025, 3, 1)
+    (tmp_path / "order_lines.parquet").mkdir()
+
+    for number, expected in enumerate([(1, 10), (2, 20)]):
+        lines = arrow_table("order_lines", [{"order_date": day, "qty": 1, "price": 10}])
+        pq.write_table(lines, tmp_path / "order_lines.parquet" / f"{number}.parquet")
+        sales = queries.stream_weekly_sales(spark, str(tmp_path), store)
+        assert tuples(sales, "line_count sold") == [expected] * 7
+    assert not Path(store, "inbox").exists()
+    assert len(list(Path(store, "progress/state/0").glob("[0-9]*"))) == 5
