@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 from settlebook.operators.documents import drop_unnumbered
 from settlebook.operators.joins import lookup
 from settlebook.operators.orders import order_ids
-from settlebook.workspace import concurrently, materialize, materialize_measured
+from settlebook.sources import filesystem
+from settlebook.workspace import concurrently, materialize, materialize_measured, work_folder
 
 # Merging towards the lowest id finishes small and star-shaped tangles at once, but is slow on
 # long chains. So it is tried this often before the order becomes random.
 _STEPS_BY_ID = 2
+# The links of one node are spread over this many partitions.
+_SALTS = 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -77,34 +81,59 @@ def discover_payouts(documents: DataFrame, lines: DataFrame, settlements: DataFr
 
     An order names payouts, whose reports mention further orders, and so on. The search passes
     through distinct orders, so an order in thousands of payouts never pairs them with each other.
+    The links are partitioned once. A round shuffles and writes only what it newly reached, and
+    follows no link a second time.
     """
     pair = ["order_id", "bank_order_id"]
     refunded = lines.where("order_id IS NOT NULL AND bank_order_id IS NOT NULL")
-    reported = settlements.select(*pair).distinct()
+    reported = lookup(settlements.select(*pair).distinct(), order_ids(refunded), "order_id", "inner")
     names, mentions = concurrently(
         lines.sparkSession,
-        lambda: materialize(refunded.select(*pair).distinct()),
-        lambda: materialize(lookup(reported, order_ids(refunded), "order_id", "inner")),
+        lambda: _Links(refunded.select(*pair).distinct(), "order_id", "bank_order_id"),
+        lambda: _Links(reported, "bank_order_id", "order_id"),
     )
-
-    found, orders = None, order_ids(drop_unnumbered(documents))
-    for round_no in count():
-        named = lookup(names, orders, "order_id", "left_semi").select("bank_order_id")
-        reached = named.withColumn("round_no", F.lit(round_no))
-        if found is not None:
-            reached = reached.unionByName(found)
-        found = materialize(reached.groupBy("bank_order_id").agg(F.min("round_no").alias("round_no")))
-        newest = found.where(F.col("round_no") == round_no).select("bank_order_id")
-        if newest.isEmpty():
-            break
-        orders = order_ids(lookup(mentions, newest, "bank_order_id", "left_semi"))
+    with closing(names), closing(mentions):
+        orders = order_ids(drop_unnumbered(documents))
+        for round_no in count():
+            newest = names.follow(orders, round_no)
+            if newest.isEmpty():
+                break
+            orders = mentions.follow(newest, round_no)
 
     sizes = settlements.groupBy("bank_order_id").count()
-    return found.join(sizes, "bank_order_id", "left").selectExpr(
+    return names.reached().join(sizes, "bank_order_id", "left").selectExpr(
         "bank_order_id", "round_no", "zeroifnull(count) AS transactions"
     )
 
 
+class _Links:
+    """Links from ``source`` to ``target`` ids, and a growing table of the targets reached."""
+
+    def __init__(self, links: DataFrame, source: str, target: str) -> None:
+        self._spark, self._source, self._target = links.sparkSession, source, target
+        salted = materialize_measured(links).withColumn("salt", F.pmod(F.hash(target), F.lit(_SALTS)))
+        # The cache keeps the partitioning. A lost part of it is rebuilt from the stored links.
+        self._links = salted.repartition(source, "salt").sortWithinPartitions(source, "salt").persist()
+        self._folder = work_folder(self._spark, "reached")
+        filesystem.make_folder(self._spark, self._folder)
+
+    def reached(self) -> DataFrame:
+        """Every target so far, with the ``round_no`` that first led to it."""
+        return self._spark.read.schema(f"{self._target} bigint, round_no int").parquet(self._folder)
+
+    def follow(self, sources: DataFrame, round_no: int) -> DataFrame:
+        """Store and return the targets of ``sources`` that no earlier round has reached."""
+        salted = sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        targets = self._links.join(salted, [self._source, "salt"], "left_semi").select(self._target)
+        newest = targets.distinct().join(self.reached(), self._target, "left_anti")
+        path = f"{self._folder}/round_no={round_no}"
+        newest.write.parquet(path)
+        return self._spark.read.schema(newest.schema).parquet(path)
+
+    def close(self) -> None:
+        self._links.unpersist()
+
+
 def _cluster(*values: Column | str) -> Column:
     fields = "cluster_id: bigint, document_count: bigint, order_count: bigint"
     return F.struct(*values).cast(f"struct<{fields}>").alias("cluster")

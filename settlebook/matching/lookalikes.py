@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +11,22 @@ from settlebook.operators import documents
 from settlebook.operators.documents import INTEGRATION, MANAGER, dedupe_documents
 from settlebook.operators.joins import lookup
 
-# The Russian letters that Unicode can also write as a base letter and a combining mark.
-_COMPOSED_LETTERS = {"и\N{COMBINING BREVE}": "й", "е\N{COMBINING DIAERESIS}": "ё"}
+# A character that may have another Unicode form: all but ASCII and the unaccented Russian letters.
+_MAY_DECOMPOSE = r"[^\x00-\x7FА-ИК-ик-я]"
 
 
 def plain_form(name: str) -> Column:
-    """The text without case, spaces and invisible characters, its Russian letters composed."""
-    text = F.lower(F.regexp_replace(name, r"[\p{Z}\p{Cc}\p{Cf}]", ""))
-    for decomposed, letter in _COMPOSED_LETTERS.items():
-        text = F.replace(text, F.lit(decomposed), F.lit(letter))
-    return text
+    """The text in compatibility decomposition (NFKD), without case, spaces and invisible characters.
+
+    Spark cannot normalise, so the few texts that need it are sent to Arrow, and nulls for the rest.
+    """
+
+    @F.arrow_udf("string")
+    def decompose(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, "NFKD")
+
+    text = F.coalesce(decompose(F.when(F.col(name).rlike(_MAY_DECOMPOSE), F.col(name))), name)
+    return F.lower(F.regexp_replace(text, r"[\p{Z}\p{Cc}\p{Cf}]", ""))
 
 
 def lookalike_document_numbers(erp_docs: DataFrame) -> DataFrame:
@@ -46,7 +54,7 @@ def missed_cancellations(erp_docs: DataFrame, authors: DataFrame) -> DataFrame:
 
     ``mistyped`` says whose name is at fault: the ``integration``'s, the ``manager``'s or ``both``.
     """
-    accounts = authors.groupBy(plain_form("author").alias("plain")).agg(
+    accounts = authors.withColumn("plain", plain_form("author")).groupBy("plain").agg(
         F.bool_or(documents.written_by(INTEGRATION)).alias("like_integration"),
         F.bool_or(documents.written_by(MANAGER)).alias("like_manager"),
     )

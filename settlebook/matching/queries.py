@@ -48,12 +48,22 @@ def match_stray_payments(spark: SparkSession, folder: str) -> DataFrame:
     return strays.match_stray_payments(*tables)
 
 
-def match_split_payments(spark: SparkSession, folder: str, max_wait_days: int = 180) -> DataFrame:
+def match_split_payments(spark: SparkSession, folder: str, max_wait_days: int | None = None) -> DataFrame:
     """Propose sets of accruals without a known order that add up to what some orders lack."""
     tables = read_tables(spark, folder, "settlements", "order_lines", "bank_orders")
     return splits.match_split_payments(*tables, max_wait_days)
 
 
+def match_supplement_payments(
+    spark: SparkSession, folder: str, max_wait_days: int | None = None
+) -> DataFrame:
+    """Like ``match_split_payments``, with the supplements to the payout reports counted in."""
+    settlements, supplements, *others = read_tables(
+        spark, folder, "settlements", "extra_settlements", "order_lines", "bank_orders"
+    )
+    return splits.match_split_payments(settlements.unionByName(supplements), *others, max_wait_days)
+
+
 def document_order_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Gather documents tied by shared orders and re-exported numbers into cases to look at."""
     return links.document_order_clusters(read_table(spark, folder, "erp_docs"))

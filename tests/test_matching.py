@@ -3,10 +3,12 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from settlebook.matching import links, queries, splits
+from settlebook.matching import links, queries, splits, subsets
 from tests.support.tables import connect, records, tuples, write_tables
 
 
@@ -80,6 +82,13 @@ def test_each_kind_of_split_payment_is_found(spark, tmp_path):
         (9, 30001, march(8), 2),
         # Placed after the only stray of its amount was paid.
         (10, 77777, march(60), 1),
+        (11, 500000, march(9), 1),
+        (12, 900000, march(10), 1),
+        (13, 123456, march(11), 1),
+        (14, 41000001, march(12), 1),
+        (15, 52000001, march(13), 1),
+        (16, 67000001, march(14), 1),
+        (17, 3000030, march(15), 1),
     )
     accruals = records(
         "bank_order_id order_id amount",
@@ -91,8 +100,13 @@ def test_each_kind_of_split_payment_is_found(spark, tmp_path):
         *[(7, None, 9000), (8, None, 9)],
         (9, None, 50001),
         (10, None, 77777),
+        *[(11, None, 300000), (12, None, 200000), (12, None, 19)],
+        *[(13, None, 650000), (13, None, 17), (13, None, 250000)],
+        (300, None, 123456),
+        *[(14, 14, 1), (14, 15, 1), (14, 16, 1), (15, None, 108000000)],
+        *[(16, 904, 1000010), (17, 904, 23), (18, 904, 1000008), (299, 904, 1000012)],
     )
-    paid_on = [(number, march(20 + (7 if number == 8 else number))) for number in range(1, 11)]
+    paid_on = [(number, march(20 + (7 if number == 8 else number))) for number in range(1, 301)]
     folder = write_tables(
         tmp_path,
         order_lines=[{**line, "qty": 1} for line in lines],
@@ -109,7 +123,33 @@ def test_each_kind_of_split_payment_is_found(spark, tmp_path):
         (6, "same_payout", 7007, 2, 1),
         (7, "same_day", 9009, 2, 1),
         (8, "lump_sum", 50001, 1, 2),
+        (11, "neighbouring_payouts", 500000, 2, 1),
+        (12, "parts_of_payout", 900000, 2, 1),
+        (13, "single", 123456, 1, 1),
+        (14, "lump_sum_for_payout", 108000000, 1, 2),
+        (17, "parts_of_booked_order", 3000030, 3, 1),
     ]
+    assert set(tuples(members.where("set_id = 13"), "wait_days")) == {(309,)}
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_every_subset_within_reach_is_offered_once(spark):
+    rows = spark.range(40).selectExpr("id", "id DIV 25 AS team")
+    runs = subsets.with_neighbours(rows, ["team"], ["id"], F.col("id"), reach=4)
+    offered = runs.select(F.explode(subsets.subsets_with_first(F.col("run"), reach=4, max_parts=3)))
+    assert sorted(tuple(row[0]) for row in offered.collect()) == sorted(
+        ids
+        for parts in (2, 3)
+        for ids in combinations(range(40), parts)
+        if ids[-1] - ids[0] <= 4 and ids[0] // 25 == ids[-1] // 25
+    )
+
+
+def test_numbers_read_alike_in_any_unicode_form(spark, tmp_path):
+    numbers = ["É-12", "e\N{COMBINING ACUTE ACCENT}-１２", "E-12", "Й-1", "и\N{COMBINING BREVE} -1"]
+    folder = write_tables(tmp_path, erp_docs=[{"doc_no": number} for number in numbers])
+    found = queries.lookalike_document_numbers(spark, folder)
+    assert tuples(found, "doc_no original_doc_no") == [(numbers[1], "É-12"), (numbers[4], "Й-1")]
 
 
 @pytest.mark.parametrize("sample", ["medium_sample", "awkward_sample"])
