@@ -23,13 +23,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_sample():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_sample():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_sample(samples):
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_sample(samples):
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")
