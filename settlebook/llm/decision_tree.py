@@ -30,7 +30,8 @@ def grow_tree(
     majority = bool(2 * labels.sum() >= len(labels))
     if max_depth == 0 or labels.all() or not labels.any():
         return majority
-    cuts = [(*cut, number) for number, own in enumerate(values.T) if (cut := _best_cut(own, labels, min_leaf))]
+    best_cuts = (_best_cut(feature, labels, min_leaf) for feature in values.T)
+    cuts = [(*cut, number) for number, cut in enumerate(best_cuts) if cut]
     if not cuts:
         return majority
     _, threshold, number = min(cuts)

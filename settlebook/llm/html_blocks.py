@@ -23,6 +23,7 @@ FEATURES = (
     "outside_article",
     "in_body_text",
     "before_body_text",
+    "box_depth",
 )
 
 # Elements that end a block of text.
@@ -72,18 +73,27 @@ _HEADLINE_BONUS, _ARTICLE_BONUS = 8, 4
 
 @dataclass(eq=False)
 class _Element:
-    """An open block element. ``first`` and ``end`` bound the numbers of the blocks inside it."""
+    """A block element. ``first`` and ``end`` bound the numbers of the blocks inside it.
+
+    ``boxes`` counts the ``div`` elements around its text, and ``article`` is the enclosing element
+    that the markup calls an article, if any.
+    """
 
     tag: str
     first: int = 0
     end: float = float("inf")
+    boxes: int = 0
     in_furniture: bool = False
     in_frame: bool = False
-    in_article: bool = False
+    article: _Element | None = None
+
+    def holds(self, number: int) -> bool:
+        return self.first <= number < self.end
 
 
 @dataclass
 class _Block:
+    number: int
     text: str
     words: int
     link_density: float
@@ -100,37 +110,46 @@ def page_blocks(html: str) -> list[tuple]:
 
     ``link_density`` is the share of a block's characters that lie in links. The body text is the
     container whose own paragraphs hold the most prose, which needs no help from class names.
+    ``box_depth`` says how many more ``div`` elements wrap a block than wrap those paragraphs.
     """
     blocks = _BlockReader().read(html)
-    body = _body_text(blocks)
-    has_article = any(block.element.in_article and not block.in_furniture for block in blocks)
+    prose = [block for block in blocks if not block.in_furniture and block.link_density < 0.5]
+    body, paragraph_tag = _body_text(prose)
+    headlines = [block.number for block in prose if block.element.tag == "h1" and block.number < body.end]
+    headline = max(headlines, default=body.end)
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
 
-    def features(number: int, block: _Block) -> tuple:
+    def features(block: _Block) -> tuple:
+        number = block.number
+        is_own_box = block.element.tag == "div" and paragraph_tag != "div"
         return (
             *shallow[number + 1],
             *shallow[number],
             *shallow[number + 2],
-            block.element.tag == "h1",
+            number == headline,
             block.in_furniture,
-            block.element.in_article,
-            has_article and not block.element.in_article,
-            body.first <= number < body.end,
-            number + 1 == body.first,
+            body.article is not None and body.article.holds(number),
+            body.article is not None and not body.article.holds(number),
+            body.holds(number),
+            headline <= number < body.first,
+            max(block.parent.boxes - body.boxes, 0) + is_own_box,
         )
 
-    return [(block.text, *map(float, features(number, block))) for number, block in enumerate(blocks)]
+    return [(block.text, *map(float, features(block))) for block in blocks]
 
 
-def _body_text(blocks: list[_Block]) -> _Element:
-    prose = [block for block in blocks if not block.in_furniture and block.link_density < 0.5]
+def _body_text(prose: list[_Block]) -> tuple[_Element, str]:
+    """The container with the most prose of its own, and the tag of its longest paragraph."""
     opened = {after.parent for block, after in zip(prose, prose[1:]) if block.element.tag == "h1"}
+    paragraphs = [block for block in prose if block.element.tag != "h1"] or prose
+    if not paragraphs:
+        return _Element("", end=-1), ""
     scores: Counter[_Element] = Counter()
-    for block in prose:
-        if block.element.tag != "h1":
-            bonus = _HEADLINE_BONUS if block.parent in opened else 1
-            scores[block.parent] += block.words * bonus * (_ARTICLE_BONUS if block.parent.in_article else 1)
-    return max(scores, key=scores.get, default=_Element("", end=0))
+    for block in paragraphs:
+        bonus = _HEADLINE_BONUS if block.parent in opened else 1
+        scores[block.parent] += block.words * bonus * (_ARTICLE_BONUS if block.parent.article else 1)
+    longest = max(paragraphs, key=lambda block: (scores[block.parent], block.words))
+    return longest.parent, longest.element.tag
 
 
 class _BlockReader:
@@ -180,7 +199,8 @@ class _BlockReader:
         if words := "".join(self._parts).split():
             text = " ".join(words)
             density = self._linked_chars / (len(text) - len(words) + 1)
-            self._blocks.append(_Block(text, len(words), density, self._open[-1], self._open[-2]))
+            parent, element = self._open[-2:]
+            self._blocks.append(_Block(len(self._blocks), text, len(words), density, element, parent))
         self._parts, self._linked_chars = [], 0
 
     def _close(self, tag: str) -> None:
@@ -201,16 +221,19 @@ class _BlockReader:
         is_furniture = bool(names & _FURNITURE_WORDS or _HIDDEN.search(attributes))
         is_article = bool(names & _ARTICLE_WORDS)
         # Forms and page headers frame an article, but may also enclose one. Furniture never does.
-        is_frame = tag == "form" or "header" in names and not (outer.in_article or is_article)
-        self._open.append(
-            _Element(
-                tag,
-                first=len(self._blocks),
-                in_furniture=outer.in_furniture or is_furniture,
-                in_frame=is_frame or outer.in_frame and not is_article,
-                in_article=outer.in_article or is_article,
-            )
+        is_frame = tag == "form" or "header" in names and not (outer.article or is_article)
+        element = _Element(
+            tag,
+            first=len(self._blocks),
+            boxes=outer.boxes + (tag == "div"),
+            in_furniture=outer.in_furniture or is_furniture,
+            in_frame=is_frame or outer.in_frame and not is_article,
+            article=outer.article,
         )
+        # An ``<article>`` element says more than any class name inside it.
+        if is_article and not (outer.article and outer.article.tag == "article"):
+            element.article = element
+        self._open.append(element)
         self._open_tags[tag] += 1
 
 

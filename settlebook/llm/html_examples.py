@@ -33,14 +33,22 @@ _LAYOUTS = (
     "<div>{links}</div><div><p>{line}</p></div><div>{title}{story}</div><div><p>{line}</p></div>",
     "<nav>{menu}</nav>{title}{story}<footer>{prose}</footer>",
     "<main>{story}</main><div>{line}</div>",
+    "<div>{links}</div><div class='story'>{title}<div>{story}</div><div>{story}</div><div>{story}</div>"
+    "<div>{story}</div></div><div>{prose}</div>",
+    "<main><article>{title}{story}</article><section><h2>{label}</h2><p>{prose}</p><p>{prose}</p>"
+    "</section></main>",
+    "<div class='content'><div>{prose}</div><div>{title}{story}<div>{comments}</div></div>"
+    "<div>{teasers}</div><div>{line}</div></div>",
     "{story}",
     "<nav>{menu}</nav><div>{menu}</div><div>{links}</div><footer>{line}</footer>",
 )
+_STORY_PARTS = ("long", "long", "long", "short", "linked", "heading", "list", "insert")
 # Boilerplate that interrupts a story.
 _INSERTS = (
     "<div class='ad'>{line}</div>",
     "<aside><p>{prose}</p></aside>",
     "<div>{links}</div>",
+    "<div>{line}</div>",
     "<form><p>{line}</p></form>",
     "{menu}",
 )
@@ -73,8 +81,7 @@ class _PageWriter:
     def story(self) -> str:
         parts = [f"<p>{self._main_text(8, 120)}</p>"]
         for _ in range(self._chance.choice([0, 2, 5, 9, 14])):
-            kind = self._chance.choice(["long", "long", "short", "linked", "heading", "list", "insert"])
-            parts.append(self._story_part(kind))
+            parts.append(self._story_part(self._chance.choice(_STORY_PARTS)))
         return "".join(parts)
 
     def label(self) -> str:
