@@ -13,13 +13,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.columns import let, text_or_empty, unwrap_row
+from settlebook.llm.columns import let, row_hash, text_or_empty, unwrap_row
 from settlebook.operators.joins import lookup
 from settlebook.workspace import materialize_measured
 
@@ -76,13 +77,12 @@ def train_text_model(docs: DataFrame, examples_per_language: int = 5_000, seed:
     Rows without ``lang`` or without letters in ``text`` teach nothing. With no others, the model
     knows only the undetermined language, ``und``.
     """
-    labelled = docs.where("lang IS NOT NULL").select(
-        F.col("lang").cast("string"), text_or_empty("text").alias("text")
-    )
-    sizes = labelled.groupBy("lang").count()
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.col("count"))
-    sample = lookup(labelled, sizes, "lang", "inner").where(draw < examples_per_language)
-    counted = sample.select("lang", "text").mapInArrow(_count_trigrams, "lang string, bucket long, n long")
+    label = F.col("lang").cast("string")
+    sizes = docs.where("lang IS NOT NULL").groupBy(label).count().collect()
+    size = F.create_map(*map(F.lit, chain(*sizes))).cast("map<string,long>")[label]
+    sample = docs.where(F.pmod(row_hash(docs, seed), size) < examples_per_language)
+    examples = sample.select(label.alias("lang"), text_or_empty("text").alias("text"))
+    counted = examples.mapInArrow(_count_trigrams, "lang string, bucket long, n long")
     totals = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     if not len(totals):
         return TextModel((UNDETERMINED,), np.zeros((1, _BUCKETS), np.float32))
@@ -136,7 +136,8 @@ def identify_languages(
     prior = F.lit(corpus_prior)
     for level in _LEVELS:
         prior = _smoothed(F.col(f"{level}_votes"), prior, smoothing, len(model.languages))
-    suggested = F.coalesce(*(F.when(F.col("suffix").isin(own.split()), code) for code, own in SUFFIXES.items()))
+    suffix = F.col("suffix")
+    suggested = F.coalesce(*(F.when(suffix.isin(own.split()), code) for code, own in SUFFIXES.items()))
 
     def log_posterior(belief: Column, index: Column) -> Column:
         return (
