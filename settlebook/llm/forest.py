@@ -18,6 +18,9 @@ from itertools import islice
 
 import numpy as np
 
+# Positions in a forest, the best first, and their scores.
+Found = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -62,7 +65,7 @@ class Forest:
                 node = 2 * node + near
             yield self.orders[tree, bounds[node - splits] : bounds[node - splits + 1]]
 
-    def search(self, query: np.ndarray, own_id: int | None, k: int, budget: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: np.ndarray, own_id: int | None, k: int, budget: int) -> Found:
         """The positions and exact scores of the ``k`` best vectors in ``budget`` leaves.
 
         More leaves are opened while those hold too few vectors.
@@ -74,7 +77,7 @@ class Forest:
             is_candidate[next(leaves)] = True
         return self.rerank(query, np.flatnonzero(is_candidate & (self.ids != own_id)), k)
 
-    def rerank(self, query: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def rerank(self, query: np.ndarray, candidates: np.ndarray, k: int) -> Found:
         """The ``k`` best of the candidate positions, and their scores. Ties go to the smaller id."""
         # Unlike a matrix product, this sums every row in one order, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", self.vectors.take(candidates, axis=0), query)
@@ -129,7 +132,8 @@ def _grow_tree(
     medians = np.zeros(len(normals), np.float32)
     for level in range(depth):
         halves = _leaf_bounds(len(points), 2 ** (level + 1))
-        for node, (start, middle, end) in enumerate(zip(halves[::2], halves[1::2], halves[2::2]), 2**level - 1):
+        spans = zip(halves[::2], halves[1::2], halves[2::2])
+        for node, (start, middle, end) in enumerate(spans, 2**level - 1):
             members = points.take(order[start:end], axis=0)
             first, second = members[random.choice(end - start, 2, replace=False)]
             normals[node] = (first - second) / (np.linalg.norm(first - second) or 1)

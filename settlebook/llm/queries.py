@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from settlebook.llm.columns import text_or_empty
 from settlebook.llm.html_examples import example_pages
 from settlebook.llm.near_duplicates import near_duplicate_groups
 from settlebook.llm.shingles import Similarity
+from settlebook.llm.tool_calls import format_chats
 from settlebook.workspace import materialize_measured
 
 MIXTURE = mixing.Mixture(mixing.repeating_weights(3, 1, 2), budget=1.5, max_epochs=2)
@@ -120,6 +123,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "broken_rule")
 
 
+def formatted_chats(spark: SparkSession, folder: str, tools_file: str | None = None) -> DataFrame:
+    """Each conversation as canonical JSON. ``tools_file`` maps tool names to schemas, in JSON."""
+    tools = json.loads(Path(tools_file).read_text(encoding="utf-8")) if tools_file else {}
+    return format_chats(read_corpus_table(spark, folder, "conversations"), tools)
+
+
 def duplicate_groups(spark: SparkSession, folder: str, percent: int = 85) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
     return near_duplicate_groups(read_corpus_table(spark, folder, "documents"), Similarity(percent))

@@ -101,7 +101,7 @@ def test_repeated_rows_full_pieces_and_clashing_columns(spark):
     rows = [(None, 5)] * 1000 + [(1, 10)] * 3
     pieces = with_clashes(table(spark, "id long, length int", rows), "rank", "row", "draw", "offset")
     packed = packing.pack_pieces(pieces, 10, packing.Search(pool_size=100)).collect()
-    assert Counter((row.id, row.length, row["rank"]) for row in packed) == {(None, 5, "mine"): 1000, (1, 10, "mine"): 3}
+    assert Counter((row.id, row.length, row["rank"]) for row in packed) == Counter((*row, "mine") for row in rows)
     assert sequence_loads(packed) == [10] * 503
 
 

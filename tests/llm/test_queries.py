@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from settlebook import cli
 from settlebook.llm import queries
+from settlebook.llm.__main__ import JOBS
 from settlebook.workspace import materialize_measured
 from tests.llm.corpus import ODD_TEXTS, prose, split_words, table, with_clashes
 from tests.llm.test_near_duplicates import edited, plain_groups
@@ -77,6 +79,12 @@ def test_no_python_runs_on_the_rows(spark, small_sample, query, capsys):
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))
 
 
+def test_the_command_line_formats_every_message(spark, small_sample, store):
+    cli.main(["formatted_chats", small_sample, "--save", store], JOBS)
+    messages = pq.read_table(f"{small_sample}/conversations.parquet")
+    assert sum(pq.read_table(store)["n_messages"].to_pylist()) == len(messages)
+
+
 def test_every_stage_takes_effect(spark, tmp_path):
     # The address is made up for the test.
     clean, private = [prose(seed, 200) for seed in range(6)], f"{prose(9, 5000)} ann@example.org"

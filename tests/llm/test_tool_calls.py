@@ -33,7 +33,7 @@ def shuffled_graph():
 CHATS = {
     "canonical": [
         ("user", 'say "é"\n'),
-        (CALL, '{"name": "look", "id": 7, "arguments": "{\\"z\\": {\\"b\\": 1.50, \\"a\\": [null]}, \\"at\\": \\"x\\"}"}'),
+        call(7, arguments='{"z": {"b": 1.50, "a": [null]}, "at": "x"}'),
         ("assistant", None),
         (RESULT, '{"content": {"y": true,  "x": "\\u00e9"}, "id": "7"}'),
     ],
