@@ -66,7 +66,8 @@ def fit_and_score(
         .sortWithinPartitions(*inputs, "label")
         .select("label", "weight", features.alias("features"))
     )
-    total, positive = examples.selectExpr("zeroifnull(sum(weight))", "zeroifnull(sum(weight * label))").first()
+    sizes = examples.selectExpr("zeroifnull(sum(weight))", "zeroifnull(sum(weight * label))")
+    total, positive = sizes.first()
     if positive in (0, total):
         return scored.withColumn("probability", F.lit((positive + 1) / (total + 2)))
 

@@ -41,7 +41,12 @@ def meet_bank_orders(mentions: DataFrame, order: str, *also: Column) -> DataFram
 
 def distinct_bank_orders(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """The validly dated payouts that the orders of exported ``rows`` name as their refund's."""
-    mentions = documented_orders(rows).join(order_references(lines), "order_id")
+    return named_bank_orders(rows, order_references(lines))
+
+
+def named_bank_orders(rows: DataFrame, references: DataFrame) -> DataFrame:
+    """``distinct_bank_orders``, where each order's refund reference is known already."""
+    mentions = documented_orders(rows).join(references, "order_id")
     met = meet_bank_orders(mentions, "first_seq", F.sum("document_rows").alias("document_rows"))
     return met.where(F.isnotnull("paid_on")).drop("bank_order_date")
 

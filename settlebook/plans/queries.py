@@ -29,7 +29,7 @@ from settlebook.sources.landing import landed_archives, landed_workbooks
 from settlebook.sources.snapshots import Snapshot, open_snapshot, publish_tables
 from settlebook.sources.tables import has_table, read_table, read_table_or_empty, read_tables
 from settlebook.sources.wide_report import read_report_cells, read_report_comments
-from settlebook.workspace import work_folder
+from settlebook.workspace import concurrently, work_folder
 
 _VERDICT_COLUMNS = ("doc_no", "order_id", "market_amount", "total", "verdict")
 _STATUS_COLUMNS = ("doc_no", "order_id", "market_amount", "status", "total", "verdict")
@@ -43,11 +43,13 @@ def reconcile(spark: SparkSession, folder: str, output: str | None = None) -> Da
     erp_docs, lines, settlements, authors = read_tables(
         spark, folder, "erp_docs", "order_lines", "settlements", "authors"
     )
-    publish_tables(
-        output or work_folder(spark, "reconciliation"),
-        invalid_dates=reconciliation.invalid_dates(erp_docs, lines),
+    root = output or work_folder(spark, "reconciliation")
+    verdicts, _ = concurrently(
+        spark,
+        lambda: reconciliation.reconcile(erp_docs, lines, settlements, authors),
+        lambda: publish_tables(root, invalid_dates=reconciliation.invalid_dates(erp_docs, lines)),
     )
-    return reconciliation.reconcile(erp_docs, lines, settlements, authors)
+    return verdicts
 
 
 def reconcile_all_payouts(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from settlebook.operators.layout import history_cells
 from settlebook.operators.orders import attach_orders, by_order, order_summary, order_sums
 from settlebook.operators.postings import order_periods
 from settlebook.sources.wide_report import write_wide_report
-from settlebook.workspace import concurrently, materialize
+from settlebook.workspace import concurrently, materialize, materialize_measured
 
 
 def reconcile(
@@ -27,10 +27,11 @@ def reconcile(
     points if the document is dated. An integration document that a manager re-entered is
     cancelled.
     """
-    referenced = payouts.distinct_bank_orders(erp_docs, lines)
+    orders = materialize_measured(order_summary(lines).drop("line_count"))
+    referenced = payouts.named_bank_orders(erp_docs, orders.where(F.isnotnull("bank_order_id")))
     paid = payouts.settled_per_order(payouts.referenced_settlements(settlements, referenced))
     return (
-        cancel_superseded(kept_documents(erp_docs), authors, order_summary(lines), paid)
+        cancel_superseded(kept_documents(erp_docs), authors, orders, paid)
         .withColumn("total", or_zero("settled") + _credited_points())
         .select(
             "doc_no",
@@ -91,7 +92,8 @@ def export_wide_ledger(
     )
     columns = sorted([*paid_columns, *order_periods(documents, "doc_ts", [POINTS])])
     ledger = history_cells(documents, lines, transactions).withColumn("verdict", classify_payment())
-    write_wide_report(ledger, columns, "seq", path)
+    # Sorting first samples its input, which would run these joins a second time.
+    write_wide_report(materialize(ledger), columns, "seq", path)
 
 
 def invalid_document_times(erp_docs: DataFrame) -> DataFrame:

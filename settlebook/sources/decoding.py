@@ -122,7 +122,7 @@ def member_records(required: Mapping[str, Sequence[str]], content: bytes) -> Ite
 
 
 def sheet_rows(
-    required: Sequence[str], wanted: Sequence[str], with_others: bool, content: bytes
+    required: Sequence[str], wanted: Sequence[str], with_others: bool, content: bytes, header_only: bool = False
 ) -> Iterator[tuple]:
     """``(row_no, fields, other cells, problem)`` for each non-empty row of the first sheet.
 
@@ -142,7 +142,7 @@ def sheet_rows(
     leftmost = {header: column_no for column_no, header in sorted(headers.items(), reverse=True)}
     places = [leftmost.get(header) for header in wanted]
     unbound = [column_no for column_no in headers if with_others and column_no not in places]
-    for row_no, cells in rows.items():
+    for row_no, cells in [(1, headers)] if header_only else rows.items():
         others = [(place, headers[place], cells[place]) for place in unbound if place in cells]
         yield row_no, [cells.get(place) for place in places], others, None
 

@@ -20,5 +20,5 @@ def audit_report_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_period_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Sort the period headers of old ledger workbooks as the report would, unreadable ones last."""
-    decoded = workbooks.decode_ledgers(landed_workbooks(spark, folder))
+    decoded = workbooks.decode_ledgers(landed_workbooks(spark, folder), header_only=True)
     return workbooks.order_period_labels(workbooks.period_labels(decoded))

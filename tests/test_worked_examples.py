@@ -78,7 +78,8 @@ def test_documents_are_relinked_by_number_before_amount(run):
     noon = "10.03.2025 12:00:00"
     documents = records(
         "doc_no doc_ts order_id erp_amount",
-        *[("linked", noon, 1, 50), ("named", noon, 99, 50), ("priced", noon, None, "50.50"), ("undated", "", None, 50)],
+        *[("linked", noon, 1, 50), ("named", noon, 99, 50)],
+        *[("priced", noon, None, "50.50"), ("undated", "", None, 50)],
     )
     sold = lines(
         "order_id partner_order_id price order_date",
