@@ -53,6 +53,12 @@ def move_into_place(spark: SparkSession, staged: str, target: str) -> None:
         raise FileExistsError(f"Could not create {target}; another run may have written it")
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this run has made removed when the application ends."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.deleteOnExit(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = _locate(spark, path)

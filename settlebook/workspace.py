@@ -12,6 +12,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from settlebook.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Step = TypeVar("Step")
@@ -48,11 +50,13 @@ def materialize_measured(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a table whose real size Spark knows.
 
     A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In a loop
-    of joins they soon have millions of digits, and planning grinds to a halt.
+    of joins they soon have millions of digits, and planning grinds to a halt. The table gets a
+    new folder of its own, which is removed when the application ends.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "intermediate")
     rows.write.parquet(path)
+    filesystem.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
