@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -179,3 +180,47 @@ def test_split_payments_balance_and_use_nothing_twice(spark, request, sample):
     settled = [(m.order_id, m.amount) for sides in sets.values() for m in sides["order"]]
     assert Counter(used) <= Counter(strays)
     assert Counter(settled) <= Counter(shortfalls)
+
+
+def test_recall_and_precision_on_planted_splits_among_unrelated_strays(spark, tmp_path, record_property):
+    rng = random.Random(3)
+    lines, accruals, planted = [], [], {}
+
+    def money():
+        return Decimal(rng.randrange(10_000, 500_000)) / 100
+
+    def owe(amount, day):
+        lines.append({"order_id": len(lines) + 1, "qty": 1, "price": amount, "order_date": march(day - 9)})
+        return len(lines)
+
+    # Payout n is paid on day n. Besides the planted sets come as many strays and debts that match nothing.
+    for number in range(200):
+        day, parts = rng.randrange(1, 300), [money() for _ in range(rng.randint(2, 5))]
+        kind = ("booked", "payout", "days", "lump")[number % 4]
+        if kind == "lump":
+            orders = [owe(part + 1, day - place) for place, part in enumerate(parts)]
+            accruals += [*((day, order, 1) for order in orders), (day + 200, None, sum(parts))]
+            parts = [sum(parts)]
+        else:
+            parts = parts[:2] if kind == "days" else parts
+            orders, step = [owe(sum(parts), day)], {"booked": 11, "payout": 0, "days": 1}[kind]
+            booked = 9000 + number if kind == "booked" else None
+            accruals += [(day + step * place, booked, part) for place, part in enumerate(parts)]
+        planted[frozenset(orders), frozenset(parts)] = kind
+        accruals.append((rng.randrange(1, 300), None, money()))
+        owe(money(), rng.randrange(1, 300))
+
+    folder = write_tables(
+        tmp_path,
+        order_lines=lines,
+        settlements=records("bank_order_id order_id amount", *accruals),
+        bank_orders=[{"bank_order_id": day, "paid_on": march(day)} for day in range(1, 500)],
+    )
+    sets = defaultdict(lambda: (set(), set()))
+    for member in queries.match_split_payments(spark, folder).collect():
+        is_stray = member.side == "stray"
+        sets[member.set_id][is_stray].add(member.amount if is_stray else member.order_id)
+    right = [kind for (orders, parts), kind in planted.items() if (orders, parts) in sets.values()]
+
+    record_property("found", {**Counter(right), "proposed": len(sets)})
+    assert len(right) >= 0.9 * len(planted) and len(right) >= 0.9 * len(sets)

@@ -3,8 +3,8 @@
 import io
 import re
 import zipfile
-from collections import Counter
-from datetime import date
+from collections import Counter, defaultdict
+from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from html import unescape
 
@@ -63,10 +63,9 @@ def csv_rows(parts, member, header):
     return [[field or None for field in record] for record in table[header].values]
 
 
-@pytest.fixture(scope="module")
-def exported(medium_sample):
+def read_exports(folder, table="workbooks"):
     found = []
-    for book, parts in unpacked(medium_sample, "workbooks", book_kind="erp"):
+    for book, parts in unpacked(folder, table, book_kind="erp"):
         sheet = first_sheet(parts)
         places = {header: letters for letters, header in sheet.pop(1).items()}
         for row_no, cells in sheet.items() if set(files.ERP_HEADER) <= set(places) else []:
@@ -75,10 +74,9 @@ def exported(medium_sample):
     return found
 
 
-@pytest.fixture(scope="module")
-def ordered(medium_sample):
+def read_orders(folder, table="report_archives"):
     found = []
-    for archive, parts in unpacked(medium_sample, "report_archives", report_kind="orders"):
+    for archive, parts in unpacked(folder, table, report_kind="orders"):
         lines = csv_rows(parts, files.ORDERS_CSV, files.ORDER_HEADER) or []
         for row_no, (order, status, qty, price, points, payout, day) in enumerate(lines, 1):
             fields = (whole(order), status, whole(qty), amount(price), amount(points), whole(payout))
@@ -86,10 +84,10 @@ def ordered(medium_sample):
     return found
 
 
-@pytest.fixture(scope="module")
-def paid(medium_sample):
+def read_payouts(folder, table="report_archives"):
+    """The transactions of each payout's last readable report, by payout."""
     latest = {}
-    for archive, parts in unpacked(medium_sample, "report_archives", report_kind="settlement"):
+    for archive, parts in unpacked(folder, table, report_kind="settlement"):
         members = {
             "accrual": csv_rows(parts, files.ACCRUALS_CSV, files.PAYOUT_HEADER),
             "return": csv_rows(parts, files.RETURNS_CSV, files.PAYOUT_HEADER),
@@ -101,7 +99,29 @@ def paid(medium_sample):
                 for kind, rows in members.items()
                 for row_no, (order, total) in enumerate(rows, 1)
             ]
-    return [row for rows in latest.values() for row in rows]
+    return latest
+
+
+def moment(text, pattern):
+    try:
+        return datetime.strptime(text, pattern) if text == " ".join(text.split()) else None
+    except (AttributeError, ValueError):
+        return None
+
+
+@pytest.fixture(scope="module")
+def exported(medium_sample):
+    return read_exports(medium_sample)
+
+
+@pytest.fixture(scope="module")
+def ordered(medium_sample):
+    return read_orders(medium_sample)
+
+
+@pytest.fixture(scope="module")
+def paid(medium_sample):
+    return [row for rows in read_payouts(medium_sample).values() for row in rows]
 
 
 def test_exports(spark, medium_sample, exported):
@@ -159,3 +179,40 @@ def test_the_close(spark, tmp_path, medium_sample, exported, ordered, paid):
     from_tables = queries.close_month(spark, folder, month=JANUARY, run_date=JANUARY)
     from_files = queries.close_month_from_files(spark, medium_sample)
     assert tuples(from_files) == tuples(from_tables.drop("comment_text"))
+
+
+def test_the_second_close(spark, medium_sample):
+    documents, reports, counted = {}, {}, set()
+    for month, prefix in (("2026-01", ""), ("2026-02", "next_")):
+        orders = defaultdict(lambda: {"worth": 0, "points": 0})
+        for *_, order_id, _, qty, price, points, payout, day in read_orders(medium_sample, f"{prefix}report_archives"):
+            order = orders[order_id]
+            order["worth"] += (qty or 0) * (price or 0)
+            order["points"] += points or 0
+            for name, value in (("payout", payout), ("day", day)):
+                if value is not None:
+                    order.setdefault(name, value)
+        orders.pop(None, None)
+
+        exports = read_exports(medium_sample, f"{prefix}workbooks")
+        arrivals = [{"number": row[2], "time": row[3], "order_id": row[4]} for row in exports if row[2] is not None]
+        first_days = {}
+        for row in [*documents.values(), *arrivals]:
+            row.update(orders.get(row["order_id"], {}))
+            first_days.setdefault(row.get("payout"), row.get("day"))
+            if str(moment(row["time"], "%d.%m.%Y %H:%M:%S")).startswith(month):
+                row["credited"] = row.get("points", 0)
+            documents.setdefault(row["number"], row)
+        counted |= {payout for payout, day in first_days.items() if moment(day, "%d.%m.%Y")}
+        reports |= read_payouts(medium_sample, f"{prefix}report_archives")
+
+    received = Counter()
+    for payout in counted:
+        for *_, order_id, total in reports.get(payout, []):
+            received[order_id] += total or 0
+    del received[None]
+    closed = queries.close_next_month_from_files(spark, medium_sample)
+    assert tuples(closed, "doc_no market_amount total") == in_order(
+        (number, row.get("worth"), received[row["order_id"]] + row.get("credited", 0))
+        for number, row in documents.items()
+    )
