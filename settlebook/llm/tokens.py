@@ -17,8 +17,9 @@ from settlebook.llm.columns import text_or_empty
 
 TOKEN = np.dtype("<u4")
 
-# How a byte-level tokenizer cuts text before it merges bytes.
-_PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How a byte-level tokenizer cuts text before it merges bytes. The strides of 256 change no match,
+# but keep the regex engine's stack from overflowing on megabytes of white space.
+_PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s+(?!\S)|\s+"""
 # The bytes with which white space can begin in UTF-8.
 _BLANK_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _BYTES_AT_ONCE = 8_000_000

@@ -54,6 +54,11 @@ def test_ids_equal_those_of_the_tokenizers_library(encoder, tokenize, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(["skipped", *texts])[1:])] == list(map(tokenize, texts))
 
 
+def test_long_runs_of_one_character(encoder, tokenize):
+    texts = [*("\n" * length + "x" for length in range(255, 260)), "\n" * 1_100_000, "a" * 100_000]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(tokenize, texts))
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         tokens.read_vocabulary(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
