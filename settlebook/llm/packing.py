@@ -25,6 +25,7 @@ from settlebook.workspace import materialize_measured
 _INDIVIDUALS = "pool long, island long, cost double, bins binary"
 _PLACES = "rank long, sequence_id long, offset long"
 _ISLANDS_PER_TASK = 256
+_PIECES_PER_BUCKET = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -113,7 +114,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
     # Full pieces rank last. They take no part in the search, and each is a sequence by itself.
     longer_pieces = (counts.cumsum() - counts)[::-1]
     first_rank = F.lit(np.append(longer_pieces, counts.sum()))[(F.col("length") - 1).cast("int")]
-    ranked = shuffled_offsets(rows, "length", "draw", F.lit(1), "rank", bucket_bits=8)
+    bucket_bits = max(8, (max(histogram.values(), default=0) // _PIECES_PER_BUCKET).bit_length())
+    ranked = shuffled_offsets(rows, "length", "draw", F.lit(1), "rank", bucket_bits=bucket_bits)
     ranked = ranked.withColumn("rank", first_rank + F.col("rank"))
 
     places = _search_places(pieces.sparkSession, _Pools(lengths, counts, capacity, search))
