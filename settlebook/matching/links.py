@@ -116,6 +116,7 @@ class _Links:
         self._links = salted.repartition(source, "salt").sortWithinPartitions(source, "salt").persist()
         self._folder = work_folder(self._spark, "reached")
         filesystem.make_folder(self._spark, self._folder)
+        filesystem.remove_at_exit(self._spark, self._folder)
 
     def reached(self) -> DataFrame:
         """Every target so far, with the ``round_no`` that first led to it."""
