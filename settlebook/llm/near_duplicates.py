@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.columns import whole_row
+from settlebook.llm.columns import let, whole_row
 from settlebook.llm.shingles import Similarity, full_set, sketch
 from settlebook.llm.tiles import TILE, read_tiles
 from settlebook.matching.links import connected_components
@@ -33,6 +33,9 @@ MAX_BROADCAST_IDS = 2_000_000
 # A block counts a document once for every so many shingles that it has begun.
 _SHINGLES_PER_UNIT = 1000
 
+_MATCHED = "entry long, low_block long, high_block long, matched array<struct<doc_id: long, block: long>>"
+_ARROW_SEATS = pa.list_(pa.struct({"doc_id": pa.int64(), "block": pa.int64()}))
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 500
@@ -48,31 +51,25 @@ def near_duplicate_groups(
     their sets. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    sketches = materialize_measured(
-        texts.select("doc_id", sketch("text", similarity).alias("sketch")).select("doc_id", "sketch.*")
-    )
-    documents = (
-        sketches.groupBy("doc_id").agg(F.max(F.struct("size", "fingerprint")).alias("set"))
-    ).select("doc_id", "set.*")
-    originals = materialize_measured(
-        documents.where("size > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    )
-
-    candidates = _candidates(_only(sketches, originals), similarity)
+    sketches = materialize_measured(texts.select("doc_id", sketch("text", similarity).alias("set")))
+    candidates = _candidates(sketches, similarity)
     candidate_texts = texts.join(_few(candidates.select("doc_id")), "doc_id", "left_semi")
-    full_sets = candidate_texts.select("doc_id", F.inline(F.array(full_set("text", similarity))))
-    sets = materialize_measured(
-        _only(full_sets, originals)
-        .select("doc_id", "size", F.col("values").alias("shingles"))
-        .join(candidates, "doc_id")
-    )
-
-    members = _regrouped(sets.withColumn("group", F.col("doc_id")), _hub_links(sets, similarity))
-    members = materialize_measured(members.select("doc_id", "group", "size", "entries"))
-    members = _regrouped(members, _remaining_links(members, sets, similarity, block_size))
+    full_sets = _largest_set(candidate_texts.select("doc_id", full_set("text", similarity).alias("set")))
+    sets = materialize_measured(full_sets.withColumnRenamed("values", "shingles").join(candidates, "doc_id"))
 
-    smallest = originals.join(members.select("doc_id", "group"), "doc_id", "left").select(
-        "fingerprint", F.coalesce("group", "doc_id").alias("component_id")
+    members = materialize_measured(_grouped_around_hubs(sets, similarity))
+    merged = connected_components(_remaining_links(members, sets, similarity, block_size))
+    members = lookup(members, merged.toDF("group", "component"), "group").select(
+        "doc_id", "fingerprint", F.coalesce("component", "group").alias("component")
+    )
+    firsts = members.groupBy("component").agg(F.min("doc_id").alias("doc_id"))
+    linked = lookup(members.drop("doc_id"), firsts, "component", "inner").drop("component")
+
+    documents = _largest_set(sketches.withColumn("set", F.col("set").dropFields("values")))
+    smallest = (
+        linked.unionByName(documents.where("size > 0").drop("size"))
+        .groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("component_id"))
     )
     component = F.coalesce("component_id", "doc_id")
     return lookup(documents, smallest, "fingerprint").select(
@@ -106,15 +103,19 @@ def _few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_IDS else stored
 
 
-def _only(sets: DataFrame, originals: DataFrame) -> DataFrame:
-    """One row of ``sets`` for each document that stands for its exact copies."""
-    key = ["doc_id", "fingerprint"]
-    return sets.dropDuplicates(key).join(originals, key, "left_semi")
+def _largest_set(rows: DataFrame) -> DataFrame:
+    """One row for each ``doc_id``, with the fields of its largest ``set``."""
+    return rows.groupBy("doc_id").agg(F.max("set").alias("set")).select("doc_id", "set.*")
+
 
+def _candidates(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that share enough ``entries`` for a match, with these from rare to common.
 
-def _candidates(signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that share enough ``entries`` for a match, with these from rare to common."""
-    postings = signatures.select("doc_id", F.explode("values").alias("entry"))
+    Of documents with equal sets, only the first is posted.
+    """
+    first = F.min(F.struct("doc_id", "values")).alias("first")
+    originals = _largest_set(sketches).groupBy("fingerprint").agg(first)
+    postings = originals.select("first.doc_id", F.explode("first.values").alias("entry"))
     lengths = postings.groupBy("entry").agg(F.count("*").alias("length")).where("length > 1")
     return materialize_measured(
         lookup(postings, lengths, "entry", "inner")
@@ -133,36 +134,26 @@ def _prefix(similarity: Similarity) -> Column:
     return F.explode(F.slice("entries", 1, length)).alias("entry")
 
 
-def _hub_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The confirmed links of documents to the most central one in their prefix lists."""
+def _grouped_around_hubs(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each document a ``group``: the most central one in its prefix lists if linked, else itself."""
     standing = F.struct((-F.col("centrality")).alias("rank"), "doc_id")
     postings = sets.select("doc_id", standing.alias("standing"), _prefix(similarity))
     hubs = postings.groupBy("entry").agg(F.min("standing").alias("hub"))
     pairs = (
         lookup(postings.drop("standing"), hubs, "entry", "inner")
         .groupBy("doc_id")
-        .agg(F.min("hub")["doc_id"].alias("hub_id"))
-        .where("doc_id <> hub_id")
+        .agg(F.nullif(F.min("hub")["doc_id"], F.col("doc_id")).alias("hub_id"))
     )
     hub_sets = sets.select(
         F.col("doc_id").alias("hub_id"), F.struct("size", "entries", "shingles").alias("hub")
     )
-    collisions = F.size(F.array_intersect("entries", "hub.entries"))
+    is_match = F.size(F.array_intersect("entries", "hub.entries")) >= similarity.min_collisions
     shared = F.size(F.array_intersect("shingles", "hub.shingles")).cast("long")
-    return (
-        lookup(pairs.join(sets, "doc_id"), hub_sets, "hub_id", "inner")
-        .where(collisions >= similarity.min_collisions)
-        .where(similarity.is_reached(shared, F.col("size"), F.col("hub.size")))
-        .select("doc_id", "hub_id")
-    )
-
-
-def _regrouped(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Replace each ``group`` by the smallest one that ``links`` lead to from it."""
-    components = materialize_measured(connected_components(links))
-    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
-    merged = lookup(components, smallest, "component").select(F.col("node").alias("group"), "smallest")
-    return lookup(members, merged, "group").withColumn("group", F.coalesce("smallest", "group"))
+    is_linked = is_match & let(shared, lambda n: similarity.is_reached(n, F.col("size"), F.col("hub.size")))
+    if_needed = F.when(F.isnotnull("hub_id"), F.col("shingles"))
+    followers = pairs.join(sets, "doc_id").withColumn("shingles", if_needed)
+    group = F.when(is_linked, F.col("hub_id")).otherwise(F.col("doc_id")).alias("group")
+    return lookup(followers, hub_sets, "hub_id").select("doc_id", group, "size", "fingerprint", "entries")
 
 
 def _remaining_links(
@@ -176,8 +167,8 @@ def _remaining_links(
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matched = [tile.matched_ids() for tile in read_tiles(batch, similarity)]
-            yield batch.select(TILE).append_column("matched", pa.array(matched, pa.list_(pa.int64())))
+            matched = [tile.matched_seats() for tile in read_tiles(batch, similarity)]
+            yield batch.select(TILE).append_column("matched", pa.array(matched, _ARROW_SEATS))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,14 +181,9 @@ def _remaining_links(
         by_tile = seats.repartition(*TILE).groupBy(*TILE)
         return by_tile.agg(F.sort_array(F.collect_list(member)).alias("members"))
 
-    seats = materialize_measured(_seats(members, sets, similarity, block_size))
-    matched = (
-        gathered(seats.join(members, "doc_id"))
-        .mapInArrow(match, "entry long, low_block long, high_block long, matched array<long>")
-        .select(*TILE, F.explode("matched").alias("doc_id"))
-    )
-    needed = seats.join(matched, [*TILE, "doc_id"], "left_semi").join(members, "doc_id")
-    with_sets = needed.join(sets.select("doc_id", "shingles"), "doc_id")
+    seats = lookup(_seats(members, sets, similarity, block_size), members, "doc_id", "inner")
+    matched = gathered(seats).mapInArrow(match, _MATCHED).select(*TILE, F.inline("matched"))
+    with_sets = matched.join(members, "doc_id").join(sets.select("doc_id", "shingles"), "doc_id")
     return gathered(with_sets, "shingles").mapInArrow(confirm, "group long, other long")
 
 
@@ -211,10 +197,12 @@ def _seats(members: DataFrame, sets: DataFrame, similarity: Similarity, block_si
     postings = members.select("doc_id", "group", units, _prefix(similarity))
     postings = materialize_measured(lookup(postings, _open_lists(postings), "entry", "inner"))
     is_long = F.col("list_units") > block_size
-    loners = _loners(sets.join(postings.where(is_long), "doc_id", "left_semi"), similarity)
-    hopeful = postings.where(is_long).join(loners, "doc_id", "left_anti")
-    hopeful = hopeful.select("doc_id", "group", "units", "entry")
-    postings = postings.where(~is_long).unionByName(lookup(hopeful, _open_lists(hopeful), "entry", "inner"))
+    in_long_lists = postings.where(is_long).select("doc_id", "group", "units", "entry")
+    if not in_long_lists.isEmpty():
+        loners = _loners(sets.join(in_long_lists, "doc_id", "left_semi"), similarity)
+        hopeful = in_long_lists.join(loners, "doc_id", "left_anti")
+        still_open = lookup(hopeful, _open_lists(hopeful), "entry", "inner")
+        postings = postings.where(~is_long).unionByName(still_open)
 
     settled_units = F.when(is_long, F.col("largest.units")).otherwise(0)
     settled_blocks = F.ceil(settled_units / block_size)
@@ -259,8 +247,8 @@ def _loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
         shingles.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
         .where("holders = 1")
-        .groupBy("doc_id", "size")
-        .count()
+        .groupBy("doc_id")
+        .agg(F.min("size").alias("size"), F.count("*").alias("count"))
     )
     shared = F.col("size") - F.col("count")
     return private.where(~similarity.is_reached(shared, F.col("size"), shared)).select("doc_id")

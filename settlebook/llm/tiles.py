@@ -25,7 +25,7 @@ class Tile:
 
     def __init__(self, entry: int, is_one_block: bool, members: pa.StructArray, similarity: Similarity):
         self._members, self._similarity, self._is_one_block = members, similarity, is_one_block
-        self.ids, self._sizes, self._blocks, self._groups = (
+        self._ids, self._sizes, self._blocks, self._groups = (
             members.field(name).to_numpy().copy() for name in ("doc_id", "size", "block", "group")
         )
         entries, owners = _flatten(members.field("entries"))
@@ -60,12 +60,12 @@ class Tile:
             if others.size:
                 yield own, others
 
-    def matched_ids(self) -> np.ndarray:
-        """The members that have a match, and whose full sets are therefore needed."""
-        has_match = np.zeros(len(self.ids), bool)
+    def matched_seats(self) -> list[tuple[int, int]]:
+        """The id and block of each member that has a match, and whose full set is therefore needed."""
+        has_match = np.zeros(len(self._ids), bool)
         for own, others in self.matches():
             has_match[own] = has_match[others] = True
-        return self.ids[has_match]
+        return list(zip(self._ids[has_match].tolist(), self._blocks[has_match].tolist()))
 
     def confirmed_links(self) -> Iterator[tuple[int, int]]:
         """Pairs of groups that the members' full ``shingles`` show to be linked, without cycles."""
