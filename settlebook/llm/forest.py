@@ -13,7 +13,6 @@ from __future__ import annotations
 import heapq
 import io
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
@@ -22,7 +21,6 @@ import numpy as np
 Found = tuple[np.ndarray, np.ndarray]
 
 
-@dataclass(frozen=True)
 class Forest:
     """Vectors in the order of their ids, and per tree its splits and its leaves' members.
 
@@ -30,20 +28,25 @@ class Forest:
     node's line, and ``medians`` the point at which the line is cut.
     """
 
-    ids: np.ndarray
-    vectors: np.ndarray
-    orders: np.ndarray
-    normals: np.ndarray
-    medians: np.ndarray
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, orders: np.ndarray, normals: np.ndarray, medians: np.ndarray
+    ) -> None:
+        self.ids, self.orders, self.normals, self.medians = ids, orders, normals, medians
+        self.vectors = vectors.astype(np.float64, copy=False)
+        self._points = _lift(self.vectors)
 
     def to_bytes(self) -> bytes:
+        """The forest, with its vectors in single precision if that loses nothing."""
+        with np.errstate(over="ignore"):
+            single = self.vectors.astype(np.float32)
+        vectors = single if np.array_equal(single, self.vectors) else self.vectors
         stored = io.BytesIO()
-        np.savez(stored, **vars(self))
+        np.savez(stored, self.ids, vectors, self.orders, self.normals, self.medians)
         return stored.getvalue()
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> Forest:
-        return cls(**np.load(io.BytesIO(stored)))
+        return cls(*np.load(io.BytesIO(stored)).values())
 
     def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
         """The members of the leaves of all trees, the most promising leaf first.
@@ -53,8 +56,7 @@ class Forest:
         """
         splits = self.medians.shape[1]
         bounds = _leaf_bounds(len(self.ids), splits + 1).tolist()
-        direction = _lift(query[None])[0]
-        margins = (self.normals @ direction - self.medians).tolist()
+        margins = list(map(memoryview, self.normals @ _lift(query[None])[0] - self.medians))
         queue = [(0.0, tree, 0) for tree in range(len(self.orders))]
         while queue:
             crossed, tree, node = heapq.heappop(queue)
@@ -77,13 +79,21 @@ class Forest:
             is_candidate[next(leaves)] = True
         return self.rerank(query, np.flatnonzero(is_candidate & (self.ids != own_id)), k)
 
+    def scan(self, query: np.ndarray, own_id: int | None, k: int) -> Found:
+        """The true ``k`` best, by brute force."""
+        return self.rerank(query, np.flatnonzero(self.ids != own_id), k)
+
     def rerank(self, query: np.ndarray, candidates: np.ndarray, k: int) -> Found:
-        """The ``k`` best of the candidate positions, and their scores. Ties go to the smaller id."""
+        """The ``k`` best of the candidate positions, and their scores. Ties go to the smaller id.
+
+        Single precision first rules out those that trail by more than its rounding can explain.
+        """
+        if len(candidates) > k:
+            rough = self._points.take(candidates, axis=0) @ _lift(query[None])[0]
+            rounding = 2 * (len(query) + 3) * np.finfo(np.float32).eps
+            candidates = candidates[rough >= np.partition(rough, -k)[-k] - rounding]
         # Unlike a matrix product, this sums every row in one order, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", self.vectors.take(candidates, axis=0), query)
-        if len(scores) > k:
-            contenders = ~(scores < np.partition(scores, -k)[-k])
-            candidates, scores = candidates[contenders], scores[contenders]
         best = np.argsort(-scores, kind="stable")[:k]
         return candidates[best], scores[best]
 
@@ -91,7 +101,7 @@ class Forest:
         """The fewest leaves per query in which the probes find ``recall`` of their true neighbours."""
         found_after = []
         for probe, own_id in zip(probes, own_ids):
-            nearest, _ = self.rerank(probe, np.flatnonzero(self.ids != own_id), k)
+            nearest, _ = self.scan(probe, own_id, k)
             missing = set(nearest.tolist())
             for opened, leaf in enumerate(self.leaves(probe), 1):
                 if not missing:

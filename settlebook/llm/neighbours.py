@@ -11,19 +11,23 @@ greatest vector. Other columns are ignored, and an empty table gives an empty re
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from settlebook.llm.forest import Forest, grow_forest
+from settlebook.llm.forest import Forest, Found, grow_forest
 from settlebook.operators.joins import lookup
 from settlebook.workspace import materialize_measured
 
 _INDEX = "dimensions int, shard long, shards long, forest binary"
-_MATCHES = "query_id long, vec_id long, score double"
+_MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# Every block of queries gets its own copy of the index, so blocks are about as large as shards.
+_BLOCK_SIZE = 32_768
+_FEWEST_BLOCKS = 3
 _MOST_TASKS = 100_000
 
 
@@ -44,8 +48,9 @@ def build_index(
         key = shard.select(["dimensions", "shard", "shards"]).slice(0, 1)
         return key.append_column("forest", pa.array([forest.to_bytes()]))
 
-    dealt, count = _deal(_usable(vectors), "shard", "shards", F.col("dimensions") / shard_values)
-    by_shard = dealt.repartition(max(count, 1), "dimensions", "shard").groupBy("dimensions", "shard")
+    shards = F.ceil(F.count("*") * F.col("dimensions") / shard_values)
+    dealt, count = _deal(_usable(vectors), "shard", "shards", shards)
+    by_shard = dealt.repartition(_tasks_for(count), "dimensions", "shard").groupBy("dimensions", "shard")
     return materialize_measured(by_shard.applyInArrow(grow, _INDEX))
 
 
@@ -56,7 +61,7 @@ def search_index(
     recall: float = 0.95,
     skip_own_id: bool = True,
     probes: int = 48,
-    block_size: int = 1024,
+    block_size: int = _BLOCK_SIZE,
 ) -> DataFrame:
     """The ``k`` nearest found for each query (``vec_id``, ``embedding``), or all if there are fewer.
 
@@ -68,17 +73,12 @@ def search_index(
     to find ``recall`` of their neighbours there.
     """
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        forest = Forest.from_bytes(shard["forest"][0].as_py())
-        block = block.sort_by("vec_id")
-        ids, points = block["vec_id"].to_pylist(), _matrix(block)
-        own_ids = ids if skip_own_id else [None] * len(ids)
-        step = -(-len(ids) // probes)
+    def search(forest: Forest, points: np.ndarray, own_ids: list[int | None]) -> list[Found]:
+        step = -(-len(points) // probes)
         budget = max(forest.budget_for(points[::step], own_ids[::step], k, recall), len(forest.orders))
-        positions, scores = zip(*(forest.search(*query, k, budget) for query in zip(points, own_ids)))
-        return _matches(ids, [forest.ids[found] for found in positions], scores)
+        return [forest.search(point, own_id, k, budget) for point, own_id in zip(points, own_ids)]
 
-    return _best(_blocks_at_shards(index, queries, block_size).applyInArrow(search, _MATCHES), k)
+    return _best(_search_shards(index, queries, search, skip_own_id, block_size), k)
 
 
 def measure_recall(
@@ -86,15 +86,11 @@ def measure_recall(
 ) -> float:
     """The share of the queries' true ``k`` nearest, by brute force, that ``found`` lists."""
 
-    def scan(shard: pa.Table, block: pa.Table) -> pa.Table:
-        forest = Forest.from_bytes(shard["forest"][0].as_py())
-        ids = block["vec_id"].to_pylist()
-        others = (np.flatnonzero((forest.ids != own) | (not skip_own_id)) for own in ids)
-        positions, scores = zip(*(forest.rerank(*query, k) for query in zip(_matrix(block), others)))
-        return _matches(ids, [forest.ids[best] for best in positions], scores)
+    def scan(forest: Forest, points: np.ndarray, own_ids: list[int | None]) -> list[Found]:
+        return [forest.scan(point, own_id, k) for point, own_id in zip(points, own_ids)]
 
     pair = ["query_id", "vec_id"]
-    exact = _best(_blocks_at_shards(index, queries, 1024).applyInArrow(scan, _MATCHES), k)
+    exact = _best(_search_shards(index, queries, scan, skip_own_id, _BLOCK_SIZE), k)
     hits = exact.join(found.select(*pair, F.lit(1.0).alias("hit")), pair, "left")
     return hits.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]
 
@@ -107,27 +103,47 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return materialize_measured(distinct.withColumn("dimensions", F.size("embedding")))
 
 
-def _deal(vectors: DataFrame, part: str, parts: str, share_of_part: Column) -> tuple[DataFrame, int]:
-    """Deal the vectors of each length to as many parts as they fill; also count all parts."""
-    sizes = vectors.groupBy("dimensions").agg(F.ceil(F.count("*") * share_of_part).alias(parts))
+def _deal(vectors: DataFrame, part: str, parts: str, how_many: Column) -> tuple[DataFrame, int]:
+    """Deal the vectors of each length to ``how_many`` parts, an aggregate; also count all parts."""
+    sizes = materialize_measured(vectors.groupBy("dimensions").agg(how_many.alias(parts)))
     dealt = lookup(vectors, sizes, "dimensions", "inner")
     count = sizes.agg(F.sum(parts)).first()[0] or 0
     return dealt.withColumn(part, F.pmod(F.xxhash64("vec_id", F.lit(part)), F.col(parts))), count
 
 
-def _blocks_at_shards(index: DataFrame, queries: DataFrame, block_size: int):
-    """One group for each block of queries and each shard of their length."""
-    blocks, count = _deal(_usable(queries), "block", "blocks", F.lit(1 / block_size))
+def _search_shards(
+    index: DataFrame, queries: DataFrame, search: Callable[..., list[Found]], skip_own_id: bool, block_size: int
+) -> DataFrame:
+    """What ``search`` finds for each block of queries in each shard of their length."""
+
+    def matches(shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(block):
+            return _MATCHES.empty_table()
+        forest, block = Forest.from_bytes(shard["forest"][0].as_py()), block.sort_by("vec_id")
+        ids = block["vec_id"].to_numpy()
+        own_ids = ids.tolist() if skip_own_id else [None] * len(ids)
+        positions, scores = zip(*search(forest, _matrix(block), own_ids))
+        owners = np.repeat(ids, [len(found) for found in positions])
+        return pa.table([owners, forest.ids[np.concatenate(positions)], np.concatenate(scores)], schema=_MATCHES)
+
+    needed = F.greatest(F.ceil(F.count("*") / block_size), F.lit(_FEWEST_BLOCKS))
+    blocks, count = _deal(_usable(queries), "block", "blocks", needed)
 
     def copies(rows: DataFrame, others: DataFrame, part: str, parts: str) -> DataFrame:
         counted = lookup(rows, others.select("dimensions", parts).distinct(), "dimensions", "inner")
         return counted.withColumn(part, F.explode(F.sequence(F.lit(0), F.col(parts) - 1)))
 
     cell = ["dimensions", "shard", "block"]
-    tasks = min(max(count * index.count(), 1), _MOST_TASKS)
+    tasks = _tasks_for(count * index.count())
     shards = copies(index, blocks, "block", "blocks").repartition(tasks, *cell)
     visitors = copies(blocks, index, "shard", "shards").repartition(tasks, *cell)
-    return _renamed(shards).groupBy(*cell).cogroup(_renamed(visitors).groupBy(*cell))
+    cells = _renamed(shards).groupBy(*cell).cogroup(_renamed(visitors).groupBy(*cell))
+    return cells.applyInArrow(matches, from_arrow_schema(_MATCHES))
+
+
+def _tasks_for(groups: int) -> int:
+    """Enough tasks that few of the groups, each a long piece of work, have to share one."""
+    return min(4 * groups + 1, _MOST_TASKS)
 
 
 def _renamed(rows: DataFrame) -> DataFrame:
@@ -139,11 +155,6 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _matches(query_ids: list[int], vec_ids: list[np.ndarray], scores: Sequence[np.ndarray]) -> pa.Table:
-    owners = np.repeat(np.array(query_ids, np.int64), [len(found) for found in vec_ids])
-    return pa.table({"query_id": owners, "vec_id": np.concatenate(vec_ids), "score": np.concatenate(scores)})
-
-
 def _best(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
