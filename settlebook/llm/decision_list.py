@@ -7,7 +7,8 @@ The examples it covers are set aside, and the next rule is learnt from the rest.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -21,6 +22,10 @@ Values = TypeVar("Values", np.ndarray, Column)
 Examples = Mapping[str, np.ndarray]
 
 _FOLDS = 3
+# A longer rule is no longer one that a person can read.
+_MAX_CONDITIONS = 5
+# A difference in precision is put down to chance unless it is this many standard errors.
+_STANDARD_ERRORS = 2
 
 
 @dataclass(frozen=True)
@@ -83,36 +88,45 @@ def _subset(examples: Examples, is_target: np.ndarray, chosen: np.ndarray) -> tu
 def _next_rule(
     examples: Examples, is_target: np.ndarray, min_precision: float, min_support: int
 ) -> Rule | None:
+    """The confirmed rule that is most surely precise. Each condition counts against it like an error."""
+    worths = {}
+    for rule, held_out in _pruned_rules(examples, is_target):
+        covered = rule.holds(examples)
+        hits, unseen_hits = is_target[covered], is_target[covered & held_out]
+        is_confirmed = unseen_hits.size and min(hits.mean(), unseen_hits.mean()) >= min_precision
+        if is_confirmed and hits.sum() >= min_support:
+            share = hits.sum() / (hits.size + len(rule.conditions))
+            worths[rule] = share - _STANDARD_ERRORS * math.sqrt(share * (1 - share) / hits.size)
+    return max(worths, key=worths.get, default=None)
+
+
+def _pruned_rules(examples: Examples, is_target: np.ndarray) -> Iterator[tuple[Rule, np.ndarray]]:
+    """A rule from each promising first condition and each fold, with the examples held out for it."""
     rank_in_class = np.where(is_target, is_target.cumsum(), (~is_target).cumsum())
     for fold in range(_FOLDS):
         held_out = rank_in_class % _FOLDS == fold
-        grown = _grow(*_subset(examples, is_target, ~held_out))
-        if not grown:
-            continue
-        rule = _prune(grown, *_subset(examples, is_target, held_out))
-        covered = rule.holds(examples)
-        is_precise = all(
-            hits.size and hits.mean() >= min_precision
-            for hits in (is_target[covered], is_target[covered & held_out])
-        )
-        if is_precise and is_target[covered].sum() >= min_support:
-            return rule
-    return None
+        growing, pruning = (_subset(examples, is_target, part) for part in (~held_out, held_out))
+        for first in _informative_cuts(*growing):
+            yield _prune(_grow(first, *growing), *pruning), held_out
 
 
-def _grow(examples: Examples, is_target: np.ndarray) -> list[Condition]:
+def _grow(first: Condition, examples: Examples, is_target: np.ndarray) -> list[Condition]:
     """Add the most informative condition until only targets are covered or nothing helps."""
-    conditions = []
-    while is_target.any() and not is_target.all():
-        choices = [
-            choice for name, values in examples.items() for choice in _best_cuts(name, values, is_target)
-        ]
-        gain, condition = max(choices, key=lambda choice: choice[0], default=(0, None))
-        if gain <= 0:
-            break
-        conditions.append(condition)
-        examples, is_target = _subset(examples, is_target, condition.holds(examples))
-    return conditions
+    conditions = [first]
+    while True:
+        examples, is_target = _subset(examples, is_target, conditions[-1].holds(examples))
+        cuts = _informative_cuts(examples, is_target)
+        if not cuts or len(conditions) == _MAX_CONDITIONS:
+            return conditions
+        conditions.append(cuts[0])
+
+
+def _informative_cuts(examples: Examples, is_target: np.ndarray) -> list[Condition]:
+    """The best bounds of the statistics that gain any information, the most informative first."""
+    if is_target.all() or not is_target.any():
+        return []
+    cuts = [cut for name, values in examples.items() for cut in _best_cuts(name, values, is_target)]
+    return [condition for gain, condition in sorted(cuts, key=lambda cut: -cut[0]) if gain > 0]
 
 
 def _best_cuts(name: str, values: np.ndarray, is_target: np.ndarray) -> list[tuple[float, Condition]]:
@@ -137,14 +151,17 @@ def _best_cuts(name: str, values: np.ndarray, is_target: np.ndarray) -> list[tup
 
 
 def _prune(conditions: Sequence[Condition], examples: Examples, is_target: np.ndarray) -> Rule:
-    """The shortest start of a grown rule whose held-out precision is not clearly below the best."""
-    starts = [Rule(tuple(conditions[:length])) for length in range(1, len(conditions) + 1)]
-    covered = np.array([start.holds(examples) for start in starts])
-    trials = covered.sum(axis=1) + 2
-    precision = ((covered & is_target).sum(axis=1) + 1) / trials
-    error = np.sqrt(precision * (1 - precision) / trials)
-    top = precision.argmax()
-    best = starts[np.argmax(precision >= precision[top] - np.hypot(error, error[top]))]
-    # A later bound on the same side of a statistic is always the tighter one.
-    tightest = {(condition.statistic, condition.above): condition for condition in best.conditions}
-    return Rule(tuple(tightest.values()))
+    """Drop, last first, each condition without which the held-out precision is not clearly lower."""
+
+    def precision(kept: Sequence[Condition]) -> tuple[float, float]:
+        hits = is_target[Rule(tuple(kept)).holds(examples)]
+        share = (hits.sum() + 1) / (hits.size + 2)
+        return share, share * (1 - share) / (hits.size + 2)
+
+    kept = list(conditions)
+    for condition in reversed(conditions):
+        if others := [other for other in kept if other != condition]:
+            (full, full_variance), (shorter, shorter_variance) = precision(kept), precision(others)
+            if shorter >= full - _STANDARD_ERRORS * math.sqrt(full_variance + shorter_variance):
+                kept = others
+    return Rule(tuple(kept))

@@ -26,15 +26,7 @@ _CHARACTER_COUNTS = {
     "n_digits": r"0-9",
     "n_stops": r".!?",
 }
-COUNTS = (
-    "n_words",
-    "word_chars",
-    "n_distinct_words",
-    "n_repeat_words",
-    "n_lines",
-    "n_dup_lines",
-    *_CHARACTER_COUNTS,
-)
+COUNTS = ("n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", *_CHARACTER_COUNTS)
 
 
 def text_counts(text: Column | str) -> Column:
@@ -51,7 +43,6 @@ def text_counts(text: Column | str) -> Column:
         values = {
             "n_words": F.size(tokens),
             "word_chars": F.length(F.concat_ws("", tokens)),
-            "n_distinct_words": F.size(F.array_distinct(tokens)),
             "n_repeat_words": _repeated_words(tokens),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -64,7 +55,7 @@ def text_counts(text: Column | str) -> Column:
 
 
 def statistics() -> dict[str, Column]:
-    """What rules may test, from the count columns. Ratios suit texts of any length."""
+    """What rules may test: ratios of the count columns that do not drift with a text's length."""
 
     def ratio(part: str, whole: str) -> Column:
         return F.col(part) / F.greatest(whole, F.lit(1))
@@ -76,7 +67,6 @@ def statistics() -> dict[str, Column]:
         "stops_per_word": ratio("n_stops", "n_words"),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
         "duplicate_line_share": ratio("n_dup_lines", "n_lines"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
         "mean_word_length": ratio("word_chars", "n_words"),
         "words_per_line": ratio("n_words", "n_lines"),
     }
@@ -88,8 +78,9 @@ def learn_quality_rules(
     """Rules that reject what ``labels`` (``doc_id``, ``quality``) mark with 0.
 
     At most ``max_examples`` labelled documents, drawn by a seeded hash, are measured and their
-    statistics brought to the driver. Null labels and labels of absent documents are ignored, and
-    of conflicting labels the lower counts. Without examples of both classes there are no rules.
+    statistics brought to the driver. Documents that fail the base checks need no rule and are
+    ignored, like null labels and labels of absent documents. Of conflicting labels the lower counts.
+    Without examples of both classes there are no rules.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
     sample = (
@@ -101,7 +92,7 @@ def learn_quality_rules(
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    measured = labelled.select("doc_id", "is_poor", _count_columns())
+    measured = labelled.select("doc_id", "is_poor", _count_columns()).where(~_fails_base_checks())
     named = statistics()
     example = F.struct("is_poor", *(value.alias(name) for name, value in named.items()))
     per_document = measured.groupBy(draw.alias("draw")).agg(F.max(example).alias("example"))
@@ -117,11 +108,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     over half its words in repeated windows. A document is kept if it passes them and breaks no
     rule. Each row, repeated or not, gives one row. Input columns with these names are replaced.
     """
-    too_short = F.col("n_words") < MIN_WORDS
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     judged = (
         docs.select(whole_row(docs), _count_columns())
-        .withColumn("base_failed", too_short | repetitive)
+        .withColumn("base_failed", _fails_base_checks())
         .withColumn("broken_rule", first_rule(rules, statistics()))
         .withColumn("kept", ~F.col("base_failed") & F.isnull("broken_rule"))
     )
@@ -133,6 +122,11 @@ def filter_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return judge_quality(docs.select("text", whole_row(docs)), rules).where("kept").select("row.*")
 
 
+def _fails_base_checks() -> Column:
+    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    return (F.col("n_words") < MIN_WORDS) | is_repetitive
+
+
 def _count_columns() -> Column:
     """The counts as columns. Behind a generator, no later filter can compute them a second time."""
     return F.inline(F.array(text_counts("text")))

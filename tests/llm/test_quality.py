@@ -23,7 +23,6 @@ def plain_counts(text):
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
-        "n_distinct_words": len(set(words)),
         "n_repeat_words": len({n + step for n, w in enumerate(windows) if seen[w] > 1 for step in range(3)}),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
@@ -84,6 +83,10 @@ def test_rules_learnt_from_half_the_labels_hold_on_the_other_half(spark, medium_
     assert verdicts[1, False] <= 0.02 * verdicts[1, True]
     assert verdicts[0, False] > verdicts[0, True]
 
+    good = unseen.where("quality = 1 AND kept AND lang = 'en'").select("text").distinct().collect()
+    very_long = documents(spark, ["\n".join(row.text for row in good)])
+    assert quality.judge_quality(very_long, rules).first().kept
+
 
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0), (2, 0), (3, 0)], [(0, None), (None, 0), (99, 0), (1, 1)]])
 def test_labels_of_one_class_or_none_give_no_rules(spark, labels):
