@@ -34,8 +34,8 @@ def train_block_tree(
 ) -> Tree:
     """Learn from pages (``html``) whose main ``text`` is known, one block to a line.
 
-    At most ``max_blocks`` blocks, drawn by hash, are brought to the driver. A table without
-    blocks gives the tree that keeps everything.
+    At most ``max_blocks`` blocks, drawn by hash, are collected. A table without blocks
+    gives the tree that keeps everything.
     """
     lines = F.split(text_or_empty("text"), "\n")
     blocks = labelled.select(lines.alias("lines"), F.inline(text_blocks("html")))

@@ -25,6 +25,8 @@ from settlebook.operators.joins import lookup
 from settlebook.workspace import materialize_measured
 
 UNDETERMINED = "und"
+# The model is broadcast, at a quarter of a megabyte per language.
+MAX_LANGUAGES = 500
 
 # The country suffixes under which one language prevails.
 SUFFIXES = {
@@ -75,10 +77,12 @@ def train_text_model(docs: DataFrame, examples_per_language: int = 5_000, seed:
     """Count trigrams in a seeded sample of about ``examples_per_language`` rows for each ``lang``.
 
     Rows without ``lang`` or without letters in ``text`` teach nothing. With no others, the model
-    knows only the undetermined language, ``und``.
+    knows only the undetermined language, ``und``. More than ``MAX_LANGUAGES`` are an error.
     """
     label = F.col("lang").cast("string")
-    sizes = docs.where("lang IS NOT NULL").groupBy(label).count().collect()
+    sizes = docs.where("lang IS NOT NULL").groupBy(label).count().limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     size = F.create_map(*map(F.lit, chain(*sizes))).cast("map<string,long>")[label]
     sample = docs.where(F.pmod(row_hash(docs, seed), size) < examples_per_language)
     examples = sample.select(label.alias("lang"), text_or_empty("text").alias("text"))

@@ -8,7 +8,7 @@
 3. The seed shuffles each source's documents into a stream, which repeats once per epoch and is
    cut into blocks. Each shard selects the next blocks of that stream, up to its quota.
 
-Only one row per source reaches the driver. Tokens here are words.
+Only one row per source is collected. Tokens here are words.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -34,5 +34,5 @@ def shuffled_offsets(
     return placed.drop("_bucket", "_start")
 
 
-def _sum_before(value: Column, window) -> Column:
+def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value

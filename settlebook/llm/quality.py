@@ -78,7 +78,7 @@ def learn_quality_rules(
     """Rules that reject what ``labels`` (``doc_id``, ``quality``) mark with 0.
 
     At most ``max_examples`` labelled documents, drawn by a seeded hash, are measured and their
-    statistics brought to the driver. Documents that fail the base checks need no rule and are
+    statistics collected. Documents that fail the base checks need no rule and are
     ignored, like null labels and labels of absent documents. Of conflicting labels the lower counts.
     Without examples of both classes there are no rules.
     """

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from settlebook.llm.columns import text_or_empty
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 # A signature entry holds its coordinate in these low bits and its value in the others.
 COORDINATE_MASK = 0xFF
 
@@ -54,7 +57,7 @@ class Similarity:
         )
         return sum(total <= self.miss_rate for total in at_most)
 
-    def is_reached(self, shared, size, other_size):
+    def is_reached(self, shared: Counts, size: Counts, other_size: Counts) -> Counts:
         """Whether sets of these sizes, with so many members in common, are linked."""
         return 100 * shared >= self.percent * (size + other_size - shared)
 

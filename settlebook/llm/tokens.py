@@ -34,7 +34,7 @@ class Vocabulary:
 
 
 def read_vocabulary(path: str) -> Vocabulary:
-    """Load a byte-level BPE file of the ``tokenizers`` library. Only the driver needs the file."""
+    """Load a byte-level BPE file of the ``tokenizers`` library. Executors do not need the file."""
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
     cutter, model = spec["pre_tokenizer"] or {}, spec["model"]
     is_plain = not spec["normalizer"] and not cutter.get("add_prefix_space") and cutter.get("use_regex", True)
