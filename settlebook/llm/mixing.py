@@ -22,7 +22,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.columns import whole_row, words
+from settlebook.llm.columns import WORD, text_or_empty, whole_row, words
 from settlebook.llm.offsets import shuffled_offsets
 from settlebook.workspace import materialize_measured
 
@@ -124,19 +124,23 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix as whole rows of ``docs``: each as often as it is taken, under its own ``doc_id``.
 
-    The one document per source in which the last block ends counts if half of it is taken. Of
-    rows alike in id, source and text, one stands for all. All columns are kept as they are.
+    A source's blocks are the start of its stream. So all its documents up to some draw are taken
+    once more than the others, and that draw, one value per source, selects them without a shuffle.
+
+    The one document in which the last block ends counts if half of it is taken. Rows alike in id,
+    source and text share a draw and so a decision. All columns are kept as they are.
     """
-    keys = ["doc_id", "source", "draw"]
-    taken = mix_sources(docs, mixture).where("taken > 0")
-    copies = (
-        taken.groupBy(F.struct(*keys).alias("key"))
-        .agg(F.sum(F.expr("(2 * taken + size) DIV (2 * size)")).alias("copies"))
-        .where("copies > 0")
+    copies = F.expr("(2 * taken + size) DIV (2 * size)").alias("copies")
+    cuts = (
+        mix_sources(docs, mixture)
+        .where("size > 0")
+        .groupBy(F.col("source").alias("cut_source"))
+        .agg(F.max(F.struct(copies, "draw")).alias("last"), F.min(copies).alias("fewest"))
     )
-    rows = docs.select(F.struct(*_identity(mixture)).alias("key"), whole_row(docs))
-    chosen = rows.dropDuplicates(["key"]).join(copies, "key")
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    rows = docs.where(text_or_empty("text").rlike(WORD)).select(*_identity(mixture), whole_row(docs))
+    chosen = rows.join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("cut_source")))
+    times = F.when(F.col("draw") <= F.col("last.draw"), F.col("last.copies")).otherwise(F.col("fewest"))
+    return chosen.select("row", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("row.*")
 
 
 def _identity(mixture: Mixture) -> list[Column]:

@@ -79,6 +79,8 @@ def test_whole_documents_are_repeated_or_left_out(corpus):
         words[row.source] += len(row.text.split())
     assert set(mixed) <= set(given_docs.collect())
     assert words == {"é": 2_000, "big": pytest.approx(3_000, abs=38)}
+    planned = mixing.mix_sources(corpus, mixture).collect()
+    assert Counter(row.doc_id for row in mixed) == Counter({r.doc_id: round(r.taken / r["size"]) for r in planned})
 
 
 def test_empty_repeated_and_very_long_documents(spark):
