@@ -56,9 +56,7 @@ def fit_and_score(
     rows lack one of the classes, every row gets the smoothed base rate. A fit that has not
     converged after ``max_iterations`` is used with a warning.
     """
-    named = F.array_distinct(F.concat(*(encode(name) for name, encode in inputs.items())))
-    places = F.lit(list(range(_PLACES_PER_FEATURE)))
-    features = F.flatten(F.transform(named, lambda name: F.transform(places, lambda n: F.xxhash64(name, n))))
+    features = F.array_distinct(F.concat(*(encode(name) for name, encode in inputs.items())))
     # Equal examples are counted once and weighted, which is all that the iterations have to scan.
     examples = materialize(
         training.groupBy(*inputs, F.col(label).cast("int").alias("label"))
@@ -71,17 +69,30 @@ def fit_and_score(
     if positive in (0, total):
         return scored.withColumn("probability", F.lit((positive + 1) / (total + 2)))
 
-    vectors = HashingTF(numFeatures=width, inputCol="features", outputCol="vector")
-    regression = LogisticRegression(
-        featuresCol="vector",
-        weightCol="weight",
-        regParam=_PLACES_PER_FEATURE * _PRIOR_PRECISION / total,
-        standardization=False,
-        maxIter=max_iterations,
-    )
-    model = regression.fit(vectors.transform(examples))
+    regression = LogisticRegression(featuresCol="vector", weightCol="weight", maxIter=max_iterations)
+    model = regression.fit(_hashed(examples.unionByName(_prior_examples(examples, positive / total)), width))
     if model.summary.totalIterations >= max_iterations:
         warnings.warn(f"The model of {label} has not converged in {max_iterations} iterations", stacklevel=2)
-    predicted = model.transform(vectors.transform(scored.withColumn("features", features)))
+    predicted = model.transform(_hashed(scored.withColumn("features", features), width))
     probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_DIGITS)
     return predicted.select(*scored.columns, probability.alias("probability"))
+
+
+def _prior_examples(examples: DataFrame, base_rate: float) -> DataFrame:
+    """The prior as data: each feature, by itself, is seen at the base rate.
+
+    This shrinks rare features like a penalty would. But the optimiser scales features by how often
+    they occur, so it converges far sooner than under a penalty.
+    """
+    outcomes = F.create_map(
+        F.lit(1), F.lit(_PRIOR_PRECISION / (1 - base_rate)), F.lit(0), F.lit(_PRIOR_PRECISION / base_rate)
+    )
+    alone = examples.select(F.explode("features").alias("feature")).distinct().sortWithinPartitions("feature")
+    return materialize(alone.select(F.array("feature").alias("features"), F.explode(outcomes).alias("label", "weight")))
+
+
+def _hashed(rows: DataFrame, width: int) -> DataFrame:
+    seeds = F.lit(list(range(_PLACES_PER_FEATURE)))
+    places = F.transform("features", lambda feature: F.transform(seeds, lambda seed: F.xxhash64(feature, seed)))
+    vectors = HashingTF(numFeatures=width, inputCol="features", outputCol="vector")
+    return vectors.transform(rows.withColumn("features", F.flatten(places)))

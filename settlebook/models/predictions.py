@@ -56,7 +56,7 @@ def predict_underpayment(lines: DataFrame, settlements: DataFrame, cutoff: date)
     }
     kept = materialize(described.select("order_id", "order_date", "short_paid", *inputs))
     past, recent = _split(kept, cutoff)
-    scored = fit_and_score(past.where(F.isnotnull("short_paid")), recent, "short_paid", inputs)
+    scored = fit_and_score(past.where(F.isnotnull("short_paid")), recent, "short_paid", inputs, width=2**14)
     return scored.select("order_id", "short_paid", "probability")
 
 
