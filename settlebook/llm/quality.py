@@ -6,7 +6,7 @@ corpus is one scan, without Python on the executors and without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 
+# Enough for any index into an array.
+_START_BITS = 31
+
 # The characters that each count covers, as the inside of a character class.
 _CHARACTER_COUNTS = {
     "n_symbols": r"#*$%&|<>",
@@ -38,20 +41,22 @@ def text_counts(text: Column | str) -> Column:
     """
     text = text_or_empty(text)
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    counted_characters = F.regexp_replace(text, f"[^{''.join(_CHARACTER_COUNTS.values())}]+", "")
 
-    def counts(tokens: Column, lines: Column) -> Column:
+    def counts(tokens: Column, lines: Column, rest: Column) -> Column:
         values = {
             "n_words": F.size(tokens),
             "word_chars": F.length(F.concat_ws("", tokens)),
-            "n_repeat_words": _repeated_words(tokens),
+            "n_repeat_words": let(tokens, _repeated_words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         }
         for name, characters in _CHARACTER_COUNTS.items():
-            values[name] = F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+            values[name] = F.length(F.regexp_replace(rest, f"[^{characters}]+", ""))
         return F.struct(*(values[name].cast("long").alias(name) for name in COUNTS))
 
-    return let(words(text), lambda tokens: let(worded_lines, lambda lines: counts(tokens, lines)))
+    parts = F.struct(words(text).alias("tokens"), worded_lines.alias("lines"), counted_characters.alias("rest"))
+    return let(parts, lambda own: counts(own["tokens"], own["lines"], own["rest"]))
 
 
 def statistics() -> dict[str, Column]:
@@ -133,20 +138,38 @@ def _count_columns() -> Column:
 
 
 def _repeated_words(tokens: Column) -> Column:
-    """Sort the windows, so that equal ones are neighbours, and count the places those cover."""
+    """Count the places that repeated windows cover. Sorting makes equal windows neighbours.
+
+    Numbers sort fastest, so each window is first packed into one: part of its hash, then its start.
+    Only windows whose hash has a twin are then compared by their words.
+    """
+    start_mask = 2**_START_BITS - 1
+
+    def members(start: Column) -> list[Column]:
+        return [F.get(tokens, start + step if step else start) for step in range(REPEAT_WINDOW)]
+
+    def packed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*members(start)), _START_BITS).bitwiseOR(start)
+
+    def spelled(window: Column) -> Column:
+        start = window.bitwiseAND(start_mask).cast("int")
+        return F.struct(F.concat_ws(" ", *members(start)).alias("words"), start.alias("start"))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size(tokens) - REPEAT_WINDOW), packed)
+    suspects = _with_twin(windows, lambda window: F.shiftright(window, _START_BITS))
+    starts = _with_twin(F.transform(suspects, spelled), lambda window: window["words"])["start"]
+    places = F.transform(starts, lambda start: F.array(*(start + step for step in range(REPEAT_WINDOW))))
+    return F.when(F.size(tokens) > REPEAT_WINDOW, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
+
 
-    def window(start: Column) -> Column:
-        members = [tokens[start + step] for step in range(REPEAT_WINDOW)]
-        return F.struct(F.concat_ws(" ", *members).alias("words"), start.alias("start"))
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose ``key``, the part that they sort by first, occurs more than once."""
 
-    def covered(windows: Column) -> Column:
+    def twins(ordered: Column) -> Column:
         def has_twin(own: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["words"] for step in (-1, 1))
-            return (own["words"] == before) | (own["words"] == after)
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(own) == before) | (key(own) == after)
 
-        starts = F.filter(windows, has_twin)["start"]
-        places = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(tokens) - REPEAT_WINDOW), window)
-    return F.when(F.size(tokens) > REPEAT_WINDOW, let(F.sort_array(windows), covered)).otherwise(0)
+    return let(F.sort_array(values), twins)
