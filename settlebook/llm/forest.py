@@ -10,9 +10,9 @@ where it is (Bachrach and others, 2014).
 
 from __future__ import annotations
 
-import heapq
 import io
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import islice
 
 import numpy as np
@@ -20,6 +20,8 @@ import numpy as np
 # Positions in a forest, the best first, and their scores.
 Found = tuple[np.ndarray, np.ndarray]
 
+_ROWS_IN_CACHE = 1024
+
 
 class Forest:
     """Vectors in the order of their ids, and per tree its splits and its leaves' members.
@@ -33,7 +35,11 @@ class Forest:
     ) -> None:
         self.ids, self.orders, self.normals, self.medians = ids, orders, normals, medians
         self.vectors = vectors.astype(np.float64, copy=False)
-        self._points = _lift(self.vectors)
+        self._scaled = np.ascontiguousarray(_lift(self.vectors)[:, :-1])
+        # A row per leaf, tree by tree. A leaf that is one vector short repeats its last.
+        bounds = _leaf_bounds(len(ids), medians.shape[1] + 1)
+        places = np.minimum(bounds[:-1, None] + np.arange(np.diff(bounds).max()), bounds[1:, None] - 1)
+        self._members = orders[:, places].reshape(-1, places.shape[1]).astype(np.intp)
 
     def to_bytes(self) -> bytes:
         """The forest, with its vectors in single precision if that loses nothing."""
@@ -48,24 +54,26 @@ class Forest:
     def from_bytes(cls, stored: bytes) -> Forest:
         return cls(*np.load(io.BytesIO(stored)).values())
 
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The members of the leaves of all trees, the most promising leaf first.
+    def leaves(self, query: np.ndarray) -> Iterator[int]:
+        """The numbers of the leaves of all trees, the most promising first.
 
         One queue holds the branches not taken in any tree. A branch's priority is the sum of the
         squared distances from the query to the splits that must be crossed to reach it.
         """
-        splits = self.medians.shape[1]
-        bounds = _leaf_bounds(len(self.ids), splits + 1).tolist()
-        margins = list(map(memoryview, self.normals @ _lift(query[None])[0] - self.medians))
-        queue = [(0.0, tree, 0) for tree in range(len(self.orders))]
+        trees, splits = self.medians.shape
+        margins = self.normals @ _lift(query[None])[0] - self.medians
+        # Of the children 2n + 1 and 2n + 2, the one on the query's side.
+        nearer = list(map(memoryview, np.arange(1, 2 * splits, 2, dtype=np.int32) + (margins > 0)))
+        costs = list(map(memoryview, margins * margins))
+        queue = [(0.0, tree, 0) for tree in range(trees)]
         while queue:
-            crossed, tree, node = heapq.heappop(queue)
+            crossed, tree, node = heappop(queue)
+            near, cost = nearer[tree], costs[tree]
             while node < splits:
-                margin = margins[tree][node]
-                near, far = (2, 1) if margin > 0 else (1, 2)
-                heapq.heappush(queue, (crossed + margin * margin, tree, 2 * node + far))
-                node = 2 * node + near
-            yield self.orders[tree, bounds[node - splits] : bounds[node - splits + 1]]
+                child = near[node]
+                heappush(queue, (crossed + cost[node], tree, 4 * node + 3 - child))
+                node = child
+            yield tree * (splits + 1) + node - splits
 
     def search(self, query: np.ndarray, own_id: int | None, k: int, budget: int) -> Found:
         """The positions and exact scores of the ``k`` best vectors in ``budget`` leaves.
@@ -74,9 +82,9 @@ class Forest:
         """
         leaves = self.leaves(query)
         is_candidate = np.zeros(len(self.ids), bool)
-        is_candidate[np.concatenate(list(islice(leaves, budget)))] = True
+        is_candidate[self._members[list(islice(leaves, budget))]] = True
         while np.count_nonzero(is_candidate) < min(k + 1, len(self.ids)):
-            is_candidate[next(leaves)] = True
+            is_candidate[self._members[next(leaves)]] = True
         return self.rerank(query, np.flatnonzero(is_candidate & (self.ids != own_id)), k)
 
     def scan(self, query: np.ndarray, own_id: int | None, k: int) -> Found:
@@ -89,7 +97,9 @@ class Forest:
         Single precision first rules out those that trail by more than its rounding can explain.
         """
         if len(candidates) > k:
-            rough = self._points.take(candidates, axis=0) @ _lift(query[None])[0]
+            direction = _lift(query[None])[0, :-1]
+            batches = (candidates[at : at + _ROWS_IN_CACHE] for at in range(0, len(candidates), _ROWS_IN_CACHE))
+            rough = np.concatenate([self._scaled.take(batch, axis=0) @ direction for batch in batches])
             rounding = 2 * (len(query) + 3) * np.finfo(np.float32).eps
             candidates = candidates[rough >= np.partition(rough, -k)[-k] - rounding]
         # Unlike a matrix product, this sums every row in one order, so equal vectors tie exactly.
@@ -106,7 +116,7 @@ class Forest:
             for opened, leaf in enumerate(self.leaves(probe), 1):
                 if not missing:
                     break
-                found = missing.intersection(leaf.tolist())
+                found = missing.intersection(self._members[leaf].tolist())
                 found_after += [opened] * len(found)
                 missing -= found
         return int(np.quantile(found_after or [1], recall, method="higher"))
