@@ -30,7 +30,7 @@ def text_blocks(html: Column | str) -> Column:
 
 
 def train_block_tree(
-    labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 8, min_leaf: int = 4
+    labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 10, min_leaf: int = 12
 ) -> Tree:
     """Learn from pages (``html``) whose main ``text`` is known, one block to a line.
 

@@ -1,14 +1,16 @@
-"""A page as a flat list of text blocks, each with shallow features of itself and its neighbours.
+"""Shallow features of a page's text blocks: their own, their neighbours', and their place on the page.
 
-The markup is read in one forgiving pass, in linear time and without building a document tree.
+The place is given relative to the body text, the container in which prose gathers under the
+likeliest headline. Class names only weigh in, since many sites have none that say anything, and
+others call the wrapper of a whole page ``sidebar-right``. The work is linear in the page's length.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from dataclasses import dataclass
-from html import unescape
+from collections.abc import Iterator
+
+from settlebook.llm.html_reader import Block, Element, Page, read_page
 
 FEATURES = (
     "words",
@@ -17,232 +19,192 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "is_heading",
+    "is_code_or_cell",
     "is_headline",
     "in_furniture",
-    "in_article",
-    "outside_article",
     "in_body_text",
-    "before_body_text",
     "box_depth",
+    "is_signed",
 )
 
-# Elements that end a block of text.
-_BLOCK_TAGS = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
-    pre section summary table tbody td tfoot th thead tr ul""".split()
-)
-# Elements whose content is not text to read.
-_SKIPPED_TAGS = "script style title textarea noscript template iframe svg select button".split()
-# The open elements that a start tag closes without an end tag, besides a paragraph.
-_IMPLIED_ENDS = {
-    "li": ("li",),
-    "dt": ("dt", "dd"),
-    "dd": ("dt", "dd"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-}
-# Tags, and words in classes, ids and roles, by which authors mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus
-    foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply respond responses share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
-)
-# The same for the article itself.
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(?P<closes>/?)(?P<tag>[a-zA-Z][^\s/>]*)
-         (?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
-      | <[!?/][^>]*>?""",
-    re.DOTALL | re.VERBOSE,
-)
-_END_OF_SKIPPED = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _SKIPPED_TAGS}
-_NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
-_HIDDEN = re.compile(r"""\shidden(?:\s|=|$)|display\s*:\s*none|aria-hidden=.true""", re.IGNORECASE)
-
-# How much more a container's words count when the headline opens it, or markup calls it an article.
-_HEADLINE_BONUS, _ARTICLE_BONUS = 8, 4
-
-
-@dataclass(eq=False)
-class _Element:
-    """A block element. ``first`` and ``end`` bound the numbers of the blocks inside it.
-
-    ``boxes`` counts the ``div`` elements around its text, and ``article`` is the enclosing element
-    that the markup calls an article, if any.
-    """
-
-    tag: str
-    first: int = 0
-    end: float = float("inf")
-    boxes: int = 0
-    in_furniture: bool = False
-    in_frame: bool = False
-    article: _Element | None = None
-
-    def holds(self, number: int) -> bool:
-        return self.first <= number < self.end
-
-
-@dataclass
-class _Block:
-    number: int
-    text: str
-    words: int
-    link_density: float
-    element: _Element
-    parent: _Element
-
-    @property
-    def in_furniture(self) -> bool:
-        return self.element.in_furniture or self.element.in_frame
+# A block of so many words is fully a paragraph. Shorter ones count for less than their words.
+_PARAGRAPH_WORDS = 20
+# The share of a container's prose that counts for the container around it.
+_DECAY = 0.5
+# What the prose under a heading is multiplied by: for the heading's rank, if the page's title
+# repeats it, and if it is longer than a label such as "Comments".
+_RANK_BONUS = {"h1": 8, "h2": 3, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
+_TITLE_BONUS, _PHRASE_BONUS, _LABEL_WORDS = 4, 3, 2
+# The same for a container that a tag or a class name calls an article, or furniture.
+_ARTICLE_TAG_BONUS, _ARTICLE_NAME_BONUS, _FURNITURE_PENALTY = 24, 4, 1 / 8
+# So many elements may wrap a headline without its text.
+_HEADLINE_WRAPPERS = 3
+# The longest line that can be an author's name and a date.
+_SIGNATURE_WORDS = 8
+_SIGNED_TAGS = ("article", "dd", "div", "li", "section")
 
 
 def page_blocks(html: str) -> list[tuple]:
     """Each block's text, followed by its ``FEATURES`` as floats, in page order.
 
-    ``link_density`` is the share of a block's characters that lie in links. The body text is the
-    container whose own paragraphs hold the most prose, which needs no help from class names.
-    ``box_depth`` says how many more ``div`` elements wrap a block than wrap those paragraphs.
+    ``in_body_text`` runs from the headline to the end of its container. ``box_depth`` says how
+    many more ``div`` elements wrap a block than wrap most paragraphs there. ``is_signed`` marks a
+    box that opens with a short line, as a reader's comment does.
     """
-    blocks = _BlockReader().read(html)
-    prose = [block for block in blocks if not block.in_furniture and block.link_density < 0.5]
-    body, paragraph_tag = _body_text(prose)
-    headlines = [block.number for block in prose if block.element.tag == "h1" and block.number < body.end]
-    headline = max(headlines, default=body.end)
-    shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-
-    def features(block: _Block) -> tuple:
+    page = read_page(html)
+    body, headline = _body_text(page)
+    start = headline.number if headline else body.first
+    signed = _signed_boxes(page, start)
+    boxes, in_bare_boxes = _paragraph_style(page.blocks[start : body.end], body, signed)
+    shallow = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]
+
+    def features(block: Block) -> tuple:
         number = block.number
-        is_own_box = block.element.tag == "div" and paragraph_tag != "div"
+        is_own_box = block.element.tag == "div" and block.element is not body and not in_bare_boxes
         return (
             *shallow[number + 1],
             *shallow[number],
             *shallow[number + 2],
-            number == headline,
-            block.in_furniture,
-            body.article is not None and body.article.holds(number),
-            body.article is not None and not body.article.holds(number),
-            body.holds(number),
-            headline <= number < body.first,
-            max(block.parent.boxes - body.boxes, 0) + is_own_box,
+            _is_heading(block),
+            block.element.tag in ("pre", "td", "th"),
+            block is headline,
+            block.is_fenced_off(body),
+            start <= number < body.end,
+            max(block.parent.boxes - boxes, 0) + is_own_box,
+            block.element in signed,
         )
 
-    return [(block.text, *map(float, features(block))) for block in blocks]
-
-
-def _body_text(prose: list[_Block]) -> tuple[_Element, str]:
-    """The container with the most prose of its own, and the tag of its longest paragraph."""
-    opened = {after.parent for block, after in zip(prose, prose[1:]) if block.element.tag == "h1"}
-    paragraphs = [block for block in prose if block.element.tag != "h1"] or prose
-    if not paragraphs:
-        return _Element("", end=-1), ""
-    scores: Counter[_Element] = Counter()
-    for block in paragraphs:
-        bonus = _HEADLINE_BONUS if block.parent in opened else 1
-        scores[block.parent] += block.words * bonus * (_ARTICLE_BONUS if block.parent.article else 1)
-    longest = max(paragraphs, key=lambda block: (scores[block.parent], block.words))
-    return longest.parent, longest.element.tag
-
-
-class _BlockReader:
-    """Gathers the text between block boundaries while it tracks the open block elements."""
-
-    def __init__(self) -> None:
-        root = _Element("")
-        self._open, self._open_tags = [root, root], Counter()
-        self._blocks: list[_Block] = []
-        self._parts: list[str] = []
-        self._linked_chars, self._in_link = 0, False
-
-    def read(self, html: str) -> list[_Block]:
-        position = 0
-        while markup := _MARKUP.search(html, position):
-            if markup.start() > position:
-                self._add_text(html[position : markup.start()])
-            position = markup.end()
-            closes, tag, attributes = markup.groups("")
-            tag = tag.lower()
-            if tag in _BLOCK_TAGS:
-                self._end_block()
-                if closes:
-                    self._close(tag)
-                elif tag != "hr":
-                    self._start(tag, attributes)
-            elif tag == "a":
-                self._in_link = not closes and "href" in attributes.lower()
-            elif tag == "br":
-                self._parts.append(" ")
-            elif tag in _END_OF_SKIPPED and not closes and not attributes.endswith("/"):
-                position = _END_OF_SKIPPED[tag].search(html, position).end()
-        self._add_text(html[position:])
-        self._end_block()
-        return self._blocks
-
-    def _add_text(self, raw: str) -> None:
-        try:
-            text = unescape(raw)
-        except ValueError:  # A numeric reference with thousands of digits stays as it is.
-            text = raw
-        self._parts.append(text)
-        if self._in_link:
-            self._linked_chars += sum(map(len, text.split()))
-
-    def _end_block(self) -> None:
-        if words := "".join(self._parts).split():
-            text = " ".join(words)
-            density = self._linked_chars / (len(text) - len(words) + 1)
-            parent, element = self._open[-2:]
-            self._blocks.append(_Block(len(self._blocks), text, len(words), density, element, parent))
-        self._parts, self._linked_chars = [], 0
-
-    def _close(self, tag: str) -> None:
-        self._in_link = False
-        while self._open_tags[tag]:
-            element = self._open.pop()
-            element.end = len(self._blocks)
-            self._open_tags[element.tag] -= 1
-            if element.tag == tag:
-                return
-
-    def _start(self, tag: str, attributes: str) -> None:
-        while self._open[-1].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
-            self._close(self._open[-1].tag)
-        outer = self._open[-1]
-        attributes = "" if tag == "body" else attributes
-        names = {tag, *_name_words(attributes)}
-        is_furniture = bool(names & _FURNITURE_WORDS or _HIDDEN.search(attributes))
-        is_article = bool(names & _ARTICLE_WORDS)
-        # Forms and page headers frame an article, but may also enclose one. Furniture never does.
-        is_frame = tag == "form" or "header" in names and not (outer.article or is_article)
-        element = _Element(
-            tag,
-            first=len(self._blocks),
-            boxes=outer.boxes + (tag == "div"),
-            in_furniture=outer.in_furniture or is_furniture,
-            in_frame=is_frame or outer.in_frame and not is_article,
-            article=outer.article,
-        )
-        # An ``<article>`` element says more than any class name inside it.
-        if is_article and not (outer.article and outer.article.tag == "article"):
-            element.article = element
-        self._open.append(element)
-        self._open_tags[tag] += 1
-
-
-def _name_words(attributes: str) -> list[str]:
-    """The words in classes, id and role, without names like ``has-sidebar`` that tell of a state."""
-    return [
-        word.lower()
-        for value in _NAMES.findall(attributes)
-        for name in "".join(value).split()
-        if not name.startswith(_STATE_PREFIXES)
-        for word in _NAME_WORDS.findall(name)
-    ]
+    return [(block.text, *map(float, features(block))) for block in page.blocks]
+
+
+def _is_heading(block: Block) -> bool:
+    return block.element.tag in _RANK_BONUS
+
+
+def _prose(block: Block) -> float:
+    """The block's words, discounted if they are few. Headings and links are no prose."""
+    if _is_heading(block) or block.link_density >= 0.5:
+        return 0.0
+    return block.words * min(block.words / _PARAGRAPH_WORDS, 1) ** 2
+
+
+def _body_text(page: Page) -> tuple[Element, Block | None]:
+    """The container of the article, an empty one if there is none, and its headline if it has one."""
+    score, body, headline = max(_candidates(page), key=lambda candidate: candidate[0], default=(0, None, None))
+    if not score:
+        return Element(""), None
+    article = body.article
+    if article and article.tag == "article" and article.fence is body.fence:
+        headings = (block for block in page.blocks[article.first : article.end] if block.element.tag == "h1")
+        opens_it = headline and not any(map(_prose, page.blocks[article.first : body.first]))
+        return article, next(headings, headline if opens_it else None)
+    return body, headline
+
+
+def _candidates(page: Page) -> Iterator[tuple[float, Element, Block | None]]:
+    """Each container with its score, once by itself and once for each heading that opens it."""
+    prose = _gathered_prose(page)
+
+    def score(container: Element) -> float:
+        if not container.article:
+            return prose[container]
+        bonus = _ARTICLE_TAG_BONUS if container.article.tag == "article" else _ARTICLE_NAME_BONUS
+        return (prose[container] + 1) * bonus
+
+    for container in prose:
+        if prose[container] and not container.is_suspect:
+            yield score(container), container, None
+    for heading in _opening_headings(page):
+        scope = _scope(page, heading, prose)
+        penalty = _FURNITURE_PENALTY if scope.is_suspect else 1
+        yield score(scope) * _bonus(heading, page.title) * penalty, scope, heading
+
+
+def _gathered_prose(page: Page) -> Counter[Element]:
+    """Each container's own prose and a share of its children's, unless they are furniture or signed."""
+    prose: Counter[Element] = Counter()
+    for block in page.blocks:
+        holds_more = block.element.end - block.element.first > 1
+        is_container = holds_more or block.element in (block.element.article, block.element.fence)
+        prose[block.element if is_container else block.parent] += _prose(block)
+    for element in reversed(page.elements):
+        if element.parent and element in prose and element.fence is not element and not _is_signed(page, element):
+            prose[element.parent] += _DECAY * prose[element]
+    return prose
+
+
+def _opening_headings(page: Page) -> Iterator[Block]:
+    """The headings, without those that merely divide a container's text."""
+    under_way: set[Element] = set()
+    with_headline: set[Element] = set()
+    for block in page.blocks:
+        tag = block.element.tag
+        if _is_heading(block) and block.parent not in (with_headline if tag == "h1" else under_way):
+            yield block
+        if tag == "h1":
+            with_headline.add(block.parent)
+        elif tag == "p" and block.words >= _SIGNATURE_WORDS:
+            under_way.add(block.parent)
+
+
+def _bonus(heading: Block, title: str) -> float:
+    """How much the heading looks like a headline. A title may shorten it, or add the site's name."""
+    shorter, longer = sorted((heading.text, title), key=len)
+    is_title = 3 * len(shorter) >= len(longer) and (longer.startswith(shorter) or longer.endswith(shorter))
+    is_phrase = heading.words > _LABEL_WORDS
+    return _RANK_BONUS[heading.element.tag] * _TITLE_BONUS**is_title * _PHRASE_BONUS**is_phrase
+
+
+def _scope(page: Page, heading: Block, prose: Counter[Element]) -> Element:
+    """The container that a heading is about: its own, unless far more prose follows right after that."""
+    scope = heading.parent
+    for _ in range(_HEADLINE_WRAPPERS):
+        outer = scope.parent
+        if not outer or scope.tag in ("article", "main") or scope.end == len(page.blocks):
+            break
+        after = page.blocks[scope.end]
+        own = prose[scope] * (scope.fence is not scope)
+        is_bare = not prose[scope] and not outer.holds(after.number)
+        goes_on = outer.holds(after.number) and after.link_density < 0.5 and not after.is_fenced_off(outer)
+        is_whole_page = outer.tag in ("body", "") and after.parent is not outer
+        if is_whole_page or not (is_bare or goes_on and prose[outer] > 2 * own and _is_lead_in(page, scope, after)):
+            break
+        scope = outer
+    return scope
+
+
+def _is_lead_in(page: Page, box: Element, after: Block) -> bool:
+    """Whether a heading's box has just a byline, or at most a summary that paragraphs follow."""
+    if box.end - box.first > 1 + _HEADLINE_WRAPPERS:
+        return False
+    paragraphs = sum(_prose(block) >= _PARAGRAPH_WORDS / 2 for block in page.blocks[box.first : box.end])
+    return paragraphs <= (after.element.tag == "p")
+
+
+def _is_signed(page: Page, box: Element) -> bool:
+    """Whether a box opens with a short line that is no heading or paragraph, and goes on with text."""
+    if box.tag not in _SIGNED_TAGS or box.end - box.first < 2:
+        return False
+    line, after = page.blocks[box.first : box.first + 2]
+    is_plain = line.element.tag != "p" and not _is_heading(line) and after.element.tag in ("p", "div")
+    return is_plain and line.words <= _SIGNATURE_WORDS and box in (line.element, line.parent)
+
+
+def _signed_boxes(page: Page, start: int) -> set[Element]:
+    """The signed boxes and all inside them. One that directly follows ``start`` is the author's own."""
+    signed: set[Element] = set()
+    for element in page.elements:
+        if element.parent in signed or element.first > start + 1 and _is_signed(page, element):
+            signed.add(element)
+    return signed
+
+
+def _paragraph_style(blocks: list[Block], body: Element, signed: set[Element]) -> tuple[int, bool]:
+    """How many ``div`` elements wrap most of the prose, and whether it stands in them without ``p``."""
+    styles: Counter[tuple[int, bool]] = Counter()
+    for block in blocks:
+        if block.element not in signed and not block.is_fenced_off(body):
+            nesting = max(block.parent.boxes - body.boxes, 0)
+            styles[block.parent.boxes, block.element.tag == "div"] += _prose(block) * _DECAY**nesting
+    return max(styles, key=styles.get, default=(body.boxes, False))

@@ -12,7 +12,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-# ``{title}`` and ``{story}`` are the main text, and every other field is boilerplate.
+# Titles, stories and ``{summary}`` are the main text, and every other field is boilerplate.
 _LAYOUTS = (
     "<header><h1>{label}</h1><p>{line}</p></header><nav>{menu}</nav><main><article>{title}{story}"
     "</article><section id='comments'>{comments}</section></main><aside>{teasers}</aside>"
@@ -39,10 +39,21 @@ _LAYOUTS = (
     "</section></main>",
     "<div class='content'><div>{prose}</div><div>{title}{story}<div>{comments}</div></div>"
     "<div>{teasers}</div><div>{line}</div></div>",
+    "<div><h1>{label}</h1></div>{menu}<div class='sidebar-left'><div>{minor_title}{story}</div>"
+    "<div class='widget'><p>{prose}</p></div></div><div><p>{prose}</p></div>",
+    "<div>{links}</div><div><header>{title}</header><div>{story}</div></div><div>{comments}</div>",
+    "<div>{menu}</div><div><div>{title}{summary}</div><div>{story}{story}</div></div><div>{teasers}</div>",
+    "<div>{menu}</div><div>{title}{boxed_story}<div>{comments}</div></div><div><p>{prose}</p></div>",
+    "<article><div>{links}</div><div><div>{title}</div></div>{story}<section>{comments}</section>"
+    "<section><h2>{label}</h2>{menu}</section></article>",
+    "<div>{links}</div><div>{title}{story}{replies}</div>",
+    "<nav>{menu}</nav><article>{title}<p>{links}</p>{story}</article><div>{line}</div>",
+    "<div>{line}</div><div class='post'>{title}{menu}{story}</div><footer>{links}</footer>",
     "{story}",
     "<nav>{menu}</nav><div>{menu}</div><div>{links}</div><footer>{line}</footer>",
 )
-_STORY_PARTS = ("long", "long", "long", "short", "linked", "heading", "list", "insert")
+_STORY_PARTS = ("long", "long", "long", "short", "linked", "heading", "list", "quote", "table", "code", "insert")
+_UNDER_HEADINGS = ("long", "long", "short", "list", "table")
 # Boilerplate that interrupts a story.
 _INSERTS = (
     "<div class='ad'>{line}</div>",
@@ -51,6 +62,10 @@ _INSERTS = (
     "<div>{line}</div>",
     "<form><p>{line}</p></form>",
     "{menu}",
+    "<h3>{label}</h3>{menu}",
+    "<aside><h3>{label}</h3><p>{prose}</p></aside>",
+    "<div><h4>{label}</h4><p>{line}</p></div>",
+    "<div>{line}</div><div>{line} <a href='/'>{label}</a></div>",
 )
 
 
@@ -78,6 +93,15 @@ class _PageWriter:
     def title(self) -> str:
         return f"<h1>{self._main_text(1, 14)}</h1>"
 
+    def minor_title(self) -> str:
+        return f"<h2>{self._main_text(3, 14)}</h2>"
+
+    def summary(self) -> str:
+        return f"<p>{self._main_text(8, 30)}</p>"
+
+    def boxed_story(self) -> str:
+        return "".join(f"<div><p>{self._main_text(5, 120)}</p></div>" for _ in range(self._chance.randint(2, 9)))
+
     def story(self) -> str:
         parts = [f"<p>{self._main_text(8, 120)}</p>"]
         for _ in range(self._chance.choice([0, 2, 5, 9, 14])):
@@ -105,15 +129,24 @@ class _PageWriter:
 
     def comments(self) -> str:
         comment = "<div><div><a href='/'>{label}</a> {label}</div><p>{prose}</p></div>"
-        return self._fill("<h3>{label}</h3>" + comment * self._chance.randint(0, 4))
+        return self._fill("<h3>{label}</h3>" + comment * self._chance.randint(1, 4))
+
+    def replies(self) -> str:
+        return "<ol>" + self._fill("<li><b>{label}</b><p>{prose}</p></li>" * self._chance.randint(1, 4)) + "</ol>"
 
     def _story_part(self, kind: str) -> str:
         if kind == "insert":
             return self._fill(self._chance.choice(_INSERTS))
         if kind == "list":
             return f"<ul><li>{self._main_text(1, 12)}<li>{self._main_text(1, 12)}</ul>"
+        if kind == "code":
+            return f"<div><pre>{self._main_text(1, 40)}</pre></div>"
+        if kind == "quote":
+            return f"<blockquote><p>{self._main_text(5, 50)}</p></blockquote>"
+        if kind == "table":
+            return f"<table><tr><th>{self._main_text(1, 3)}<td>{self._main_text(1, 6)}</table>"
         if kind == "heading":
-            return f"<h2>{self._main_text(1, 8)}</h2>"
+            return f"<h2>{self._main_text(1, 8)}</h2>{self._story_part(self._chance.choice(_UNDER_HEADINGS))}"
         if kind == "linked":
             words = self._main_text(3, 30).split()
             cut = self._chance.randint(1, 2 * len(words) // 3)
