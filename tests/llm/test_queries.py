@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,6 +12,7 @@ import corpus_pipeline
 from settlebook import cli
 from settlebook.llm import queries
 from settlebook.llm.__main__ import JOBS
+from settlebook.llm.plain_sql import DUPLICATE_GROUPS_SQL
 from settlebook.workspace import materialize_measured
 from tests.llm.corpus import ODD_TEXTS, prose, split_words, table, with_clashes
 from tests.llm.test_near_duplicates import edited, plain_groups
@@ -60,9 +62,12 @@ def test_quality_verdicts_count_like_plain_code(spark, small_sample, texts):
     }
 
 
-def test_duplicate_groups_equal_brute_force(spark, small_sample, texts):
+def test_duplicate_groups_equal_brute_force_and_plain_sql(spark, small_sample, texts):
     groups = queries.duplicate_groups(spark, small_sample).collect()
-    assert sorted(map(tuple, groups)) == plain_groups(texts.items(), 85)
+    database = duckdb.connect()
+    database.register("documents", pq.read_table(f"{small_sample}/documents.parquet"))
+    by_sql = database.sql(DUPLICATE_GROUPS_SQL).fetchall()
+    assert sorted(map(tuple, groups)) == plain_groups(texts.items(), 85) == sorted(by_sql)
 
 
 def test_the_source_mix_comes_within_a_block_of_every_target(spark, small_sample, texts):
