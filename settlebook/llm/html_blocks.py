@@ -19,7 +19,7 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "is_heading",
+    "is_subheading",
     "is_code_or_cell",
     "is_headline",
     "in_furniture",
@@ -66,7 +66,7 @@ def page_blocks(html: str) -> list[tuple]:
             *shallow[number + 1],
             *shallow[number],
             *shallow[number + 2],
-            _is_heading(block),
+            _is_heading(block) and block is not headline,
             block.element.tag in ("pre", "td", "th"),
             block is headline,
             block.is_fenced_off(body),
