@@ -224,3 +224,54 @@ def test_recall_and_precision_on_planted_splits_among_unrelated_strays(spark, tm
 
     record_property("found", {**Counter(right), "proposed": len(sets)})
     assert len(right) >= 0.9 * len(planted) and len(right) >= 0.9 * len(sets)
+
+
+def proposed_sets(spark, tmp_path, debts, accruals):
+    """Each set as its orders and stray amounts, with method and ambiguity. Payout n is paid on day n."""
+    folder = write_tables(
+        tmp_path,
+        order_lines=records("order_id qty price order_date", *((no, 1, owed, march(day)) for no, owed, day in debts)),
+        settlements=records("bank_order_id order_id amount", *accruals),
+        bank_orders=[{"bank_order_id": day, "paid_on": march(day)} for day in range(1, 500)],
+    )
+    sets = defaultdict(lambda: ([], []))
+    for member in queries.match_split_payments(spark, folder).collect():
+        is_stray = member.side == "stray"
+        value = member.amount if is_stray else member.order_id
+        sets[member.set_id, member.method, member.ambiguous][is_stray].append(value)
+    return {(tuple(sorted(orders)), tuple(sorted(parts))): key[1:] for key, (orders, parts) in sets.items()}
+
+
+def test_parts_across_payouts_are_found_past_any_number_of_strays(spark, tmp_path):
+    debts = [(1, 500, 0), (2, 31, 0), (3, 9000, 0), (4, 70_000, 0)]
+    accruals = [(1, None, 300), (22, None, 200), (5, None, 4000), (305, None, 5000)]
+    accruals += [(100 + 9 * place, None, 2**place) for place in range(5)]
+    accruals += [(200, None, 30_000), (201, None, 40_000), (250, None, 10_000), (253, None, 60_000)]
+    accruals += [(2 + number % 130, None, 1_000_000 + number) for number in range(260)]
+    assert proposed_sets(spark, tmp_path, debts, accruals) == {
+        ((1,), (200, 300)): ("payouts_weeks_apart", False),
+        ((2,), (1, 2, 4, 8, 16)): ("payouts_weeks_apart", False),
+        ((3,), (4000, 5000)): ("distant_pair", False),
+        ((4,), (30_000, 40_000)): ("neighbouring_payouts", True),
+    }
+
+
+@pytest.mark.parametrize("unrelated", [40, 400])
+def test_recall_of_two_to_five_parts_on_following_days(spark, tmp_path, record_property, unrelated):
+    rng = random.Random(3)
+
+    def money():
+        return Decimal(rng.randrange(10_000, 500_000)) / 100
+
+    debts, accruals, planted = [], [], set()
+    for order in range(40):
+        day, parts = rng.randrange(1, 300), [money() for _ in range(2 + order % 4)]
+        debts.append((order, sum(parts), day - 9))
+        accruals += [(day + place, None, part) for place, part in enumerate(parts)]
+        planted.add(((order,), tuple(sorted(parts))))
+    accruals += [(rng.randrange(1, 300), None, money()) for _ in range(unrelated)]
+
+    sets = proposed_sets(spark, tmp_path, debts, accruals)
+    right = planted & sets.keys()
+    record_property("found", {"right": len(right), "proposed": len(sets)})
+    assert len(right) >= 0.9 * len(planted)
