@@ -275,3 +275,31 @@ def test_recall_of_two_to_five_parts_on_following_days(spark, tmp_path, record_p
     right = planted & sets.keys()
     record_property("found", {"right": len(right), "proposed": len(sets)})
     assert len(right) >= 0.9 * len(planted)
+
+
+def test_large_groups_are_searched_in_full(spark, tmp_path):
+    rng = random.Random(8)
+    short = [rng.randrange(10**12, 10**13) for _ in range(100)]
+    strays = sorted(rng.randrange(10**12, 10**13) for _ in range(60))
+    lumps = [(3, 90), (5, 40, 77), (1, 20, 60, 99), (0, 25, 50, 75, 98)]
+    of_payout, of_booked = tuple(strays[0:30:14]), tuple(strays[30:60:9])
+
+    debts = [(order, amount + 1, -order) for order, amount in enumerate(short)]
+    debts += [(200, sum(of_payout), 0), (201, sum(of_booked), 0)]
+    accruals = [(1, order, 1) for order in range(100)]
+    accruals += [(10 + len(orders), None, sum(short[order] for order in orders)) for orders in lumps]
+    accruals += [(20, None, amount) for amount in strays[:30]]
+    accruals += [(100 + 10 * place, 900, amount) for place, amount in enumerate(strays[30:])]
+    assert proposed_sets(spark, tmp_path, debts, accruals) == {
+        **{(orders, (sum(short[order] for order in orders),)): ("lump_sum_for_payout", False) for orders in lumps},
+        ((200,), of_payout): ("parts_of_payout", False),
+        ((201,), of_booked): ("parts_of_booked_order", False),
+    }
+
+
+def test_many_equal_strays_settle_as_many_orders_as_they_can(spark, tmp_path):
+    debts = [(order, 1010 + order * 1000, 0) for order in range(3)]
+    accruals = [*[(5, None, 10)] * 500, *((5, None, 1000 + order * 1000) for order in range(3))]
+    assert set(proposed_sets(spark, tmp_path, debts, accruals)) == {
+        ((order,), (10, 1000 + order * 1000)) for order in range(3)
+    }
