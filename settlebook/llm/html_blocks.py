@@ -43,20 +43,24 @@ _HEADLINE_WRAPPERS = 3
 # The longest line that can be an author's name and a date.
 _SIGNATURE_WORDS = 8
 _SIGNED_TAGS = ("article", "dd", "div", "li", "section")
+# Elements whose end is the end of the text.
+_CLOSED_TAGS = ("article", "main")
 
 
 def page_blocks(html: str) -> list[tuple]:
     """Each block's text, followed by its ``FEATURES`` as floats, in page order.
 
-    ``in_body_text`` runs from the headline to the end of its container. ``box_depth`` says how
-    many more ``div`` elements wrap a block than wrap most paragraphs there. ``is_signed`` marks a
-    box that opens with a short line, as a reader's comment does.
+    ``in_body_text`` runs from the headline to the end of its container, and over the containers
+    that continue it. ``box_depth`` says how many more ``div`` elements wrap a block than wrap most
+    paragraphs there. ``is_signed`` marks a box that opens with a short line, as a reader's comment does.
     """
     page = read_page(html)
     body, headline = _body_text(page)
     start = headline.number if headline else body.first
     signed = _signed_boxes(page, start)
     boxes, in_bare_boxes = _paragraph_style(page.blocks[start : body.end], body, signed)
+    sequels = _sequels(page, body, signed, (boxes, in_bare_boxes))
+    continued = {number for sequel in sequels for number in range(sequel.first, sequel.end)}
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]
 
     def features(block: Block) -> tuple:
@@ -70,7 +74,7 @@ def page_blocks(html: str) -> list[tuple]:
             block.element.tag in ("pre", "td", "th"),
             block is headline,
             block.is_fenced_off(body),
-            start <= number < body.end,
+            start <= number < body.end or number in continued,
             max(block.parent.boxes - boxes, 0) + is_own_box,
             block.element in signed,
         )
@@ -99,7 +103,55 @@ def _body_text(page: Page) -> tuple[Element, Block | None]:
         headings = (block for block in page.blocks[article.first : article.end] if block.element.tag == "h1")
         opens_it = headline and not any(map(_prose, page.blocks[article.first : body.first]))
         return article, next(headings, headline if opens_it else None)
-    return body, headline
+    return _opening_part(page, body) or (body, headline)
+
+
+def _opening_part(page: Page, body: Element) -> tuple[Element, Block] | None:
+    """The earlier container and headline whose text ``body`` merely continues, if there are such."""
+    headline = next((block for block in reversed(page.blocks[: body.first]) if block.element.tag == "h1"), None)
+    if not headline or headline.parent.is_suspect:
+        return None
+    box, signed = headline.parent, _signed_boxes(page, headline.number)
+    blocks = page.blocks[headline.number : box.end]
+    if sum(map(_prose, blocks)) <= _PARAGRAPH_WORDS:
+        return None
+    sequels = _sequels(page, box, signed, _paragraph_style(blocks, box, signed))
+    return (box, headline) if any(sequel.holds(body.first) for sequel in sequels) else None
+
+
+def _sequels(page: Page, body: Element, signed: set[Element], style: tuple[int, bool]) -> Iterator[Element]:
+    """The later siblings of the body that go on with its text: of its tag, and mostly prose in its style.
+
+    Furniture, links and short lines between them are passed over. Another headline or prose of
+    another kind ends the text, and so does the end of an ``article`` or ``main`` element.
+    """
+    while body.parent and (body.parent.first, body.parent.end) == (body.first, body.end):
+        if body.tag in _CLOSED_TAGS:
+            return
+        body = body.parent
+    if body.tag not in ("div", "section"):
+        return
+    end = body.end
+    for box in page.elements:
+        if box.parent is not body.parent or box.first < body.end or box.fence is box:
+            continue
+        blocks = [block for block in page.blocks[box.first : box.end] if not block.is_fenced_off(body)]
+        if any(block.element.tag == "h1" for block in blocks):
+            return
+        own = [block for block in blocks if block.element not in signed and block.parent.boxes <= style[0]]
+        paragraphs = [block for block in own if (block.parent.boxes, block.element.tag == "div") == style]
+        prose, all_prose = sum(map(_prose, paragraphs)), sum(map(_prose, blocks))
+        has_few_links = 3 * sum(block.words * block.link_density for block in own) < sum(block.words for block in own)
+        has_teasers = any(_is_heading(block) and block.link_density >= 0.5 for block in blocks)
+        is_titled = bool(own) and _is_heading(own[0]) and not has_teasers
+        # A lone paragraph in a box of the page itself is a closing notice, unless the text was interrupted.
+        is_notice = box.tag == "div" and len(own) == 1 and box.parent.tag in ("body", "") and box.first == end
+        is_enough = prose > 0 if is_titled or box.tag == "section" else prose > _PARAGRAPH_WORDS and not is_notice
+        if box.tag == body.tag and is_enough and has_few_links and 2 * prose > all_prose:
+            end = box.end
+            yield box
+        elif all_prose > _PARAGRAPH_WORDS or any(block.element in signed for block in blocks):
+            return
 
 
 def _candidates(page: Page) -> Iterator[tuple[float, Element, Block | None]]:

@@ -51,6 +51,10 @@ _LAYOUTS = (
     "<div>{line}</div><div class='post'>{title}{menu}{story}</div><footer>{links}</footer>",
     "{story}",
     "<nav>{menu}</nav><div>{menu}</div><div>{links}</div><footer>{line}</footer>",
+    "<nav>{menu}</nav><main><section>{title}{story}{story}</section><section>{minor_title}{story}</section>"
+    "<section>{minor_title}{story}</section><section>{comments}</section></main><footer>{line}</footer>",
+    "<div>{menu}</div><div><div>{title}{story}{story}</div><div class='ad'>{line}</div><div>{story}{story}</div>"
+    "<div>{teasers}</div></div><div>{line}</div>",
 )
 _STORY_PARTS = ("long", "long", "long", "short", "linked", "heading", "list", "quote", "table", "code", "insert")
 _UNDER_HEADINGS = ("long", "long", "short", "list", "table")
