@@ -303,3 +303,23 @@ def test_many_equal_strays_settle_as_many_orders_as_they_can(spark, tmp_path):
     assert set(proposed_sets(spark, tmp_path, debts, accruals)) == {
         ((order,), (10, 1000 + order * 1000)) for order in range(3)
     }
+
+
+def test_only_pools_in_which_copies_move_up_are_searched_again(spark, monkeypatch):
+    strays = [*((1, amount) for amount in (10, 10, 10, 1000, 2000, 3000)), (2, 7), (2, 8)]
+    rows = [(f"s{no}", "stray", payout, march(5), amount) for no, (payout, amount) in enumerate(strays)]
+    rows += [(f"o{amount}", "order", None, march(1), amount) for amount in (1010, 2010, 3010)]
+    members = spark.createDataFrame(rows, "member string, side string, bank_order_id long, day date, amount long")
+    offered = []
+
+    class WatchedSearch(splits.SumSearch):
+        def __init__(self, parts, *others):
+            offered.append(parts.count())
+            super().__init__(parts, *others)
+
+    monkeypatch.setattr(splits, "SumSearch", WatchedSearch)
+    pairs = splits.Grouping("parts_of_payout", ("bank_order_id",), splits.ALONE, reach=7, max_parts=2)
+    (found,) = splits._match_rest(members, None, [pairs])
+
+    assert found.count() == 9
+    assert offered[:2] == [8, 2]
