@@ -81,26 +81,27 @@ def discover_payouts(documents: DataFrame, lines: DataFrame, settlements: DataFr
 
     An order names payouts, whose reports mention further orders, and so on. The search passes
     through distinct orders, so an order in thousands of payouts never pairs them with each other.
-    The links are partitioned once. A round shuffles and writes only what it newly reached, and
-    follows no link a second time.
+    The links are partitioned once. A round writes only what it newly reached, and follows no link
+    a second time. No join is a broadcast: ids that are small in a file fill the driver as hash tables.
     """
     pair = ["order_id", "bank_order_id"]
     refunded = lines.where("order_id IS NOT NULL AND bank_order_id IS NOT NULL")
-    reported = lookup(settlements.select(*pair).distinct(), order_ids(refunded), "order_id", "inner")
+    naming = order_ids(refunded).hint("merge")
+    reported = lookup(settlements.select(*pair).distinct(), naming, "order_id", "inner")
     names, mentions = concurrently(
         lines.sparkSession,
         lambda: _Links(refunded.select(*pair).distinct(), "order_id", "bank_order_id"),
         lambda: _Links(reported, "bank_order_id", "order_id"),
     )
     with closing(names), closing(mentions):
-        orders = order_ids(drop_unnumbered(documents))
+        orders = order_ids(drop_unnumbered(documents)).join(naming, "order_id", "left_semi")
         for round_no in count():
             newest = names.follow(orders, round_no)
             if newest.isEmpty():
                 break
             orders = mentions.follow(newest, round_no)
 
-    sizes = settlements.groupBy("bank_order_id").count()
+    sizes = settlements.groupBy("bank_order_id").count().hint("merge")
     return names.reached().join(sizes, "bank_order_id", "left").selectExpr(
         "bank_order_id", "round_no", "zeroifnull(count) AS transactions"
     )
@@ -125,8 +126,8 @@ class _Links:
     def follow(self, sources: DataFrame, round_no: int) -> DataFrame:
         """Store and return the targets of ``sources`` that no earlier round has reached."""
         salted = sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        targets = self._links.join(salted, [self._source, "salt"], "left_semi").select(self._target)
-        newest = targets.distinct().join(self.reached(), self._target, "left_anti")
+        targets = self._links.join(salted.hint("merge"), [self._source, "salt"], "left_semi").select(self._target)
+        newest = targets.distinct().join(self.reached().hint("merge"), self._target, "left_anti")
         path = f"{self._folder}/round_no={round_no}"
         newest.write.parquet(path)
         return self._spark.read.schema(newest.schema).parquet(path)

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from settlebook.catalog import named_queries
+from settlebook.matching.links import discover_payouts
 from settlebook.operators.joins import lookup
 
 
@@ -66,6 +68,23 @@ def test_core_queries_need_no_python_window_or_broadcast(spark, small_sample, pl
     assert not re.findall("Python|Arrow|Window|Cartesian|Broadcast|SinglePartition", plan)
 
 
+def test_no_round_of_payout_discovery_is_broadcast(spark, plan_of, monkeypatch):
+    documents = spark.range(1).selectExpr("'A' AS doc_no", "id AS order_id")
+    lines = spark.range(2).selectExpr("id AS order_id", "id + 100 AS bank_order_id")
+    settlements = spark.range(1).selectExpr("id + 1 AS order_id", "id + 100 AS bank_order_id")
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    found = discover_payouts(documents, lines, settlements)
+
+    assert sorted(found.collect()) == [(100, 0, 1), (101, 1, 0)]
+    assert plans and not any("Broadcast" in plan for plan in (*plans, plan_of(found)))
+
+
 def test_the_order_window_is_pushed_into_the_scan(spark, small_sample, plan_of):
     plan = plan_of(named_queries()["filter_order_window"](spark, small_sample))
     assert "GreaterThanOrEqual(order_date,2025-02-28)" in plan
