@@ -97,7 +97,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
         raise ValueError(f"Pass tokenizer_dir or set TOKENIZER_DIR to the folder of {TOKENIZER_FILE}")
     vocabulary = tokens.read_vocabulary(f"{folder}/{TOKENIZER_FILE}")
     pieces = tokens.token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    with tokens.small_batches(docs.sparkSession):
+        return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def nearest_neighbours(spark: SparkSession, folder: str, k: int = 20, query_every: int = 20) -> DataFrame:

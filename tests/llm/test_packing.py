@@ -1,6 +1,7 @@
 """Pieces carry the tokenizer's own ids, and the genetic search packs them tightly."""
 
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from settlebook.llm import packing, tokens
+from settlebook.llm import packing, queries, tokens
 from settlebook.llm.genetic import Island
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
 
@@ -118,3 +119,31 @@ def test_no_pieces_give_no_sequences(spark):
 def test_a_length_out_of_range_is_refused(spark, length):
     with pytest.raises(ValueError, match="no length"):
         packing.pack_pieces(table(spark, "length long", [(3,), (length,)]), 10)
+
+
+def test_encoding_takes_less_memory_than_a_large_batch_itself(encoder):
+    batch = pa.record_batch({"text": ["one two three four " * 200] * 5000})
+    tracemalloc.start()
+    try:
+        encoded = sum(len(encoder.encode(share["text"])) for share in tokens._slices([batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert encoded == batch.num_rows and peak < batch.nbytes
+
+
+def test_packing_sends_texts_to_python_in_small_batches(spark, monkeypatch):
+    def batch_sizes(docs, *_):
+        def measure(batches):
+            for batch in batches:
+                yield pa.record_batch({"length": [1], "ids": [b""], "batch_bytes": [batch.nbytes]})
+
+        return docs.mapInArrow(measure, "length long, ids binary, batch_bytes long")
+
+    monkeypatch.setattr(tokens, "token_pieces", batch_sizes)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(2000, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text")
+
+    assert max(row.batch_bytes for row in queries.pack_documents(docs).collect()) < 2_000_000
+    assert spark.conf.get(setting) == before
