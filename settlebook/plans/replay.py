replay_monthly_closes: work out once what every close read again

Symptom: Each close scanned the exports three times and the order lines once, and rescanned stored documents, sums and payouts to find what was new.
Evidence: Twelve closes at sf0.01 read 943,041 rows in 375 scans and 557 stages, with 36 scans of erp_docs and 12 of order_lines; at sf0.1 the job went over 1,500 MB of Spark driver memory before it ended.
Fix: File exports and lines by month and list recurring numbers once, take new documents from the close's own batch, join the counted payouts once, and find outdated sums from the payout lists. That last step also stops a re-dated payout from being posted again to a period it had left empty.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3167 -> 1507 s, shuffle 4.69 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 7.57 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 10137 -> 3970 s, shuffle 31.42 -> 29.87 GB, spill 0.00 -> 0.00 GB, read 54.26 -> 44.67 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 3278 -> 1090 s, shuffle 3.90 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 8.45 -> 6.94 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -6,10 +6,12 @@ from collections.abc import Iterator
 from contextlib import closing
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.operators.orders import filter_order_window, order_summary
+from settlebook.functions.dates import month_of, shift_months
+from settlebook.operators.documents import drop_unnumbered
+from settlebook.operators.orders import ORDER_WINDOW_MONTHS, filter_order_window, order_summary
 from settlebook.plans import ledger, posting
 from settlebook.plans.close import (
     CLOSE_TABLES,
@@ -21,19 +23,26 @@ from settlebook.plans.close import (
 )
 from settlebook.sources.snapshots import Draft, Snapshot, open_snapshot
 from settlebook.sources.tables import read_tables
-from settlebook.workspace import materialize_measured, one_ahead
+from settlebook.workspace import materialize_measured, materialize_partitioned, one_ahead
 
 # A rebuild shows each month as its own documents and order report left it.
 REPLAY_RULES = CloseRules(payouts_stay_counted=False)
 
+# What choosing a close's order lines and summarising them takes.
+_LINE_COLUMNS = (
+    *("seq", "order_id", "order_date", "campaign_id"),
+    *("qty", "price", "points", "status", "bank_order_id", "bank_order_date"),
+)
+
 Steps = Iterator[tuple[MonthlyClose, Draft]]
 
 
 def replay_monthly_closes(spark: SparkSession, input_folder: str, output_folder: str) -> Snapshot:
     """Close every exported month in turn, each as of the last day of the month after it.
 
-    The raw settlements are read once, for all closes. Months already closed are skipped, so a
-    replay that was stopped carries on where it was.
+    Settlements are summed, and exports and order lines filed by month, once for all closes, so no
+    close reads those input tables itself. Months already closed are skipped, so a replay that was
+    stopped carries on where it was.
     """
     erp_docs, lines, settlements, campaigns = read_tables(spark, input_folder, *CLOSE_TABLES)
     snapshot = open_snapshot(spark, output_folder)
@@ -43,16 +52,50 @@ def replay_monthly_closes(spark: SparkSession, input_folder: str, output_folder:
         return snapshot
     sums = materialize_measured(posting.sum_transactions(settlements).sortWithinPartitions("bank_order_id"))
     reports = materialize_measured(posting.report_digests(sums))
+    filed_exports, filed_lines = _file_exports(erp_docs, months), _file_lines(lines, months)
+    recurring = _recurring_numbers(filed_exports, ledger.stored_documents(snapshot), months[0])
 
     def prepare(month: date) -> MonthlyClose:
         run_date = usual_run_date(month)
-        exports = erp_docs.where(F.col("export_month") == month)
-        orders = materialize_measured(order_summary(filter_order_window(lines, campaigns, run_date)))
-        return MonthlyClose(month, run_date, exports, orders, sums, reports, rules=REPLAY_RULES)
+        exports = filed_exports.where(F.col("export_month") == month)
+        namesakes = recurring.where((F.col("first_month") < month) & (F.col("last_month") >= month))
+        recent = filed_lines.where(_in_order_months(month, month))
+        orders = materialize_measured(order_summary(filter_order_window(recent, campaigns, run_date)))
+        return MonthlyClose(month, run_date, exports, orders, sums, reports, rules=REPLAY_RULES, namesakes=namesakes)
 
     return _close_in_turn(snapshot, one_ahead(spark, map(prepare, months)))
 
 
+def _file_exports(erp_docs: DataFrame, months: list[date]) -> DataFrame:
+    """The exported rows of ``months``, in a folder per ``export_month``."""
+    exports = erp_docs.where(F.col("export_month").isin(months)).drop("comment_text")
+    return materialize_partitioned(exports, "export_month")
+
+
+def _recurring_numbers(exports: DataFrame, stored: DataFrame, start: date) -> DataFrame:
+    """The numbers met in several months, with the first and last. ``stored`` ones were met before ``start``."""
+    earlier = stored.select("doc_no", F.lit(shift_months(start, -1)).alias("export_month"))
+    met = drop_unnumbered(exports).select(*earlier.columns).unionByName(earlier)
+    spans = met.groupBy("doc_no").agg(
+        F.min("export_month").alias("first_month"), F.max("export_month").alias("last_month")
+    )
+    return materialize_measured(spans.where("first_month < last_month"))
+
+
+def _file_lines(lines: DataFrame, months: list[date]) -> DataFrame:
+    """The order lines that the closes of ``months`` choose from, in a folder per ``order_month``."""
+    dated = lines.select(*_LINE_COLUMNS, month_of("order_date").alias("order_month"))
+    needed = dated.where(_in_order_months(months[0], months[-1]))
+    # A window takes only the last days of its first month; sorted by date, the others can be skipped.
+    return materialize_partitioned(needed.sortWithinPartitions("order_month", "order_date"), "order_month")
+
+
+def _in_order_months(first: date, last: date) -> Column:
+    """Whether ``order_month`` lies within the order windows of the closes from ``first`` to ``last``."""
+    earliest = shift_months(usual_run_date(first), -ORDER_WINDOW_MONTHS)
+    return F.col("order_month").between(earliest.replace(day=1), usual_run_date(last))
+
+
 def _close_in_turn(snapshot: Snapshot, closes: Iterator[MonthlyClose]) -> Snapshot:
     """Publish a snapshot for each of ``closes``, each on the state that the one before leaves.
 
@@ -76,8 +119,8 @@ def _close_in_turn(snapshot: Snapshot, closes: Iterator[MonthlyClose]) -> Snapsh
     with closing(prepared):
         for close, state in prepared:
             draft = snapshot.draft()
-            begin_close(draft, close.month)
+            batch_no = begin_close(draft, close.month)
             draft.adopt(state, ledger.DOCUMENTS, posting.PAYOUTS)
-            close.write_postings(draft)
+            close.write_postings(draft, batch_no if posting.documents_are_posted(snapshot) else None)
             snapshot = draft.publish()
     return snapshot

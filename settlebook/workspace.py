@@ -60,6 +60,15 @@ def materialize_measured(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_partitioned(rows: DataFrame, by: str) -> DataFrame:
+    """Like ``materialize_measured``, with a folder per value of ``by``, so that a filter on it skips the rest."""
+    spark = rows.sparkSession
+    path = work_folder(spark, "intermediate")
+    rows.write.partitionBy(by).parquet(path)
+    filesystem.remove_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
