stream_document_intake: merge versions in the stored table, not in stream state

Symptom: Every document went through a RocksDB state store and two further sorts, although the stored table is merged by number on reading anyway.
Evidence: At ten times sf0.1 the stateful stages took 11.2 of 18.6 JVM CPU seconds; executors ran no Python.
Fix: Reduce each batch to its first versions and upsert those; the table keeps the lowest seq and adds up times_seen. Spark refuses to resume an output folder that holds the old state, so such a stream needs a new folder once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 320 -> 183 s, shuffle 0.83 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.38 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 763 -> 532 s, shuffle 5.02 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.28 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 324 -> 178 s, shuffle 0.83 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.39 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlebook.operators.ordering import first_per_key
@@ -68,6 +68,14 @@ class Snapshot:
             return rows
         if len(folders) == 1:
             return rows.drop(_WRITTEN_IN)
+        if first_by := table.get("first_by"):
+            # A key has one row per upsert at most, so no window is large.
+            same_key = Window.partitionBy(*table["key"])
+            combined = {
+                value: F.call_function(how, value).over(same_key).cast(table["schema"][value])
+                for value, how in (table["merge"] or {}).items()
+            }
+            return first_per_key(rows.drop(_WRITTEN_IN).withColumns(combined), table["key"], first_by)
         if table["merge"]:
             merged = (
                 F.call_function(how, value).cast(table["schema"][value]).alias(value)
@@ -97,18 +105,24 @@ class Draft(Snapshot):
         return self._add(name, rows, self._held(name))
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], merge: Mapping[str, str] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        merge: Mapping[str, str] | None = None,
+        first_by: str | None = None,
     ) -> DataFrame:
         """Insert ``rows`` or update the stored rows of the same key; return them as read back.
 
         A new row supersedes the stored one, unless ``merge`` names for each other column the
-        aggregate, such as ``sum``, that combines the two.
+        aggregate, such as ``sum``, that combines the two. With ``first_by``, the row that is lower
+        in that column is kept, and only the columns that ``merge`` names are combined.
         """
         version = F.lit(self.version)
         if len(self._held(name)) >= UPSERTS_BETWEEN_REWRITES:
             self._add(name, self.read(name).withColumn(_WRITTEN_IN, version - 1), [])
         written = self._add(name, rows.withColumn(_WRITTEN_IN, version), self._held(name))
-        self.tables[name].update(key=list(key), merge=merge)
+        self.tables[name].update(key=list(key), merge=merge, first_by=first_by)
         return written.drop(_WRITTEN_IN)
 
     def replace_parts(

@@ -54,18 +54,25 @@ def settlement_postings(settlements: DataFrame, bank_orders: DataFrame, root: st
 
 
 def document_intake(erp_docs: DataFrame, root: str) -> Writers:
-    """Keep ``documents``, the first version of each. Unnumbered rows go to ``<root>/quarantine``."""
-    version = F.struct("seq", "doc_ts", "order_id", "erp_amount", "author")
-    first_versions = (
-        documents.drop_unnumbered(erp_docs)
-        .groupBy("doc_no")
-        .agg(F.min_by(version, "seq").alias("kept"), F.count("*").alias("times_seen"))
-        .select("doc_no", "kept.*", "times_seen")
-    )
+    """Keep ``documents``, the first version of each. Unnumbered rows go to ``<root>/quarantine``.
+
+    The stored table decides between the versions of different batches, so the stream keeps no state.
+    """
+    version = ("seq", "doc_ts", "order_id", "erp_amount", "author")
+
+    def first_versions(batch: DataFrame) -> DataFrame:
+        firsts = batch.groupBy("doc_no").agg(
+            F.min_by(F.struct(*version), "seq").alias("kept"), F.count("*").alias("times_seen")
+        )
+        return documents.type_documents(firsts.select("doc_no", "kept.*", "times_seen"))
+
+    numbered = documents.drop_unnumbered(erp_docs).select("doc_no", *version)
     unnumbered = erp_docs.where(F.isnull("doc_no")).withColumn("reason", F.lit("unnumbered"))
     quarantine = f"{root}/{intake.QUARANTINE}"
     return [
-        upsert_to_store(documents.type_documents(first_versions), root, DOCUMENTS, ["doc_no"]),
+        upsert_to_store(
+            numbered, root, DOCUMENTS, ["doc_no"], first_versions, merge={"times_seen": "sum"}, first_by="seq"
+        ),
         unnumbered.writeStream.format("parquet").options(
             path=quarantine, checkpointLocation=f"{quarantine}-progress"
         ),

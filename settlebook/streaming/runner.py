@@ -62,9 +62,20 @@ def write_to_store(
     return writer.option("checkpointLocation", f"{root}/progress")
 
 
-def upsert_to_store(changes: DataFrame, root: str, table: str, key: Sequence[str]) -> DataStreamWriter:
-    """A writer that keeps one stored table equal to the streaming aggregate ``changes``."""
-    return write_to_store(changes, root, lambda draft, batch: draft.upsert(table, batch, key))
+def upsert_to_store(
+    changes: DataFrame,
+    root: str,
+    table: str,
+    key: Sequence[str],
+    step: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    merge: Mapping[str, str] | None = None,
+    first_by: str | None = None,
+) -> DataStreamWriter:
+    """A writer that upserts ``step`` of each batch, one row per key, by the rules of ``Draft.upsert``.
+
+    By default that keeps the stored table equal to the streaming aggregate ``changes``.
+    """
+    return write_to_store(changes, root, lambda draft, batch: draft.upsert(table, step(batch), key, merge, first_by))
 
 
 def relay(

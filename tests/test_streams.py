@@ -1,7 +1,7 @@
 """Streams fed delivery by delivery: late rows, redeliveries, restarts and crashes."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from settlebook.plain_sql import plain_sql
-from settlebook.sources import filesystem
+from settlebook.sources import filesystem, snapshots
 from settlebook.sources.snapshots import Draft, Snapshot, open_snapshot
 from settlebook.streaming import jobs, queries
 from settlebook.streaming.runner import read_inbox, run_until_caught_up
@@ -69,6 +69,27 @@ def test_a_late_first_version_takes_a_cancellation_back(spark, deliver, store):
     assert tuples(spark.read.parquet(f"{store}/quarantine"), "seq reason") == [(7, "unnumbered")]
 
 
+def test_documents_are_merged_across_batches_and_rewrites_without_stream_state(spark, deliver, store, monkeypatch):
+    monkeypatch.setattr(snapshots, "UPSERTS_BETWEEN_REWRITES", 2)
+    deliveries = [
+        [*[(5, "A", "1.4.2025 9:00:00", 1, 10, "manager")] * 2, (6, "", "31.4.2025 9:00:00", None, 2.5, "bot")],
+        [(7, None, None, 1, 1, "manager")],
+        [(2, "A", None, None, None, None), (8, "B", "2.4.2025 9:05:00", 1, 3.5, "bot")],
+        [(9, "A", "3.4.2025 9:00:00", 1, 30, "manager"), (10, "M", None, None, 1, "manager")],
+    ]
+    for rows in deliveries:
+        exported = records("seq doc_no doc_ts order_id erp_amount author", *rows)
+        snapshot = deliver(jobs.document_intake, erp_docs=exported)
+
+    assert tuples(jobs.current_documents(snapshot, spark.createDataFrame(arrow_table("authors", AUTHORS)))) == [
+        ("", 6, None, None, 2, 1, False),
+        ("A", 2, None, None, None, 4, False),
+        ("B", 8, datetime(2025, 4, 2, 9, 5), 1, 4, 1, False),
+        ("M", 10, None, None, 1, 1, False),
+    ]
+    assert not Path(store, "progress/state").exists()
+
+
 def test_alerts_are_raised_by_time_and_withdrawn_by_late_payments(spark, deliver, monkeypatch):
     paid_on = records("bank_order_id paid_on", (1, date(2025, 2, 28)), (2, date(2025, 3, 1)))
     bank_orders = spark.createDataFrame(arrow_table("bank_orders", paid_on))
