allocate_order_payments: join and sort only documents that share an order

Symptom: Every document was shuffled for the join to its order and twice more for a running total, even when it was its order's only one.
Evidence: On 0.04 GB (ten times sf0.1) the join and the running total wrote 76 of 110 shuffle MB, while only 87,371 of 594,487 documents share an order.
Fix: Settle a lone document from the aggregate per order, and pick out the others with the fixed-size bitmap before the join and the running total.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 192 -> 189 s, shuffle 1.15 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.44 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 235 -> 218 MB; at 6 GB of input CPU 594 -> 479 s, shuffle 6.92 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 2.70 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 199 -> 190 s, shuffle 1.14 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.44 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 235 -> 218 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions.aggregates import sum_money
@@ -13,7 +13,7 @@ from settlebook.functions.dates import month_index, month_of
 from settlebook.functions.labels import ACCRUAL, is_kind
 from settlebook.functions.verdicts import classify_payment
 from settlebook.operators import documents
-from settlebook.operators.joins import lookup
+from settlebook.operators.joins import lookup, sift
 from settlebook.operators.ordering import running_totals
 from settlebook.operators.orders import by_order, order_profiles, order_sums
 from settlebook.operators.payouts import (
@@ -23,6 +23,7 @@ from settlebook.operators.payouts import (
     with_shortfall,
 )
 from settlebook.schemas import MONEY, MONEY_SUM
+from settlebook.workspace import materialize, materialize_measured
 
 
 def receivables_aging(
@@ -164,21 +165,12 @@ def allocate_order_payments(
     linked = documents.with_author_role(kept.where(F.isnotnull("order_id")), authors)
     points = lines.selectExpr("order_id", "points AS amount").where(F.isnotnull("amount"))
     money = settled_per_order(settlements.select("order_id", "amount").unionByName(points))
-    orders = documents.manager_doc_count(linked, F.max("seq").alias("last_seq"))
+    claims = _running_claims(materialize_measured(linked.drop("author")), money)
 
-    can_claim = (F.col("erp_amount") > 0) & ~documents.is_superseded()
-    claims = lookup(linked, orders.join(money, "order_id", "left"), "order_id").select(
-        "doc_no",
-        "order_id",
-        "seq",
-        (F.col("seq") == F.col("last_seq")).alias("is_last"),
-        or_zero("settled").alias("money"),
-        or_zero(F.when(can_claim, F.col("erp_amount")), MONEY).alias("claim"),
-    )
     covered = F.expr("greatest(least(money, claimed), 0)")
     covered_before = F.expr("greatest(least(money, claimed - claim), 0)")
     allocated = (covered - covered_before).cast(MONEY_SUM)
-    return running_totals(claims, ["order_id"], ["seq"], {"claimed": F.col("claim")}).select(
+    return claims.select(
         "doc_no",
         "order_id",
         "claim",
@@ -186,3 +178,39 @@ def allocate_order_payments(
         (F.col("claim") - allocated).alias("unpaid"),
         or_zero(F.when(F.col("is_last"), F.col("money") - covered)).alias("remainder"),
     )
+
+
+def _running_claims(linked: DataFrame, money: DataFrame) -> DataFrame:
+    """Each document's ``claim``, its order's ``money``, and what is ``claimed`` up to and with it.
+
+    Most orders have one document, which the aggregate per order then holds in full. Only the
+    documents of the other orders are joined to it and put in order.
+    """
+    counted = documents.manager_doc_count(
+        linked,
+        F.count("*").alias("docs"),
+        F.max("seq").alias("last_seq"),
+        *(F.max(name).alias(name) for name in ("doc_no", "erp_amount")),
+    )
+    paid = counted.join(money, "order_id", "left").withColumn("money", or_zero("settled"))
+    orders = materialize(paid.drop("settled"))
+
+    whole_claim = _claim(superseded=F.lit(False))
+    alone = orders.where("docs = 1").withColumns({"is_last": F.lit(True), "claim": whole_claim, "claimed": whole_claim})
+
+    shared = orders.where("docs > 1").select("order_id", "manager_docs", "last_seq", "money")
+    sharing, _ = sift(linked, shared, "order_id")
+    claims = lookup(sharing, shared, "order_id", "inner").select(
+        "doc_no",
+        "order_id",
+        "seq",
+        (F.col("seq") == F.col("last_seq")).alias("is_last"),
+        "money",
+        _claim(documents.is_superseded()).alias("claim"),
+    )
+    in_turn = running_totals(claims, ["order_id"], ["seq"], {"claimed": F.col("claim")}).drop("seq")
+    return in_turn.unionByName(alone.select(*in_turn.columns))
+
+
+def _claim(superseded: Column) -> Column:
+    return or_zero(F.when((F.col("erp_amount") > 0) & ~superseded, F.col("erp_amount")), MONEY)
